@@ -71,4 +71,4 @@ def hours_between(start: Column | str, end: Column | str) -> Column:
 
 def month_start(ym: Column | str) -> Column:
     """First day of a ``yyyy-MM`` month label, as a date (NULL for other text)."""
-    return F.try_to_date(F.concat(_col(ym), F.lit("-01")), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.concat(_col(ym), F.lit("-01")), "yyyy-MM-dd")

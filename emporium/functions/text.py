@@ -7,15 +7,22 @@ blank handling around it stay JVM-side.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 
+# Ship this module's code with the UDF, so Python workers need not have the
+# package installed (a job submitted as a plain script still runs).
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def _strip_marks(value: str) -> str:
     decomposed = unicodedata.normalize("NFKD", value)
     return "".join(ch for ch in decomposed if not unicodedata.combining(ch))

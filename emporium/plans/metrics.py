@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emporium.functions.dates import NULL_MONTH, year_month
+from emporium.functions.dates import NULL_MONTH, month_start, year_month
 from emporium.functions.money import line_total, percentage
 from emporium.plans.shop import ShopTables
 
@@ -99,7 +99,7 @@ def revenue_growth_mom(monthly: DataFrame) -> DataFrame:
     has no row or no revenue); an equi-join on the previous month's label."""
     months = monthly.filter(F.col("year_month") != F.lit(NULL_MONTH))
     prev = months.select(
-        F.date_format(F.add_months(F.to_date(F.concat("year_month", F.lit("-01"))), 1),
+        F.date_format(F.add_months(month_start("year_month"), 1),
                       "yyyy-MM").alias("__next"),
         F.col("revenue_total").alias("prev_revenue"))
     joined = months.join(prev, months["year_month"] == prev["__next"], "left")

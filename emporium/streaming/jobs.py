@@ -23,7 +23,7 @@ from emporium.plans.orders import upsert_order_state
 from emporium.plans.shop import DATE_COLUMNS, REVIEW_COMMENT_COLUMNS
 from emporium.sources.tables import RAW_SCHEMAS, nan_to_null, table_path
 from emporium.streaming.storage import (
-    COMMIT_MARK, batch_path, committed_batches, latest_before,
+    COMMIT_MARK, batch_path, committed_batches, is_file, latest_before,
 )
 
 STATE_COLUMNS = ("order_id", "customer_id", "order_status", "order_purchase_timestamp",
@@ -45,6 +45,12 @@ def read_table_stream(spark: SparkSession, source: str, name: str,
     reader = spark.readStream.schema(RAW_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if is_file(spark, source):
+        # A file stream watches a folder: watch the file's folder, admitting
+        # only files of that name.
+        folder, _, file_name = source.rstrip("/").rpartition("/")
+        reader = reader.option("pathGlobFilter", file_name)
+        source = folder or "/"
     return nan_to_null(reader.parquet(source))
 
 

@@ -14,6 +14,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a single file rather than a folder."""
+    fs, p = _fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
+
+
 def batch_path(base: str, batch_id: int) -> str:
     return f"{base.rstrip('/')}/{BATCH_PREFIX}{batch_id:012d}"
 
