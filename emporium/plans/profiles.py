@@ -125,7 +125,8 @@ def parse_named_date_columns(tables: dict[str, DataFrame]) -> DataFrame:
                                   F.col(f"p{i}").alias("n_parsed")) for i, c in enumerate(picked)])
         parts.append(df.agg(*aggs).select(F.lit(table).alias("table_name"), "n_rows",
                                           F.inline(rows)))
-    return _union(parts).withColumn("n_failed", F.col("n_text") - F.col("n_parsed"))
+    return _union(parts).select("table_name", "column_name", "n_rows", "n_text", "n_parsed",
+                                (F.col("n_text") - F.col("n_parsed")).alias("n_failed"))
 
 
 def duplicate_reports(tables: dict[str, DataFrame]) -> DataFrame:
