@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from emporium.functions.money import percentage
 from emporium.operators.joins import MERGE_COL, anti_join, merge, merge_counts, semi_join
 from emporium.plans.shop import ShopTables
+from emporium.plans.cleaned_tables_sql import with_tables
 
 
 def orders_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -149,3 +150,94 @@ def run_distinct_zip_counts(spark: SparkSession, root: str) -> DataFrame:
 def run_missing_zip_codes(spark: SparkSession, root: str) -> DataFrame:
     t = ShopTables(spark, root)
     return missing_zip_codes(t.dim_customers, t.raw("geoloc"))
+
+
+# Reference SQL (DuckDB dialect, raw tables as views) for the audits.
+ORDERS_CUSTOMERS_SQL = with_tables("clean_orders", "dim_customers") + """
+SELECT o.order_id, coalesce(o.customer_id, c.customer_id) AS customer_id,
+       o.order_status, o.order_purchase_timestamp, o.order_approved_at,
+       o.order_delivered_carrier_date, o.order_delivered_customer_date,
+       o.order_estimated_delivery_date, c.customer_unique_id, c.customer_zip_code_prefix,
+       c.customer_city, c.customer_state,
+       CASE WHEN o.o_present AND c.c_present THEN 'both'
+            WHEN o.o_present THEN 'left_only' ELSE 'right_only' END AS _merge
+FROM (SELECT *, TRUE AS o_present FROM clean_orders) o
+FULL OUTER JOIN (SELECT *, TRUE AS c_present FROM dim_customers) c
+  ON o.customer_id IS NOT DISTINCT FROM c.customer_id
+"""
+
+ORDERS_PAYMENTS_SQL = with_tables("clean_orders", "clean_order_pymts") + """
+SELECT coalesce(o.order_id, p.order_id) AS order_id, o.customer_id, o.order_status,
+       o.order_purchase_timestamp, o.order_approved_at, o.order_delivered_carrier_date,
+       o.order_delivered_customer_date, o.order_estimated_delivery_date,
+       p.payment_sequential, p.payment_type, p.payment_installments, p.payment_value,
+       CASE WHEN o.o_present AND p.p_present THEN 'both'
+            WHEN o.o_present THEN 'left_only' ELSE 'right_only' END AS _merge
+FROM (SELECT *, TRUE AS o_present FROM clean_orders) o
+FULL OUTER JOIN (SELECT *, TRUE AS p_present FROM clean_order_pymts) p
+  ON o.order_id IS NOT DISTINCT FROM p.order_id
+"""
+
+MISSING_PAYMENTS_SQL = ("SELECT * FROM (" + ORDERS_PAYMENTS_SQL
+                        + ") WHERE _merge = 'left_only'")
+
+INTEGRITY_AUDIT_SQL = """
+SELECT r.relation, t._merge, coalesce(n.n_rows, 0) AS n_rows
+FROM (VALUES ('orders_customers'), ('orders_payments')) r(relation)
+CROSS JOIN (VALUES ('both'), ('left_only'), ('right_only')) t(_merge)
+LEFT JOIN (
+  SELECT 'orders_customers' AS relation, _merge, count(*) AS n_rows
+  FROM (""" + ORDERS_CUSTOMERS_SQL + """) GROUP BY _merge
+  UNION ALL
+  SELECT 'orders_payments' AS relation, _merge, count(*) AS n_rows
+  FROM (""" + ORDERS_PAYMENTS_SQL + """) GROUP BY _merge
+) n ON n.relation = r.relation AND n._merge = t._merge
+"""
+
+ORDERS_WITHOUT_CUSTOMER_SQL = with_tables("clean_orders", "dim_customers") + """
+SELECT order_id, customer_id FROM clean_orders o
+WHERE NOT EXISTS (SELECT 1 FROM dim_customers c WHERE c.customer_id IS NOT DISTINCT FROM o.customer_id)
+"""
+
+CUSTOMERS_WITHOUT_ORDER_SQL = with_tables("clean_orders", "dim_customers") + """
+SELECT * FROM dim_customers c
+WHERE NOT EXISTS (SELECT 1 FROM clean_orders o WHERE o.customer_id IS NOT DISTINCT FROM c.customer_id)
+"""
+
+VALID_REVIEWS_SQL = with_tables("valid_reviews") + "SELECT * FROM valid_reviews"
+
+ORPHAN_REVIEWS_SQL = with_tables("valid_reviews") + """
+SELECT (SELECT count(*) FROM clean_order_reviews) AS n_reviews,
+       (SELECT count(*) FROM valid_reviews) AS n_valid,
+       (SELECT count(*) FROM clean_order_reviews) - (SELECT count(*) FROM valid_reviews) AS n_orphans
+"""
+
+GEOLOC_MATCH_COUNTS_SQL = with_tables("fact_customers_geoloc") + """
+SELECT t._merge, count(f._merge) AS n_rows
+FROM (VALUES ('both'), ('left_only'), ('right_only')) t(_merge)
+LEFT JOIN fact_customers_geoloc f ON f._merge = t._merge
+GROUP BY t._merge
+"""
+
+GEOLOC_UNMATCHED_RATE_SQL = with_tables("fact_customers_geoloc") + """
+SELECT count(*) FILTER (WHERE _merge = 'left_only') AS n_unmatched, count(*) AS n_rows,
+       CASE WHEN count(*) = 0 THEN NULL
+            ELSE 100.0 * count(*) FILTER (WHERE _merge = 'left_only') / count(*) END AS unmatched_pct
+FROM fact_customers_geoloc
+"""
+
+DISTINCT_ZIP_COUNTS_SQL = with_tables("dim_customers") + """
+SELECT 'customers' AS source,
+       count(DISTINCT customer_zip_code_prefix) + max(CASE WHEN customer_zip_code_prefix IS NULL THEN 1 ELSE 0 END) AS n_distinct_zips
+FROM dim_customers
+UNION ALL
+SELECT 'geoloc' AS source,
+       count(DISTINCT geolocation_zip_code_prefix) + max(CASE WHEN geolocation_zip_code_prefix IS NULL THEN 1 ELSE 0 END)
+FROM geoloc
+"""
+
+MISSING_ZIP_CODES_SQL = with_tables("dim_customers") + """
+SELECT DISTINCT customer_zip_code_prefix FROM dim_customers c
+WHERE NOT EXISTS (SELECT 1 FROM geoloc g
+                  WHERE g.geolocation_zip_code_prefix IS NOT DISTINCT FROM c.customer_zip_code_prefix)
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from emporium.functions.dates import whole_days_between, year_month
 from emporium.functions.money import percentage
 from emporium.plans.shop import ShopTables
+from emporium.plans.cleaned_tables_sql import with_tables
 
 REVENUE = "decimal(29,2)"
 
@@ -132,3 +133,27 @@ def run_customers_by_state(spark: SparkSession, root: str) -> DataFrame:
 
 def run_approx_distinct_persons_monthly(spark: SparkSession, root: str) -> DataFrame:
     return approx_distinct_persons_monthly(_po(ShopTables(spark, root)))
+
+
+# Reference SQL (DuckDB dialect, raw tables as views) for the customer reports.
+CUSTOMERS_BY_STATE_SQL = with_tables("dim_customers", "latest_order_state") + """
+SELECT s.customer_state, s.n_customer_ids, s.n_persons, coalesce(o.n_orders, 0) AS n_orders
+FROM (SELECT customer_state, count(DISTINCT customer_id) AS n_customer_ids,
+             count(DISTINCT customer_unique_id) AS n_persons
+      FROM dim_customers GROUP BY customer_state) s
+LEFT JOIN (SELECT c.customer_state, count(DISTINCT l.order_id) AS n_orders
+           FROM (SELECT DISTINCT customer_state, customer_id FROM dim_customers) c
+           JOIN latest_order_state l ON l.customer_id = c.customer_id
+           GROUP BY c.customer_state) o
+  ON o.customer_state IS NOT DISTINCT FROM s.customer_state
+"""
+
+REPEAT_PURCHASE_RATE_SQL = with_tables("dim_customers", "latest_order_state") + """
+SELECT count(*) AS n_persons, count(*) FILTER (WHERE n >= 2) AS n_repeat,
+       CASE WHEN count(*) = 0 THEN NULL ELSE 100.0 * count(*) FILTER (WHERE n >= 2) / count(*) END
+         AS repeat_pct
+FROM (SELECT c.customer_unique_id, count(DISTINCT l.order_id) AS n
+      FROM dim_customers c JOIN latest_order_state l ON l.customer_id = c.customer_id
+      WHERE c.customer_unique_id IS NOT NULL AND l.order_id IS NOT NULL
+      GROUP BY c.customer_unique_id)
+"""

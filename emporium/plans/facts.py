@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from emporium.functions.dates import whole_days_between, year_month
 from emporium.functions.money import line_total
 from emporium.operators.joins import anti_join, merge
+from emporium.plans.cleaned_tables_sql import with_tables
 
 FACT_DERIVED = ("item_total", "year_month", "delivery_days")
 
@@ -110,3 +111,9 @@ def run_fact_order_items_left(spark: SparkSession, root: str) -> DataFrame:
 def run_fact_customers_geoloc(spark: SparkSession, root: str) -> DataFrame:
     from emporium.plans.shop import ShopTables
     return ShopTables(spark, root).fact_customers_geoloc
+
+
+# Reference SQL (DuckDB dialect, raw tables as views) for the two facts.
+FACT_ORDER_ITEMS_SQL = with_tables("fact_order_items") + "SELECT * FROM fact_order_items"
+FACT_CUSTOMERS_GEOLOC_SQL = (with_tables("fact_customers_geoloc")
+                             + "SELECT * FROM fact_customers_geoloc")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from emporium.functions.dates import NULL_MONTH, month_start, year_month
 from emporium.functions.money import line_total, percentage
 from emporium.plans.shop import ShopTables
+from emporium.plans.cleaned_tables_sql import with_tables
 
 REVENUE = "decimal(29,2)"
 
@@ -167,3 +168,55 @@ def run_category_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def run_monthly_revenue_by_state(spark: SparkSession, root: str) -> DataFrame:
     return monthly_revenue_by_state(ShopTables(spark, root).fact_order_items)
+
+
+# Reference SQL (DuckDB dialect, raw tables as views) for the revenue and delivery metrics.
+MONTHLY_REVENUE_SQL = with_tables("fact_order_items") + """
+SELECT year_month, coalesce(sum(item_total), 0) AS revenue_total
+FROM fact_order_items GROUP BY year_month
+"""
+
+MONTHLY_REVENUE_FREIGHT_OPTIONAL_SQL = with_tables("fact_order_items") + """
+SELECT year_month, coalesce(sum(price + coalesce(freight_value, 0)), 0) AS revenue_total
+FROM fact_order_items GROUP BY year_month
+"""
+
+CATEGORY_REVENUE_SQL = with_tables("fact_order_items") + """
+SELECT product_category_name AS product_category, coalesce(sum(item_total), 0) AS revenue
+FROM fact_order_items WHERE product_category_name IS NOT NULL GROUP BY product_category_name
+"""
+
+TOP_CATEGORIES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC, encode(product_category) ASC) AS INTEGER) AS rank,
+       product_category, revenue
+FROM (""" + CATEGORY_REVENUE_SQL + """)
+QUALIFY rank <= 10
+"""
+
+DELIVERY_METRICS_SQL = with_tables("fact_order_items") + """
+SELECT year_month, avg(delivery_days) AS avg_delivery_days
+FROM fact_order_items WHERE delivery_days IS NOT NULL GROUP BY year_month
+"""
+
+REVIEWS_MONTHLY_SQL = with_tables("valid_reviews") + """
+SELECT coalesce(strftime(review_creation_date, '%Y-%m'), 'NaT') AS year_month,
+       avg(review_score) AS avg_review_score, count(review_score) AS review_count
+FROM valid_reviews GROUP BY 1
+"""
+
+CUMULATIVE_MONTHLY_REVENUE_SQL = """
+SELECT year_month, revenue_total,
+       sum(revenue_total) OVER (ORDER BY year_month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+         AS cumulative_revenue
+FROM (""" + MONTHLY_REVENUE_SQL + """) WHERE year_month <> 'NaT'
+"""
+
+CATEGORY_MONTHLY_REVENUE_SQL = with_tables("fact_order_items") + """
+SELECT year_month, product_category_name AS product_category, coalesce(sum(item_total), 0) AS revenue
+FROM fact_order_items WHERE product_category_name IS NOT NULL GROUP BY 1, 2
+"""
+
+MONTHLY_REVENUE_BY_STATE_SQL = with_tables("fact_order_items") + """
+SELECT year_month, customer_state, coalesce(sum(item_total), 0) AS revenue
+FROM fact_order_items GROUP BY 1, 2
+"""

@@ -11,6 +11,7 @@ from emporium.functions.money import percentage
 from emporium.operators.cleaning import keep_last_per_key, parse_date_columns
 from emporium.plans.shop import DATE_COLUMNS, ShopTables
 from emporium.sources.tables import EXPORT_INDEX
+from emporium.plans.cleaned_tables_sql import with_tables
 
 REVENUE = "decimal(29,2)"
 
@@ -88,19 +89,20 @@ def delivery_days_by_state(latest: DataFrame, customers: DataFrame) -> DataFrame
 
 
 def order_months(clean_orders: DataFrame) -> DataFrame:
-    """(order_id, year_month) from the earliest parsed purchase time per order."""
-    return (clean_orders.filter(F.col("order_id").isNotNull())
-            .groupBy("order_id")
+    """(order_id, year_month) from the earliest parsed purchase time per order;
+    a NULL order id is one order, like any other key value."""
+    return (clean_orders.groupBy("order_id")
             .agg(F.min("order_purchase_timestamp").alias("__first"))
-            .select("order_id", year_month("__first", null_label=None).alias("__ym")))
+            .select(F.col("order_id").alias("__oid"),
+                    year_month("__first", null_label=None).alias("__ym")))
 
 
 def payment_type_monthly(payments: DataFrame, clean_orders: DataFrame) -> DataFrame:
     """Payments per purchase month and type; unknown orders and orders
     without a purchase time fall in 'NaT'."""
     months = order_months(clean_orders)
-    tagged = payments.join(months, "order_id", "left").withColumn(
-        "year_month", F.coalesce(F.col("__ym"), F.lit("NaT")))
+    tagged = (payments.join(months, payments["order_id"].eqNullSafe(months["__oid"]), "left")
+              .withColumn("year_month", F.coalesce(F.col("__ym"), F.lit("NaT"))))
     return (tagged.groupBy("year_month", "payment_type")
             .agg(F.count(F.lit(1)).alias("n_payments"),
                  F.coalesce(F.sum("payment_value"), F.lit(0)).cast("decimal(28,2)").alias("total_value"),
@@ -201,3 +203,41 @@ def run_basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 def run_product_pair_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
     return product_pair_cooccurrence(ShopTables(spark, root).clean_order_items)
+
+
+# Reference SQL (DuckDB dialect, raw tables as views) for the order reports.
+ORDER_STATUS_MONTHLY_SQL = with_tables("latest_order_state") + """
+SELECT coalesce(strftime(order_purchase_timestamp, '%Y-%m'), 'NaT') AS year_month,
+       lower(regexp_replace(order_status, '^\\s+|\\s+$', '', 'g')) AS status, count(*) AS n_orders
+FROM latest_order_state GROUP BY 1, 2
+"""
+
+LATE_DELIVERY_RATE_MONTHLY_SQL = with_tables("latest_order_state") + """
+SELECT strftime(order_purchase_timestamp, '%Y-%m') AS year_month, count(*) AS n_delivered,
+       count(*) FILTER (WHERE CAST(order_delivered_customer_date AS DATE)
+                              > CAST(order_estimated_delivery_date AS DATE)) AS n_late,
+       100.0 * count(*) FILTER (WHERE CAST(order_delivered_customer_date AS DATE)
+                                      > CAST(order_estimated_delivery_date AS DATE)) / count(*) AS late_pct
+FROM latest_order_state
+WHERE order_delivered_customer_date IS NOT NULL AND order_estimated_delivery_date IS NOT NULL
+  AND order_purchase_timestamp IS NOT NULL
+GROUP BY 1
+"""
+
+PAYMENT_TYPE_MONTHLY_SQL = with_tables("clean_orders", "clean_order_pymts") + """
+SELECT coalesce(strftime(m.first_purchase, '%Y-%m'), 'NaT') AS year_month, p.payment_type,
+       count(*) AS n_payments, coalesce(sum(p.payment_value), 0) AS total_value,
+       avg(p.payment_installments) AS avg_installments
+FROM clean_order_pymts p
+LEFT JOIN (SELECT order_id, min(order_purchase_timestamp) AS first_purchase
+           FROM clean_orders GROUP BY order_id) m
+  ON m.order_id IS NOT DISTINCT FROM p.order_id
+GROUP BY 1, 2
+"""
+
+BASKET_SIZE_DISTRIBUTION_SQL = with_tables("clean_order_items") + """
+SELECT n_items, count(*) AS n_orders, n_items * count(*) AS n_lines,
+       100.0 * count(*) / sum(count(*)) OVER () AS share_pct
+FROM (SELECT order_id, count(*) AS n_items FROM clean_order_items GROUP BY order_id)
+GROUP BY n_items
+"""

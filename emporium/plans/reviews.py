@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from emporium.functions.dates import hours_between, whole_days_between, year_month
 from emporium.functions.money import percentage
 from emporium.plans.shop import ShopTables
+from emporium.plans.cleaned_tables_sql import with_tables
 
 REVENUE = "decimal(29,2)"
 
@@ -82,3 +83,10 @@ def run_delay_vs_review_score(spark: SparkSession, root: str) -> DataFrame:
 def run_seller_scorecard(spark: SparkSession, root: str) -> DataFrame:
     t = ShopTables(spark, root)
     return seller_scorecard(t.fact_order_items, t.valid_reviews)
+
+
+# Reference SQL (DuckDB dialect, raw tables as views) for the review score shares.
+REVIEW_SCORE_DISTRIBUTION_SQL = with_tables("valid_reviews") + """
+SELECT review_score, count(*) AS n_reviews, 100.0 * count(*) / sum(count(*)) OVER () AS pct
+FROM valid_reviews GROUP BY review_score
+"""

@@ -29,6 +29,7 @@ from emporium.operators.cleaning import (
     keep_first_per_key, keep_last_per_key, parse_date_columns,
 )
 from emporium.sources.tables import EXPORT_INDEX, RAW_TABLES, read_raw_table
+from emporium.plans.cleaned_tables_sql import with_tables
 
 # Text date columns of the raw exports, per table.
 DATE_COLUMNS: dict[str, tuple[str, ...]] = {
@@ -229,3 +230,17 @@ def run_clean_category_translation(spark: SparkSession, root: str) -> DataFrame:
 
 def run_latest_order_state(spark: SparkSession, root: str) -> DataFrame:
     return ShopTables(spark, root).latest_order_state
+
+
+# Reference SQL (DuckDB dialect, raw tables as views) for the cleaned tables.
+CLEAN_ORDERS_SQL = with_tables("clean_orders") + "SELECT * FROM clean_orders"
+CLEAN_ORDER_ITEMS_SQL = with_tables("clean_order_items") + "SELECT * FROM clean_order_items"
+CLEAN_ORDER_PYMTS_SQL = with_tables("clean_order_pymts") + "SELECT * FROM clean_order_pymts"
+CLEAN_ORDER_REVIEWS_SQL = with_tables("clean_order_reviews") + "SELECT * FROM clean_order_reviews"
+DIM_CUSTOMERS_SQL = with_tables("dim_customers") + "SELECT * FROM dim_customers"
+DIM_SELLERS_SQL = with_tables("dim_sellers") + "SELECT * FROM dim_sellers"
+DIM_PRODUCTS_SQL = with_tables("dim_products") + "SELECT * FROM dim_products"
+GEOLOC_FIRST_PER_ZIP_SQL = with_tables("geoloc_first_per_zip") + "SELECT * FROM geoloc_first_per_zip"
+CLEAN_CATEGORY_TRANSLATION_SQL = (with_tables("clean_category_translation")
+                                  + "SELECT * FROM clean_category_translation")
+LATEST_ORDER_STATE_SQL = with_tables("latest_order_state") + "SELECT * FROM latest_order_state"
