@@ -164,6 +164,44 @@ def product_pair_cooccurrence(items: DataFrame, min_orders: int = 2) -> DataFram
                       lift.alias("lift"))
 
 
+def price_fences(items: DataFrame, whisker: float = 1.5) -> tuple[float | None, float | None]:
+    """Interquartile fences of all non-NULL line prices.
+
+    The quartiles are exact, interpolating linearly between the sorted prices
+    at position p * (n - 1). Spark's exact percentile keeps one counter per
+    distinct price, merged across partitions, so only the count of distinct
+    prices (not of lines) is held in the final aggregation. One row reaches
+    the driver.
+    """
+    price = F.col("price").cast("double")
+    q = (items.filter(F.col("price").isNotNull())
+         .agg(F.percentile(price, F.lit(0.25)).alias("q1"),
+              F.percentile(price, F.lit(0.75)).alias("q3"))
+         .first())
+    if q is None or q["q1"] is None:
+        return None, None
+    spread = q["q3"] - q["q1"]
+    return q["q1"] - whisker * spread, q["q3"] + whisker * spread
+
+
+def price_outliers(items: DataFrame, whisker: float = 1.5) -> DataFrame:
+    """Order lines priced below the low fence ('low') or above the high fence
+    ('high'); repeated lines each appear. The fences are constants of the
+    filter, so it runs in the scan stage without a join."""
+    low, high = price_fences(items, whisker)
+    cols = ["order_id", "order_item_id", "product_id", "seller_id", "price"]
+    if low is None:
+        return items.select(*cols, F.lit(None).cast("string").alias("side"),
+                            F.lit(None).cast("double").alias("low_fence"),
+                            F.lit(None).cast("double").alias("high_fence")).filter(F.lit(False))
+    price = F.col("price").cast("double")
+    side = F.when(price < F.lit(low), F.lit("low")).when(price > F.lit(high), F.lit("high"))
+    return (items.filter(F.col("price").isNotNull())
+            .select(*cols, side.alias("side"), F.lit(low).alias("low_fence"),
+                    F.lit(high).alias("high_fence"))
+            .filter(F.col("side").isNotNull()))
+
+
 # ---------------------------------------------------------------- jobs
 
 def run_order_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
@@ -241,3 +279,20 @@ SELECT n_items, count(*) AS n_orders, n_items * count(*) AS n_lines,
 FROM (SELECT order_id, count(*) AS n_items FROM clean_order_items GROUP BY order_id)
 GROUP BY n_items
 """
+
+
+def run_price_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return price_outliers(ShopTables(spark, root).clean_order_items)
+
+
+PRICE_OUTLIERS_SQL = with_tables("clean_order_items") + """
+SELECT i.order_id, i.order_item_id, i.product_id, i.seller_id, i.price,
+       CASE WHEN CAST(i.price AS DOUBLE) < f.low_fence THEN 'low' ELSE 'high' END AS side,
+       f.low_fence, f.high_fence
+FROM clean_order_items i,
+     (SELECT q1 - 1.5 * (q3 - q1) AS low_fence, q3 + 1.5 * (q3 - q1) AS high_fence
+      FROM (SELECT quantile_cont(CAST(price AS DOUBLE), 0.25) AS q1,
+                   quantile_cont(CAST(price AS DOUBLE), 0.75) AS q3
+            FROM clean_order_items WHERE price IS NOT NULL)) f
+WHERE CAST(i.price AS DOUBLE) < f.low_fence OR CAST(i.price AS DOUBLE) > f.high_fence
+"""
