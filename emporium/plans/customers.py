@@ -157,3 +157,46 @@ FROM (SELECT c.customer_unique_id, count(DISTINCT l.order_id) AS n
       WHERE c.customer_unique_id IS NOT NULL AND l.order_id IS NOT NULL
       GROUP BY c.customer_unique_id)
 """
+
+
+_PERSON_ORDERS = """
+person_orders AS (
+  SELECT DISTINCT c.customer_unique_id AS person, l.order_id, l.order_purchase_timestamp AS ts
+  FROM dim_customers c JOIN latest_order_state l ON l.customer_id = c.customer_id
+  WHERE c.customer_unique_id IS NOT NULL AND l.order_id IS NOT NULL
+    AND l.order_purchase_timestamp IS NOT NULL)
+"""
+
+CUSTOMER_RFM_SQL = with_tables("dim_customers", "latest_order_state", "fact_order_items") + """,
+""" + _PERSON_ORDERS + """
+SELECT p.person AS customer_unique_id, p.first_purchase, p.last_purchase, p.n_orders,
+       coalesce(m.monetary, 0) AS monetary,
+       CAST(floor(date_diff('microsecond', p.last_purchase,
+                            (SELECT max(order_purchase_timestamp) FROM latest_order_state))
+                  / 86400000000.0) AS BIGINT) AS recency_days
+FROM (SELECT person, min(ts) AS first_purchase, max(ts) AS last_purchase,
+             count(DISTINCT order_id) AS n_orders
+      FROM person_orders GROUP BY person) p
+LEFT JOIN (SELECT po.person, sum(f.item_total) AS monetary
+           FROM (SELECT DISTINCT person, order_id FROM person_orders) po
+           JOIN fact_order_items f ON f.order_id = po.order_id AND f.order_item_id IS NOT NULL
+           GROUP BY po.person) m
+  ON m.person = p.person
+"""
+
+COHORT_RETENTION_SQL = with_tables("dim_customers", "latest_order_state") + """,
+""" + _PERSON_ORDERS + """,
+firsts AS (SELECT person, min(ts) AS first_ts FROM person_orders GROUP BY person),
+active AS (
+  SELECT strftime(f.first_ts, '%Y-%m') AS cohort_month,
+         CAST((year(o.ts) * 12 + month(o.ts)) - (year(f.first_ts) * 12 + month(f.first_ts))
+              AS INTEGER) AS month_offset,
+         o.person
+  FROM person_orders o JOIN firsts f ON f.person = o.person),
+sizes AS (SELECT strftime(first_ts, '%Y-%m') AS cohort_month, count(*) AS cohort_size
+          FROM firsts GROUP BY 1)
+SELECT a.cohort_month, a.month_offset, count(DISTINCT a.person) AS n_active, s.cohort_size,
+       100.0 * count(DISTINCT a.person) / s.cohort_size AS retention_pct
+FROM active a JOIN sizes s ON s.cohort_month = a.cohort_month
+GROUP BY a.cohort_month, a.month_offset, s.cohort_size
+"""

@@ -220,3 +220,23 @@ MONTHLY_REVENUE_BY_STATE_SQL = with_tables("fact_order_items") + """
 SELECT year_month, customer_state, coalesce(sum(item_total), 0) AS revenue
 FROM fact_order_items GROUP BY 1, 2
 """
+
+
+DELIVERY_STATS_SQL = with_tables("fact_order_items") + """
+SELECT avg(delivery_days) AS mean_days, quantile_cont(delivery_days, 0.5) AS median_days,
+       min(delivery_days) AS min_days, max(delivery_days) AS max_days
+FROM fact_order_items WHERE delivery_days IS NOT NULL
+"""
+
+REVENUE_GROWTH_MOM_SQL = """
+WITH monthly AS (""" + MONTHLY_REVENUE_SQL + """)
+SELECT m.year_month, m.revenue_total, p.revenue_total AS prev_revenue,
+       CASE WHEN p.revenue_total IS NULL OR p.revenue_total = 0 THEN NULL
+            ELSE 100.0 * CAST(m.revenue_total - p.revenue_total AS DOUBLE)
+                 / CAST(p.revenue_total AS DOUBLE) END AS growth_pct
+FROM monthly m
+LEFT JOIN monthly p
+  ON p.year_month <> 'NaT'
+ AND strftime(CAST(p.year_month || '-01' AS DATE) + INTERVAL 1 MONTH, '%Y-%m') = m.year_month
+WHERE m.year_month <> 'NaT'
+"""

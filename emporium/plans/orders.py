@@ -296,3 +296,41 @@ FROM clean_order_items i,
             FROM clean_order_items WHERE price IS NOT NULL)) f
 WHERE CAST(i.price AS DOUBLE) < f.low_fence OR CAST(i.price AS DOUBLE) > f.high_fence
 """
+
+
+ORDER_PAYMENT_RECONCILIATION_SQL = with_tables("clean_order_items", "clean_order_pymts") + """
+SELECT coalesce(i.order_id, p.order_id) AS order_id,
+       coalesce(i.items_total, 0) AS items_total, coalesce(p.paid_total, 0) AS paid_total,
+       coalesce(p.paid_total, 0) - coalesce(i.items_total, 0) AS difference,
+       coalesce(p.paid_total, 0) - coalesce(i.items_total, 0) = 0 AS matched
+FROM (SELECT order_id, sum(price + freight_value) AS items_total FROM clean_order_items
+      WHERE order_id IS NOT NULL GROUP BY order_id) i
+FULL OUTER JOIN (SELECT order_id, sum(payment_value) AS paid_total FROM clean_order_pymts
+                 WHERE order_id IS NOT NULL GROUP BY order_id) p
+  ON i.order_id = p.order_id
+"""
+
+DELIVERY_DAYS_BY_STATE_SQL = with_tables("latest_order_state", "dim_customers") + """
+SELECT customer_state, count(*) AS n_orders, avg(d) AS avg_days, quantile_cont(d, 0.5) AS median_days
+FROM (SELECT c.customer_state,
+             floor(date_diff('microsecond', l.order_purchase_timestamp,
+                             l.order_delivered_customer_date) / 86400000000.0) AS d
+      FROM latest_order_state l JOIN dim_customers c ON l.customer_id = c.customer_id)
+WHERE d IS NOT NULL
+GROUP BY customer_state
+"""
+
+DELIVERY_ANOMALIES_SQL = with_tables("clean_orders") + """
+SELECT order_id, order_purchase_timestamp, order_delivered_customer_date, delivery_days,
+       CASE WHEN delivery_days < 0 THEN 'negative' ELSE 'extreme' END AS anomaly
+FROM (SELECT *, CAST(floor(date_diff('microsecond', order_purchase_timestamp,
+                                     order_delivered_customer_date) / 86400000000.0) AS BIGINT)
+                AS delivery_days
+      FROM clean_orders)
+WHERE delivery_days < 0 OR delivery_days > 90
+"""
+
+ORDER_KEY_CONFLICTS_SQL = with_tables("clean_orders") + """
+SELECT order_id, count(*) AS n_rows, count(DISTINCT order_status) AS n_statuses
+FROM clean_orders GROUP BY order_id HAVING count(*) >= 2
+"""

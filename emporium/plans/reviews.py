@@ -90,3 +90,39 @@ REVIEW_SCORE_DISTRIBUTION_SQL = with_tables("valid_reviews") + """
 SELECT review_score, count(*) AS n_reviews, 100.0 * count(*) / sum(count(*)) OVER () AS pct
 FROM valid_reviews GROUP BY review_score
 """
+
+
+REVIEW_ANSWER_DELAY_SQL = with_tables("valid_reviews") + """
+SELECT strftime(review_creation_date, '%Y-%m') AS year_month, count(*) AS n_reviews,
+       avg(h) AS avg_hours, quantile_cont(h, 0.5) AS median_hours, max(h) AS max_hours
+FROM (SELECT review_creation_date,
+             date_diff('microsecond', review_creation_date, review_answer_timestamp) / 3600000000.0 AS h
+      FROM valid_reviews
+      WHERE review_creation_date IS NOT NULL AND review_answer_timestamp IS NOT NULL)
+GROUP BY 1
+"""
+
+DELAY_VS_REVIEW_SCORE_SQL = with_tables("valid_reviews", "latest_order_state") + """
+SELECT CAST(greatest(-30, least(30, floor(date_diff('microsecond', l.order_estimated_delivery_date,
+            l.order_delivered_customer_date) / 86400000000.0))) AS INTEGER) AS days_late,
+       count(*) AS n_reviews, avg(r.review_score) AS avg_score
+FROM valid_reviews r JOIN latest_order_state l ON r.order_id = l.order_id
+WHERE r.review_score IS NOT NULL AND l.order_delivered_customer_date IS NOT NULL
+  AND l.order_estimated_delivery_date IS NOT NULL
+GROUP BY 1
+"""
+
+SELLER_SCORECARD_SQL = with_tables("fact_order_items", "valid_reviews") + """
+SELECT s.seller_id, s.n_lines, s.n_orders, s.revenue, s.avg_delivery_days, r.avg_review_score
+FROM (SELECT seller_id, count(*) AS n_lines, count(DISTINCT order_id) AS n_orders,
+             coalesce(sum(item_total), 0) AS revenue, avg(delivery_days) AS avg_delivery_days
+      FROM fact_order_items WHERE seller_id IS NOT NULL AND order_item_id IS NOT NULL
+      GROUP BY seller_id) s
+LEFT JOIN (SELECT so.seller_id, avg(v.review_score) AS avg_review_score
+           FROM (SELECT DISTINCT seller_id, order_id FROM fact_order_items
+                 WHERE seller_id IS NOT NULL AND order_item_id IS NOT NULL
+                   AND order_id IS NOT NULL) so
+           JOIN valid_reviews v ON v.order_id = so.order_id
+           GROUP BY so.seller_id) r
+  ON r.seller_id = s.seller_id
+"""
