@@ -15,6 +15,10 @@ CSV_NULL_TOKENS = (
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
+# What a quoted empty field ("") reads as before it is turned back into empty
+# text; an unquoted empty field is NULL.
+_EMPTY_MARK = "\u0000\u0001"
+
 _WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -83,7 +87,7 @@ def read_csv_exact(spark: SparkSession, path: str, schema: T.StructType) -> Data
     raw = (
         spark.read.options(header="true", quote='"', escape='"', multiLine="true",
                            ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
-                           nullValue="", emptyValue="", enforceSchema="false")
+                           nullValue="", emptyValue=_EMPTY_MARK, enforceSchema="false")
         .schema(text_schema)
         .csv(path)
     )
@@ -91,7 +95,7 @@ def read_csv_exact(spark: SparkSession, path: str, schema: T.StructType) -> Data
     for f in schema.fields:
         c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, T.StringType):
-            pass
+            c = F.when(c == F.lit(_EMPTY_MARK), F.lit("")).otherwise(c)
         elif isinstance(f.dataType, T.TimestampNTZType):
             c = F.to_timestamp_ntz(c, F.lit(TIMESTAMP_FORMAT + "[.SSSSSS]"))
         elif isinstance(f.dataType, T.TimestampType):
