@@ -102,6 +102,23 @@ _CTES: dict[str, str] = {
         "FULL OUTER JOIN dim_customers c ON f1.customer_id IS NOT DISTINCT FROM c.customer_id) f2 "
         "FULL OUTER JOIN dim_sellers s ON f2.seller_id IS NOT DISTINCT FROM s.seller_id) f3 "
         "FULL OUTER JOIN dim_products p ON f3.product_id IS NOT DISTINCT FROM p.product_id) f4"),
+    "fact_order_items_left": (
+        "SELECT i.order_id, i.order_item_id, i.product_id, i.seller_id, i.shipping_limit_date, "
+        "i.price, i.freight_value, o.customer_id, o.order_status, "
+        + ", ".join(f"o.{c}" for c in _ORDER_DATES)
+        + ", c.customer_unique_id, c.customer_zip_code_prefix, c.customer_city, "
+        "c.customer_state, s.seller_zip_code_prefix, s.seller_city, s.seller_state, "
+        "p.product_category_name, p.product_name_lenght, p.product_description_lenght, "
+        "p.product_photos_qty, p.product_weight_g, p.product_length_cm, p.product_height_cm, "
+        "p.product_width_cm, i.price + i.freight_value AS item_total, "
+        "coalesce(strftime(o.order_purchase_timestamp, '%Y-%m'), 'NaT') AS year_month, "
+        "CAST(floor(date_diff('microsecond', o.order_purchase_timestamp, "
+        "o.order_delivered_customer_date) / 86400000000.0) AS BIGINT) AS delivery_days "
+        "FROM clean_order_items i "
+        "LEFT JOIN clean_orders o ON i.order_id IS NOT DISTINCT FROM o.order_id "
+        "LEFT JOIN dim_customers c ON o.customer_id IS NOT DISTINCT FROM c.customer_id "
+        "LEFT JOIN dim_sellers s ON i.seller_id IS NOT DISTINCT FROM s.seller_id "
+        "LEFT JOIN dim_products p ON i.product_id IS NOT DISTINCT FROM p.product_id"),
     "fact_customers_geoloc": (
         "SELECT c.*, g.* EXCLUDE (g_present), "
         "CASE WHEN g.g_present THEN 'both' ELSE 'left_only' END AS _merge "
@@ -115,6 +132,8 @@ _NEEDS: dict[str, tuple[str, ...]] = {
     "valid_reviews": ("clean_order_reviews", "clean_orders"),
     "fact_order_items": ("clean_order_items", "clean_orders", "dim_customers", "dim_sellers",
                          "dim_products"),
+    "fact_order_items_left": ("clean_order_items", "clean_orders", "dim_customers",
+                              "dim_sellers", "dim_products"),
     "fact_customers_geoloc": ("dim_customers", "geoloc_first_per_zip"),
 }
 

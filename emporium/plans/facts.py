@@ -117,3 +117,6 @@ def run_fact_customers_geoloc(spark: SparkSession, root: str) -> DataFrame:
 FACT_ORDER_ITEMS_SQL = with_tables("fact_order_items") + "SELECT * FROM fact_order_items"
 FACT_CUSTOMERS_GEOLOC_SQL = (with_tables("fact_customers_geoloc")
                              + "SELECT * FROM fact_customers_geoloc")
+
+
+FACT_ORDER_ITEMS_LEFT_SQL = with_tables("fact_order_items_left") + "SELECT * FROM fact_order_items_left"

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from emporium.functions.geo import haversine_km
 from emporium.functions.text import normalize_text
 from emporium.plans.shop import GEO_ZIP, ShopTables
+from emporium.plans.cleaned_tables_sql import with_tables
 
 
 @dataclass(frozen=True)
@@ -205,3 +206,49 @@ def run_seller_customer_distance(spark: SparkSession, root: str) -> DataFrame:
 def run_delivery_zone_clusters(spark: SparkSession, root: str) -> DataFrame:
     t = ShopTables(spark, root)
     return delivery_zone_clusters(zone_points(t.dim_customers, zip_centroids(t.raw("geoloc"))))
+
+
+# Reference SQL (DuckDB dialect, raw tables as views) for the location reports.
+_USABLE = """(geolocation_zip_code_prefix IS NOT NULL AND geolocation_lat IS NOT NULL
+  AND geolocation_lng IS NOT NULL AND NOT isnan(geolocation_lat) AND NOT isnan(geolocation_lng)
+  AND geolocation_lat BETWEEN -35 AND 6 AND geolocation_lng BETWEEN -75 AND -30)"""
+
+ZIP_CENTROIDS_SQL = """
+SELECT geolocation_zip_code_prefix,
+       count(*) FILTER (WHERE """ + _USABLE + """) AS n_points,
+       count(DISTINCT row(geolocation_lat, geolocation_lng)) FILTER (WHERE """ + _USABLE + """)
+         AS n_distinct,
+       avg(geolocation_lat) FILTER (WHERE """ + _USABLE + """) AS lat,
+       avg(geolocation_lng) FILTER (WHERE """ + _USABLE + """) AS lng,
+       count(*) FILTER (WHERE NOT """ + _USABLE + """) AS n_rejected
+FROM geoloc GROUP BY geolocation_zip_code_prefix
+HAVING count(*) FILTER (WHERE """ + _USABLE + """) > 0
+"""
+
+GEOLOC_OUTLIER_POINTS_SQL = """
+SELECT "index", geolocation_zip_code_prefix,
+       CASE WHEN isnan(geolocation_lat) THEN NULL ELSE geolocation_lat END AS geolocation_lat,
+       CASE WHEN isnan(geolocation_lng) THEN NULL ELSE geolocation_lng END AS geolocation_lng,
+       CASE WHEN geolocation_zip_code_prefix IS NULL OR geolocation_lat IS NULL
+                 OR geolocation_lng IS NULL OR isnan(geolocation_lat) OR isnan(geolocation_lng)
+            THEN 'missing' ELSE 'outside' END AS reason
+FROM geoloc WHERE NOT coalesce(""" + _USABLE + """, FALSE)
+"""
+
+SELLER_CUSTOMER_DISTANCE_SQL = with_tables("fact_order_items", "geoloc_first_per_zip") + """
+SELECT order_id, order_item_id, seller_id, customer_id, distance_km, freight_value,
+       CASE WHEN distance_km = 0 THEN NULL
+            ELSE CAST(freight_value AS DOUBLE) / distance_km END AS freight_per_km
+FROM (SELECT f.order_id, f.order_item_id, f.seller_id, f.customer_id, f.freight_value,
+             2.0 * 6371.0 * asin(sqrt(least(greatest(
+               pow(sin(radians(c.geolocation_lat - s.geolocation_lat) / 2), 2)
+               + cos(radians(s.geolocation_lat)) * cos(radians(c.geolocation_lat))
+                 * pow(sin(radians(c.geolocation_lng - s.geolocation_lng) / 2), 2), 0.0), 1.0)))
+               AS distance_km
+      FROM fact_order_items f
+      JOIN geoloc_first_per_zip s ON s.geolocation_zip_code_prefix = f.seller_zip_code_prefix
+      JOIN geoloc_first_per_zip c ON c.geolocation_zip_code_prefix = f.customer_zip_code_prefix
+      WHERE f.order_item_id IS NOT NULL
+        AND s.geolocation_lat IS NOT NULL AND s.geolocation_lng IS NOT NULL
+        AND c.geolocation_lat IS NOT NULL AND c.geolocation_lng IS NOT NULL)
+"""

@@ -22,6 +22,8 @@ from emporium.operators.profiling import (
 )
 from emporium.plans.shop import DATE_COLUMNS, GEO_ZIP, PRODUCT_FILL, ShopTables
 from emporium.sources.tables import EXPORT_INDEX, RAW_TABLES
+from emporium.plans.cleaned_tables_sql import parsed
+from emporium.sources.tables import RAW_SCHEMAS
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -247,3 +249,58 @@ def run_required_inputs(spark: SparkSession, root: str) -> DataFrame:
 
 def run_preview_rows(spark: SparkSession, root: str) -> DataFrame:
     return first_rows(ShopTables(spark, root).raw("shop_orders"), EXPORT_INDEX, 5)
+
+
+# Reference SQL (DuckDB dialect, raw tables as views) for the profiling reports.
+def _columns(table: str) -> list[tuple[str, bool]]:
+    """(column, is_double) of a raw table, the export row number left out."""
+    return [(f.name, isinstance(f.dataType, T.DoubleType))
+            for f in RAW_SCHEMAS[table].fields if f.name != EXPORT_INDEX]
+
+
+def _null_sql(col: str, is_double: bool) -> str:
+    cond = f"{col} IS NULL" + (f" OR isnan({col})" if is_double else "")
+    return f"count(*) FILTER (WHERE {cond})"
+
+
+TABLE_SHAPES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS n_rows, CAST({len(_columns(t))} AS INTEGER) "
+    f"AS n_columns FROM {t}" for t in RAW_TABLES)
+
+NULL_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {_null_sql(c, d)} AS n_null FROM {t}"
+    for t in RAW_TABLES for c, d in _columns(t))
+
+NULL_RATIO_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, n_null, n_cells, "
+    f"CASE WHEN n_cells = 0 THEN NULL ELSE 100.0 * n_null / n_cells END AS null_pct "
+    f"FROM (SELECT " + " + ".join(_null_sql(c, d) for c, d in _columns(t))
+    + f" AS n_null, count(*) * {len(_columns(t))} AS n_cells FROM {t})"
+    for t in RAW_TABLES)
+
+
+def _distinct_rows_sql(table: str) -> str:
+    dates = DATE_COLUMNS.get(table, ())
+    cols = ", ".join(parsed(c) if c in dates else c for c, _ in _columns(table))
+    return f"SELECT count(*) FROM (SELECT DISTINCT {cols} FROM {table})"
+
+
+DUPLICATE_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, n_rows, n_rows - n_distinct AS n_duplicates, "
+    f"CASE WHEN n_rows = 0 THEN NULL ELSE 100.0 * (n_rows - n_distinct) / "
+    f"(n_rows * {len(_columns(t))}) END AS pct_of_cells, "
+    f"CASE WHEN n_rows = 0 THEN NULL ELSE 100.0 * (n_rows - n_distinct) / n_rows END "
+    f"AS pct_of_rows FROM (SELECT (SELECT count(*) FROM {t}) AS n_rows, "
+    f"({_distinct_rows_sql(t)}) AS n_distinct)"
+    for t in RAW_TABLES if t != "geoloc")
+
+GEOLOC_ZIP_DUPLICATE_REPORT_SQL = """
+SELECT n_rows, n_zips, n_rows - n_zips AS n_duplicates,
+       CASE WHEN n_rows = 0 THEN NULL ELSE 100.0 * (n_rows - n_zips) / (n_rows * 5) END AS pct_of_cells,
+       CASE WHEN n_rows = 0 THEN NULL ELSE 100.0 * (n_rows - n_zips) / n_rows END AS pct_of_rows,
+       top_zip, top_zip_rows
+FROM (SELECT count(*) AS n_rows FROM geoloc),
+     (SELECT count(*) AS n_zips FROM (SELECT DISTINCT geolocation_zip_code_prefix FROM geoloc)),
+     (SELECT geolocation_zip_code_prefix AS top_zip, count(*) AS top_zip_rows FROM geoloc
+      GROUP BY 1 ORDER BY 2 DESC, 1 ASC NULLS LAST LIMIT 1)
+"""
