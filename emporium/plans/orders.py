@@ -334,3 +334,18 @@ ORDER_KEY_CONFLICTS_SQL = with_tables("clean_orders") + """
 SELECT order_id, count(*) AS n_rows, count(DISTINCT order_status) AS n_statuses
 FROM clean_orders GROUP BY order_id HAVING count(*) >= 2
 """
+
+
+PRODUCT_PAIR_COOCCURRENCE_SQL = with_tables("clean_order_items") + """,
+basket AS (SELECT DISTINCT order_id, product_id FROM clean_order_items
+           WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
+per_product AS (SELECT product_id, count(*) AS n FROM basket GROUP BY product_id),
+pairs AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS n_orders
+          FROM basket a JOIN basket b ON a.order_id = b.order_id AND a.product_id < b.product_id
+          GROUP BY 1, 2 HAVING count(*) >= 2)
+SELECT p.product_a, p.product_b, p.n_orders, pa.n AS orders_a, pb.n AS orders_b,
+       CAST(p.n_orders AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM basket)
+         / (CAST(pa.n AS DOUBLE) * CAST(pb.n AS DOUBLE)) AS lift
+FROM pairs p JOIN per_product pa ON pa.product_id = p.product_a
+JOIN per_product pb ON pb.product_id = p.product_b
+"""

@@ -27,6 +27,7 @@ from emporium.operators.joins import MERGE_COL, MERGE_TAGS
 from emporium.plans.shop import DATE_COLUMNS, PRODUCT_FILL, REVIEW_COMMENT_COLUMNS, ShopTables
 from emporium.sources.sql_tables import sink_compatible
 from emporium.sources.tables import EXPORT_INDEX, RAW_TABLES
+from emporium.plans.cleaned_tables_sql import parsed, with_tables
 
 # How missing values are treated per table: products are filled then rows
 # still incomplete are dropped; every other table keeps its NULLs.
@@ -183,3 +184,84 @@ def run_parse_timestamp(spark: SparkSession, root: str) -> DataFrame:
 
 def run_percentage(spark: SparkSession, root: str) -> DataFrame:
     return status_shares(ShopTables(spark, root).raw("shop_orders"))
+
+
+# Reference SQL (DuckDB dialect, raw tables as views) for the single steps.
+DROP_EXPORT_INDEX_SQL = 'SELECT * EXCLUDE ("index") FROM shop_orders'
+
+PARSE_DATE_COLUMNS_SQL = (
+    "SELECT order_id, customer_id, order_status, "
+    + ", ".join(f"{parsed(c)} AS {c}" for c in DATE_COLUMNS["shop_orders"])
+    + " FROM shop_orders")
+
+DEDUP_ROWS_SQL = 'SELECT DISTINCT * EXCLUDE ("index") FROM customers'
+
+DROP_UNUSED_COLUMNS_SQL = (
+    'SELECT * EXCLUDE ("index", review_comment_title, review_comment_message) FROM order_reviews')
+
+_FILLED_PRODUCTS = (
+    "SELECT product_id, coalesce(product_category_name, 'Inconnu') AS product_category_name, "
+    "product_name_lenght, coalesce(product_description_lenght, 0) AS product_description_lenght, "
+    "coalesce(product_photos_qty, 0) AS product_photos_qty, product_weight_g, product_length_cm, "
+    "product_height_cm, product_width_cm FROM products")
+
+FILL_MISSING_SQL = _FILLED_PRODUCTS
+
+DROP_INCOMPLETE_ROWS_SQL = (
+    'SELECT * FROM (SELECT * EXCLUDE ("index") FROM products) WHERE COLUMNS(*) IS NOT NULL')
+
+MISSING_VALUE_POLICY_SQL = with_tables("dim_products") + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, "
+    + ("'fill_then_drop' AS policy, " if t == "products" else "'keep' AS policy, ")
+    + f"(SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (\"index\") FROM {t})) AS n_rows_in, "
+    + ("(SELECT count(*) FROM dim_products)" if t == "products" else
+       f"(SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (\"index\") FROM {t}))")
+    + " AS n_rows_out"
+    for t in RAW_TABLES if t != "geoloc")
+
+FILTER_DELIVERED_SQL = (with_tables("fact_order_items")
+                        + "SELECT * FROM fact_order_items WHERE delivery_days IS NOT NULL")
+
+JOIN_MATCH_COUNTS_SQL = with_tables("clean_orders", "dim_customers", "clean_order_pymts",
+                                    "fact_customers_geoloc") + """,
+tagged AS (
+  SELECT 'orders_customers' AS relation,
+         CASE WHEN o.o AND c.c THEN 'both' WHEN o.o THEN 'left_only' ELSE 'right_only' END AS _merge
+  FROM (SELECT customer_id, TRUE AS o FROM clean_orders) o
+  FULL OUTER JOIN (SELECT customer_id, TRUE AS c FROM dim_customers) c
+    ON o.customer_id IS NOT DISTINCT FROM c.customer_id
+  UNION ALL
+  SELECT 'orders_payments',
+         CASE WHEN o.o AND p.p THEN 'both' WHEN o.o THEN 'left_only' ELSE 'right_only' END
+  FROM (SELECT order_id, TRUE AS o FROM clean_orders) o
+  FULL OUTER JOIN (SELECT order_id, TRUE AS p FROM clean_order_pymts) p
+    ON o.order_id IS NOT DISTINCT FROM p.order_id
+  UNION ALL
+  SELECT 'customers_geoloc', _merge FROM fact_customers_geoloc)
+SELECT r.relation, t._merge, count(g._merge) AS n_rows
+FROM (VALUES ('orders_customers'), ('orders_payments'), ('customers_geoloc')) r(relation)
+CROSS JOIN (VALUES ('both'), ('left_only'), ('right_only')) t(_merge)
+LEFT JOIN tagged g ON g.relation = r.relation AND g._merge = t._merge
+GROUP BY r.relation, t._merge
+"""
+
+ITEM_TOTAL_SQL = with_tables("clean_order_items") + (
+    "SELECT order_id, order_item_id, price, freight_value, price + freight_value AS item_total "
+    "FROM clean_order_items")
+
+YEAR_MONTH_SQL = with_tables("clean_orders") + (
+    "SELECT order_id, order_purchase_timestamp, "
+    "coalesce(strftime(order_purchase_timestamp, '%Y-%m'), 'NaT') AS year_month FROM clean_orders")
+
+DELIVERY_DAYS_SQL = with_tables("clean_orders") + (
+    "SELECT order_id, order_purchase_timestamp, order_delivered_customer_date, "
+    "CAST(floor(date_diff('microsecond', order_purchase_timestamp, "
+    "order_delivered_customer_date) / 86400000000.0) AS BIGINT) AS delivery_days FROM clean_orders")
+
+PARSE_TIMESTAMP_SQL = "\nUNION ALL\n".join(
+    f"SELECT \"index\", order_id, '{c}' AS column_name, {c} AS text, {parsed(c)} AS parsed "
+    "FROM shop_orders" for c in DATE_COLUMNS["shop_orders"])
+
+PERCENTAGE_SQL = (
+    "SELECT order_status, count(*) AS n_rows, 100.0 * count(*) / sum(count(*)) OVER () AS pct "
+    "FROM shop_orders GROUP BY order_status")
