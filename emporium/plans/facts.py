@@ -16,6 +16,8 @@ bounded number of times in the plan (no doubling per step):
 * seller ids and product ids = those of the lines, plus NULL when the chain
   holds rows that did not come from a line (orders without lines, customers
   without orders, and for products also idle sellers).
+
+Whether each of those NULL keys is present is decided before the plan is built.
 """
 
 from __future__ import annotations
@@ -31,13 +33,12 @@ from emporium.plans.cleaned_tables_sql import with_tables
 FACT_DERIVED = ("item_total", "year_month", "delivery_days")
 
 
-def _null_key_if_any(frames: list[DataFrame], name: str, dtype: str = "string") -> DataFrame:
-    """One NULL key row when any of ``frames`` has a row, else no row."""
-    marks = [f.select(F.lit(1).alias("__any")) for f in frames]
-    union = marks[0]
-    for m in marks[1:]:
-        union = union.unionByName(m)
-    return union.distinct().select(F.lit(None).cast(dtype).alias(name))
+def _with_null_key(keys: DataFrame, name: str, add: bool) -> DataFrame:
+    """``keys`` plus one NULL key row when ``add`` is set."""
+    if not add:
+        return keys
+    null_row = keys.sparkSession.range(1).select(F.lit(None).cast("string").alias(name))
+    return keys.unionByName(null_row)
 
 
 def add_fact_measures(df: DataFrame) -> DataFrame:
@@ -52,30 +53,32 @@ def add_fact_measures(df: DataFrame) -> DataFrame:
 
 def fact_order_items(items: DataFrame, orders: DataFrame, customers: DataFrame,
                      sellers: DataFrame, products: DataFrame) -> DataFrame:
-    """The order-line fact by full outer joins (see module docstring)."""
+    """The order-line fact by full outer joins (see module docstring).
+
+    Whether a NULL key enters the chain at each step is a yes/no fact about
+    the base tables; it is settled up front by three small existence checks
+    (each stops at the first row it finds), so every key set in the plan is a
+    single column of one table and no base table is scanned more than a few
+    times.
+    """
     f1 = merge(items, orders, "order_id", how="full", indicator=False,
                left_keys=items.select("order_id"))
 
-    lines_without_order = anti_join(items, orders, "order_id")
-    customer_keys = orders.select("customer_id").unionByName(
-        _null_key_if_any([lines_without_order], "customer_id"))
+    lines_without_order = not anti_join(items, orders, "order_id").isEmpty()
+    customer_keys = _with_null_key(orders.select("customer_id"), "customer_id",
+                                   lines_without_order)
     f2 = merge(f1, customers, "customer_id", how="full", indicator=False,
                left_keys=customer_keys)
 
-    orders_without_lines = anti_join(orders, items, "order_id")
-    customers_without_order = customers.join(
-        customer_keys.select(F.col("customer_id").alias("__k")).distinct(),
-        customers["customer_id"].eqNullSafe(F.col("__k")), "left_anti")
-    seller_keys = items.select("seller_id").unionByName(
-        _null_key_if_any([orders_without_lines, customers_without_order], "seller_id"))
+    orders_without_lines = not anti_join(orders, items, "order_id").isEmpty()
+    customers_without_order = not anti_join(customers, customer_keys, "customer_id").isEmpty()
+    seller_keys = _with_null_key(items.select("seller_id"), "seller_id",
+                                 orders_without_lines or customers_without_order)
     f3 = merge(f2, sellers, "seller_id", how="full", indicator=False, left_keys=seller_keys)
 
-    idle_sellers = sellers.join(
-        seller_keys.select(F.col("seller_id").alias("__k")).distinct(),
-        sellers["seller_id"].eqNullSafe(F.col("__k")), "left_anti")
-    product_keys = items.select("product_id").unionByName(
-        _null_key_if_any([orders_without_lines, customers_without_order, idle_sellers],
-                         "product_id"))
+    idle_sellers = not anti_join(sellers, seller_keys, "seller_id").isEmpty()
+    product_keys = _with_null_key(items.select("product_id"), "product_id",
+                                  orders_without_lines or customers_without_order or idle_sellers)
     f4 = merge(f3, products, "product_id", how="full", indicator=False, left_keys=product_keys)
     return add_fact_measures(f4)
 
