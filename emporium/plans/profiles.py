@@ -304,3 +304,56 @@ FROM (SELECT count(*) AS n_rows FROM geoloc),
      (SELECT geolocation_zip_code_prefix AS top_zip, count(*) AS top_zip_rows FROM geoloc
       GROUP BY 1 ORDER BY 2 DESC, 1 ASC NULLS LAST LIMIT 1)
 """
+
+
+EXTRACT_SOURCES_SQL = TABLE_SHAPES_SQL
+
+INSPECT_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({i} AS INTEGER) AS position, "
+    f"'{RAW_SCHEMAS[t][c].dataType.simpleString()}' AS data_type, count(*) AS n_rows, "
+    f"{_null_sql(c, d)} AS n_null FROM {t}"
+    for t in RAW_TABLES for i, (c, d) in enumerate(_columns(t), start=1))
+
+_DATE_REPORT_COLUMNS = (("order_items", "shipping_limit_date"),) + tuple(
+    ("shop_orders", c) for c in DATE_COLUMNS["shop_orders"]) + tuple(
+    ("order_reviews", c) for c in DATE_COLUMNS["order_reviews"])
+
+DATE_PARSE_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, n_rows, n_null_before, "
+    "CASE WHEN n_rows = 0 THEN NULL ELSE 100.0 * n_null_before / n_rows END AS null_pct, "
+    "n_parsed, CASE WHEN n_rows - n_null_before = 0 THEN 0.0 "
+    "ELSE 100.0 * n_parsed / (n_rows - n_null_before) END AS success_pct, "
+    "n_rows - n_parsed AS n_null_after "
+    f"FROM (SELECT count(*) AS n_rows, count(*) - count({c}) AS n_null_before, "
+    f"count({parsed(c)}) AS n_parsed FROM {t})"
+    for t, c in _DATE_REPORT_COLUMNS)
+
+PARSE_NAMED_DATE_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{f.name}' AS column_name, count(*) AS n_rows, "
+    f"count({f.name}) AS n_text, count({parsed(f.name)}) AS n_parsed, "
+    f"count({f.name}) - count({parsed(f.name)}) AS n_failed FROM {t}"
+    for t in RAW_TABLES for f in RAW_SCHEMAS[t].fields
+    if isinstance(f.dataType, T.StringType)
+    and ("date" in f.name.lower() or "time" in f.name.lower()))
+
+_PRODUCT_COLUMNS = [c for c, _ in _columns("products")]
+
+PRODUCTS_FILL_REPORT_SQL = """
+WITH deduped AS (SELECT DISTINCT * EXCLUDE ("index") FROM products),
+filled AS (SELECT * REPLACE (coalesce(product_category_name, 'Inconnu') AS product_category_name,
+                             coalesce(product_description_lenght, 0) AS product_description_lenght,
+                             coalesce(product_photos_qty, 0) AS product_photos_qty) FROM deduped),
+n_fill AS (SELECT count(*) - count(product_category_name) AS n FROM deduped)
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{stage}' AS stage, count(*) AS n_rows, "
+    + "(" + " + ".join(f"(count(*) - count({c}))" for c in _PRODUCT_COLUMNS) + ") AS n_null, "
+    + "CASE WHEN count(*) = 0 THEN NULL ELSE 100.0 * ("
+    + " + ".join(f"(count(*) - count({c}))" for c in _PRODUCT_COLUMNS)
+    + f") / (count(*) * {len(_PRODUCT_COLUMNS)}) END AS null_pct, "
+    f"(SELECT n FROM n_fill) AS n_filled_category FROM {source}"
+    for stage, source in (("before", "deduped"), ("after", "filled")))
+
+PREVIEW_ROWS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY "index") AS INTEGER) AS row_number, *
+FROM shop_orders ORDER BY "index" LIMIT 5
+"""

@@ -21,6 +21,7 @@ from emporium.operators.profiling import column_profile
 from emporium.plans import audits, metrics
 from emporium.plans.profiles import stages_ready
 from emporium.plans.shop import ShopTables
+from emporium.plans.cleaned_tables_sql import with_tables
 from emporium.session import scratch_dir
 from emporium.sources.csv import read_csv_exact, write_csv
 from emporium.sources.sql_tables import read_table, write_table
@@ -259,3 +260,22 @@ def run_table_export(spark: SparkSession, root: str) -> DataFrame:
 
 def run_transform_catalog(spark: SparkSession, root: str) -> DataFrame:
     return transform_catalog(ShopTables(spark, root))
+
+
+# Reference SQL (DuckDB dialect, raw tables as views): row counts of the
+# eighteen tables the transform yields.
+_CATALOG_TABLES = ("clean_orders", "clean_order_items", "clean_order_pymts", "clean_order_reviews",
+                   "dim_customers", "dim_sellers", "dim_products", "geoloc_first_per_zip",
+                   "clean_category_translation", "fact_order_items", "fact_customers_geoloc")
+
+TRANSFORM_CATALOG_SQL = "\nUNION ALL\n".join(
+    [f"SELECT '{n}' AS table_name, (SELECT count(*) FROM ({with_tables(n)} SELECT * FROM {n})) "
+     "AS n_rows" for n in _CATALOG_TABLES]
+    + [f"SELECT '{n}' AS table_name, (SELECT count(*) FROM ({sql})) AS n_rows" for n, sql in (
+        ("orders_customers", audits.ORDERS_CUSTOMERS_SQL),
+        ("orders_payments", audits.ORDERS_PAYMENTS_SQL),
+        ("missing_payments", audits.MISSING_PAYMENTS_SQL),
+        ("monthly_revenue", metrics.MONTHLY_REVENUE_SQL),
+        ("top_categories", metrics.TOP_CATEGORIES_SQL),
+        ("delivery_metrics", metrics.DELIVERY_METRICS_SQL),
+        ("reviews_monthly", metrics.REVIEWS_MONTHLY_SQL))])
