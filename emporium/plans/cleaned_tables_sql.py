@@ -20,9 +20,15 @@ def parsed(col: str) -> str:
             f"THEN TRY_CAST({trimmed} AS TIMESTAMP) END")
 
 
+def is_nan(col: str) -> str:
+    """SQL that is true for NaN: neither finite nor infinite (``isnan`` alone
+    misses some NaN values read from Parquet)."""
+    return f"({col} IS NOT NULL AND NOT isfinite({col}) AND NOT isinf({col}))"
+
+
 def nan_null(col: str) -> str:
     """SQL for a double with NaN read as NULL."""
-    return f"CASE WHEN isnan({col}) THEN NULL ELSE {col} END"
+    return f"CASE WHEN {is_nan(col)} THEN NULL ELSE {col} END"
 
 
 _ORDER_DATES = ("order_purchase_timestamp", "order_approved_at", "order_delivered_carrier_date",

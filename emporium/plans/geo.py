@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from emporium.functions.geo import haversine_km
 from emporium.functions.text import normalize_text
 from emporium.plans.shop import GEO_ZIP, ShopTables
-from emporium.plans.cleaned_tables_sql import with_tables
+from emporium.plans.cleaned_tables_sql import is_nan, nan_null, with_tables
 
 
 @dataclass(frozen=True)
@@ -209,9 +209,9 @@ def run_delivery_zone_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect, raw tables as views) for the location reports.
-_USABLE = """(geolocation_zip_code_prefix IS NOT NULL AND geolocation_lat IS NOT NULL
-  AND geolocation_lng IS NOT NULL AND NOT isnan(geolocation_lat) AND NOT isnan(geolocation_lng)
-  AND geolocation_lat BETWEEN -35 AND 6 AND geolocation_lng BETWEEN -75 AND -30)"""
+_USABLE = ("(geolocation_zip_code_prefix IS NOT NULL AND isfinite(geolocation_lat) "
+           "AND isfinite(geolocation_lng) "
+           "AND geolocation_lat BETWEEN -35 AND 6 AND geolocation_lng BETWEEN -75 AND -30)")
 
 ZIP_CENTROIDS_SQL = """
 SELECT geolocation_zip_code_prefix,
@@ -227,10 +227,11 @@ HAVING count(*) FILTER (WHERE """ + _USABLE + """) > 0
 
 GEOLOC_OUTLIER_POINTS_SQL = """
 SELECT "index", geolocation_zip_code_prefix,
-       CASE WHEN isnan(geolocation_lat) THEN NULL ELSE geolocation_lat END AS geolocation_lat,
-       CASE WHEN isnan(geolocation_lng) THEN NULL ELSE geolocation_lng END AS geolocation_lng,
+       """ + nan_null("geolocation_lat") + """ AS geolocation_lat,
+       """ + nan_null("geolocation_lng") + """ AS geolocation_lng,
        CASE WHEN geolocation_zip_code_prefix IS NULL OR geolocation_lat IS NULL
-                 OR geolocation_lng IS NULL OR isnan(geolocation_lat) OR isnan(geolocation_lng)
+                 OR geolocation_lng IS NULL OR """ + is_nan("geolocation_lat") + """
+                 OR """ + is_nan("geolocation_lng") + """
             THEN 'missing' ELSE 'outside' END AS reason
 FROM geoloc WHERE NOT coalesce(""" + _USABLE + """, FALSE)
 """

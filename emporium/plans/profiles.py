@@ -22,7 +22,7 @@ from emporium.operators.profiling import (
 )
 from emporium.plans.shop import DATE_COLUMNS, GEO_ZIP, PRODUCT_FILL, ShopTables
 from emporium.sources.tables import EXPORT_INDEX, RAW_TABLES
-from emporium.plans.cleaned_tables_sql import parsed
+from emporium.plans.cleaned_tables_sql import is_nan, parsed
 from emporium.sources.tables import RAW_SCHEMAS
 
 
@@ -259,7 +259,7 @@ def _columns(table: str) -> list[tuple[str, bool]]:
 
 
 def _null_sql(col: str, is_double: bool) -> str:
-    cond = f"{col} IS NULL" + (f" OR isnan({col})" if is_double else "")
+    cond = f"{col} IS NULL" + (f" OR {is_nan(col)}" if is_double else "")
     return f"count(*) FILTER (WHERE {cond})"
 
 
