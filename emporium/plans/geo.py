@@ -209,9 +209,9 @@ def run_delivery_zone_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect, raw tables as views) for the location reports.
-_USABLE = ("(geolocation_zip_code_prefix IS NOT NULL AND isfinite(geolocation_lat) "
+_USABLE = ("coalesce(geolocation_zip_code_prefix IS NOT NULL AND isfinite(geolocation_lat) "
            "AND isfinite(geolocation_lng) "
-           "AND geolocation_lat BETWEEN -35 AND 6 AND geolocation_lng BETWEEN -75 AND -30)")
+           "AND geolocation_lat BETWEEN -35 AND 6 AND geolocation_lng BETWEEN -75 AND -30, FALSE)")
 
 ZIP_CENTROIDS_SQL = """
 SELECT geolocation_zip_code_prefix,
