@@ -14,12 +14,17 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are designed around: adaptive execution re-plans joins
 # from measured sizes (broadcast only when the built side is small, split skewed
-# partitions of left/inner joins) and coalesces small shuffle partitions.
+# partitions of left/inner joins) and coalesces small shuffle partitions. The
+# streaming jobs keep their state (one entry per distinct review row, per
+# month) in RocksDB on local disk rather than in executor memory, so state
+# can grow past the heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
