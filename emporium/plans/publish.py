@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from emporium.operators.profiling import column_profile
 from emporium.plans import audits, metrics
-from emporium.plans.profiles import stages_ready
+from emporium.plans.profiles import available_tables, stages_ready
 from emporium.plans.shop import ShopTables
 from emporium.plans.cleaned_tables_sql import with_tables
 from emporium.session import scratch_dir
@@ -187,25 +187,34 @@ def reconcile_exports(spark: SparkSession, names, target: PublishTarget) -> Data
 def transform_catalog(t: ShopTables) -> DataFrame:
     """(table_name, n_rows) for the eighteen tables the transform yields;
     stages lacking inputs are skipped."""
-    ready = stages_ready(t.all_raw())
-    tables: dict[str, DataFrame] = {
-        "clean_orders": t.clean_orders, "clean_order_items": t.clean_order_items,
-        "clean_order_pymts": t.clean_order_pymts, "clean_order_reviews": t.clean_order_reviews,
-        "dim_customers": t.dim_customers, "dim_sellers": t.dim_sellers,
-        "dim_products": t.dim_products, "geoloc_first_per_zip": t.geoloc_first_per_zip,
-        "clean_category_translation": t.clean_category_translation,
+    present = available_tables(t.spark, t.root)
+    ready = stages_ready(present)
+    cleaned = {
+        "shop_orders": ("clean_orders", lambda: t.clean_orders),
+        "order_items": ("clean_order_items", lambda: t.clean_order_items),
+        "order_pymts": ("clean_order_pymts", lambda: t.clean_order_pymts),
+        "order_reviews": ("clean_order_reviews", lambda: t.clean_order_reviews),
+        "customers": ("dim_customers", lambda: t.dim_customers),
+        "sellers": ("dim_sellers", lambda: t.dim_sellers),
+        "products": ("dim_products", lambda: t.dim_products),
+        "geoloc": ("geoloc_first_per_zip", lambda: t.geoloc_first_per_zip),
+        "category_translation": ("clean_category_translation",
+                                 lambda: t.clean_category_translation),
     }
+    tables: dict[str, DataFrame] = {name: build() for source, (name, build) in cleaned.items()
+                                    if source in present}
     if ready.get("fact", False):
         fact = t.fact_order_items
-        op = audits.orders_payments(t.clean_orders, t.clean_order_pymts)
         tables.update({
             "fact_order_items": fact,
             "orders_customers": audits.orders_customers(t.clean_orders, t.dim_customers),
-            "orders_payments": op,
-            "missing_payments": audits.missing_payments(op),
             "monthly_revenue": metrics.monthly_revenue(fact),
             "top_categories": metrics.top_categories(metrics.category_revenue(fact)),
         })
+        if "order_pymts" in present:
+            op = audits.orders_payments(t.clean_orders, t.clean_order_pymts)
+            tables["orders_payments"] = op
+            tables["missing_payments"] = audits.missing_payments(op)
         if ready.get("delivery", False):
             tables["delivery_metrics"] = metrics.delivery_metrics(fact)
     if ready.get("geo", False):
