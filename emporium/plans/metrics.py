@@ -124,6 +124,30 @@ def monthly_revenue_by_state(fact: DataFrame) -> DataFrame:
             .orderBy("year_month", "customer_state"))
 
 
+def seller_monthly_revenue(fact: DataFrame) -> DataFrame:
+    """Per seller and purchase month: lines, distinct orders and revenue, over
+    fact rows that came from a line with a seller. The grouping combines
+    map-side, so the seller holding a large share of lines costs one partial
+    row per map task before the shuffle."""
+    lines = fact.filter(F.col("seller_id").isNotNull() & F.col("order_item_id").isNotNull())
+    return (lines.groupBy("seller_id", "year_month")
+            .agg(F.count(F.lit(1)).alias("n_lines"),
+                 F.count_distinct("order_id").alias("n_orders"),
+                 revenue_sum().alias("revenue"))
+            .orderBy("seller_id", "year_month"))
+
+
+def category_delivery_days(fact: DataFrame) -> DataFrame:
+    """Per product category: fact rows with a delivery time, their mean and
+    exact median delivery days (one counter per distinct day value)."""
+    d = F.col("delivery_days")
+    rows = fact.filter(d.isNotNull() & F.col("product_category_name").isNotNull())
+    return (rows.groupBy(F.col("product_category_name").alias("product_category"))
+            .agg(F.count(F.lit(1)).alias("n_lines"), F.avg(d).alias("avg_days"),
+                 F.median(d).cast("double").alias("median_days"))
+            .orderBy("product_category"))
+
+
 # ---------------------------------------------------------------- jobs
 
 def run_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -170,6 +194,14 @@ def run_monthly_revenue_by_state(spark: SparkSession, root: str) -> DataFrame:
     return monthly_revenue_by_state(ShopTables(spark, root).fact_order_items)
 
 
+def run_seller_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return seller_monthly_revenue(ShopTables(spark, root).fact_order_items)
+
+
+def run_category_delivery_days(spark: SparkSession, root: str) -> DataFrame:
+    return category_delivery_days(ShopTables(spark, root).fact_order_items)
+
+
 # Reference SQL (DuckDB dialect, raw tables as views) for the revenue and delivery metrics.
 MONTHLY_REVENUE_SQL = with_tables("fact_order_items") + """
 SELECT year_month, coalesce(sum(item_total), 0) AS revenue_total
@@ -240,3 +272,19 @@ LEFT JOIN monthly p
  AND strftime(CAST(p.year_month || '-01' AS DATE) + INTERVAL 1 MONTH, '%Y-%m') = m.year_month
 WHERE m.year_month <> 'NaT'
 """
+
+
+SELLER_MONTHLY_REVENUE_SQL = with_tables("fact_order_items") + """
+SELECT seller_id, year_month, count(*) AS n_lines, count(DISTINCT order_id) AS n_orders,
+       coalesce(sum(item_total), 0) AS revenue
+FROM fact_order_items WHERE seller_id IS NOT NULL AND order_item_id IS NOT NULL
+GROUP BY seller_id, year_month
+"""
+
+CATEGORY_DELIVERY_DAYS_SQL = with_tables("fact_order_items") + """
+SELECT product_category_name AS product_category, count(*) AS n_lines,
+       avg(delivery_days) AS avg_days, quantile_cont(delivery_days, 0.5) AS median_days
+FROM fact_order_items
+WHERE delivery_days IS NOT NULL AND product_category_name IS NOT NULL
+GROUP BY product_category_name
+"""
