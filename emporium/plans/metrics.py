@@ -148,6 +148,19 @@ def category_delivery_days(fact: DataFrame) -> DataFrame:
             .orderBy("product_category"))
 
 
+def freight_share_by_state(fact: DataFrame) -> DataFrame:
+    """Per customer state (NULL a group of its own): lines with both price and
+    freight, their freight and line totals, and freight as a percentage of the
+    line totals (NULL when those sum to 0)."""
+    lines = fact.filter(F.col("item_total").isNotNull())
+    return (lines.groupBy("customer_state")
+            .agg(F.count(F.lit(1)).alias("n_lines"),
+                 F.sum("freight_value").cast("decimal(28,2)").alias("freight_total"),
+                 F.sum("item_total").cast(REVENUE).alias("items_total"))
+            .withColumn("freight_share_pct", percentage("freight_total", "items_total"))
+            .orderBy("customer_state"))
+
+
 # ---------------------------------------------------------------- jobs
 
 def run_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -202,6 +215,10 @@ def run_category_delivery_days(spark: SparkSession, root: str) -> DataFrame:
     return category_delivery_days(ShopTables(spark, root).fact_order_items)
 
 
+def run_freight_share_by_state(spark: SparkSession, root: str) -> DataFrame:
+    return freight_share_by_state(ShopTables(spark, root).fact_order_items)
+
+
 # Reference SQL (DuckDB dialect, raw tables as views) for the revenue and delivery metrics.
 MONTHLY_REVENUE_SQL = with_tables("fact_order_items") + """
 SELECT year_month, coalesce(sum(item_total), 0) AS revenue_total
@@ -288,3 +305,13 @@ FROM fact_order_items
 WHERE delivery_days IS NOT NULL AND product_category_name IS NOT NULL
 GROUP BY product_category_name
 """
+
+
+FREIGHT_SHARE_BY_STATE_SQL = with_tables("fact_order_items") + """
+SELECT customer_state, count(*) AS n_lines, sum(freight_value) AS freight_total,
+       sum(item_total) AS items_total,
+       CASE WHEN sum(item_total) = 0 THEN NULL
+            ELSE 100.0 * CAST(sum(freight_value) AS DOUBLE) / CAST(sum(item_total) AS DOUBLE) END
+         AS freight_share_pct
+FROM fact_order_items WHERE item_total IS NOT NULL GROUP BY customer_state
+"""

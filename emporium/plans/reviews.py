@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from emporium.functions.dates import hours_between, whole_days_between, year_month
 from emporium.functions.money import percentage
 from emporium.plans.shop import ShopTables
-from emporium.plans.cleaned_tables_sql import with_tables
+from emporium.plans.cleaned_tables_sql import parsed, with_tables
 
 REVENUE = "decimal(29,2)"
 
@@ -67,6 +67,22 @@ def seller_scorecard(fact: DataFrame, valid: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs
 
+def review_text_stats(reviews_with_comments: DataFrame) -> DataFrame:
+    """Per review score (NULL a group): reviews, how many carry a title or a
+    message, and the exact median and maximum message length in characters.
+
+    Input is the review table with repeats removed but comments kept."""
+    length = F.length("review_comment_message")
+    return (reviews_with_comments.groupBy("review_score")
+            .agg(F.count(F.lit(1)).alias("n_reviews"),
+                 F.count("review_comment_title").alias("n_with_title"),
+                 F.count("review_comment_message").alias("n_with_message"),
+                 F.median(length).cast("double").alias("median_message_chars"),
+                 F.max(length).cast("bigint").alias("max_message_chars"))
+            .withColumn("message_pct", percentage("n_with_message", "n_reviews"))
+            .orderBy("review_score"))
+
+
 def run_review_score_distribution(spark: SparkSession, root: str) -> DataFrame:
     return review_score_distribution(ShopTables(spark, root).valid_reviews)
 
@@ -126,3 +142,25 @@ LEFT JOIN (SELECT so.seller_id, avg(v.review_score) AS avg_review_score
            GROUP BY so.seller_id) r
   ON r.seller_id = s.seller_id
 """
+
+
+def run_review_text_stats(spark: SparkSession, root: str) -> DataFrame:
+    from emporium.operators.cleaning import dedup_rows, drop_export_index, parse_date_columns
+    from emporium.plans.shop import DATE_COLUMNS
+    raw = ShopTables(spark, root).raw("order_reviews")
+    return review_text_stats(dedup_rows(parse_date_columns(drop_export_index(raw),
+                                                           DATE_COLUMNS["order_reviews"])))
+
+
+REVIEW_TEXT_STATS_SQL = """
+WITH reviews AS (SELECT DISTINCT review_id, order_id, review_score, review_comment_title,
+                        review_comment_message, """ + parsed("review_creation_date") + """ AS c,
+                        """ + parsed("review_answer_timestamp") + """ AS a
+                 FROM order_reviews)
+SELECT review_score, count(*) AS n_reviews, count(review_comment_title) AS n_with_title,
+       count(review_comment_message) AS n_with_message,
+       quantile_cont(length(review_comment_message), 0.5) AS median_message_chars,
+       max(length(review_comment_message)) AS max_message_chars,
+       100.0 * count(review_comment_message) / count(*) AS message_pct
+FROM reviews GROUP BY review_score
+"""
