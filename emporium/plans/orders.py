@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from emporium.functions.dates import whole_days_between, year_month
 from emporium.functions.money import percentage
 from emporium.operators.cleaning import keep_last_per_key, parse_date_columns
-from emporium.plans.shop import DATE_COLUMNS, ShopTables
+from emporium.plans.shop import DATE_COLUMNS, ShopTables, latest_order_state
 from emporium.sources.tables import EXPORT_INDEX
 from emporium.plans.cleaned_tables_sql import with_tables
 
@@ -63,6 +63,29 @@ def late_delivery_rate_monthly(latest: DataFrame) -> DataFrame:
             .orderBy("year_month"))
 
 
+def seller_late_delivery_rate(latest: DataFrame, items: DataFrame) -> DataFrame:
+    """Per seller: delivered orders holding at least one of the seller's lines,
+    how many arrived on a later calendar day than estimated, and that share,
+    worst sellers first. Each order counts once per seller, at its latest
+    snapshot.
+
+    The lines join the orders on ``order_id`` first; the repeats of a seller
+    within an order are then removed on that same partitioning, so no extra
+    shuffle is needed. The final grouping combines map-side, so a seller with a
+    third of all orders costs one partial row per task."""
+    late = F.to_date("order_delivered_customer_date") > F.to_date("order_estimated_delivery_date")
+    done = (latest.filter(F.col("order_id").isNotNull()
+                          & F.col("order_delivered_customer_date").isNotNull()
+                          & F.col("order_estimated_delivery_date").isNotNull())
+            .select("order_id", late.alias("late")))
+    lines = items.filter(F.col("order_id").isNotNull() & F.col("seller_id").isNotNull())
+    per_order = lines.select("order_id", "seller_id").join(done, "order_id").distinct()
+    return (per_order.groupBy("seller_id")
+            .agg(F.count(F.lit(1)).alias("n_delivered"), F.count_if("late").alias("n_late"))
+            .withColumn("late_pct", percentage("n_late", "n_delivered"))
+            .orderBy(F.col("late_pct").desc(), F.col("n_delivered").desc(), "seller_id"))
+
+
 def delivery_anomalies(clean_orders: DataFrame, max_days: int = 90) -> DataFrame:
     """Orders delivered before purchase ('negative') or after more than
     ``max_days`` days ('extreme')."""
@@ -216,6 +239,16 @@ def run_late_delivery_rate_monthly(spark: SparkSession, root: str) -> DataFrame:
     return late_delivery_rate_monthly(ShopTables(spark, root).latest_order_state)
 
 
+def run_seller_late_delivery_rate(spark: SparkSession, root: str) -> DataFrame:
+    # The export index is unique, so the latest snapshot of the four columns
+    # read here is the same row as that of the whole order; repeated lines
+    # fall away in the per-order distinct. Both scans read only what is used.
+    t = ShopTables(spark, root)
+    orders = t.raw("shop_orders").select(EXPORT_INDEX, "order_id", "order_delivered_customer_date",
+                                         "order_estimated_delivery_date")
+    return seller_late_delivery_rate(latest_order_state(orders), t.raw("order_items"))
+
+
 def run_delivery_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return delivery_anomalies(ShopTables(spark, root).clean_orders)
 
@@ -262,6 +295,20 @@ WHERE order_delivered_customer_date IS NOT NULL AND order_estimated_delivery_dat
 GROUP BY 1
 """
 
+SELLER_LATE_DELIVERY_RATE_SQL = with_tables("latest_order_state", "clean_order_items") + """
+SELECT p.seller_id, count(*) AS n_delivered, count(*) FILTER (WHERE d.late) AS n_late,
+       100.0 * count(*) FILTER (WHERE d.late) / count(*) AS late_pct
+FROM (SELECT DISTINCT order_id, seller_id FROM clean_order_items
+      WHERE order_id IS NOT NULL AND seller_id IS NOT NULL) p
+JOIN (SELECT order_id, CAST(order_delivered_customer_date AS DATE)
+                       > CAST(order_estimated_delivery_date AS DATE) AS late
+      FROM latest_order_state
+      WHERE order_id IS NOT NULL AND order_delivered_customer_date IS NOT NULL
+        AND order_estimated_delivery_date IS NOT NULL) d
+  ON p.order_id = d.order_id
+GROUP BY p.seller_id
+"""
+
 PAYMENT_TYPE_MONTHLY_SQL = with_tables("clean_orders", "clean_order_pymts") + """
 SELECT coalesce(strftime(m.first_purchase, '%Y-%m'), 'NaT') AS year_month, p.payment_type,
        count(*) AS n_payments, coalesce(sum(p.payment_value), 0) AS total_value,
