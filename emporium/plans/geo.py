@@ -84,9 +84,11 @@ def city_name_variants(customers: DataFrame, sellers: DataFrame, geoloc: DataFra
                     "n_normalized", F.col("__best.name").alias("city_name")))
 
 
-def seller_customer_distance(fact: DataFrame, geo_per_zip: DataFrame) -> DataFrame:
-    """Haversine km from seller to customer per fact line, with freight."""
-    lines = fact.filter(F.col("order_item_id").isNotNull())
+def _locate_ends(lines: DataFrame, geo_per_zip: DataFrame, how: str) -> DataFrame:
+    """Lines with the seller's and the customer's zip point (``__slat``,
+    ``__slng``, ``__clat``, ``__clng``). The point table holds one row per zip
+    prefix, so the joins never multiply lines; it is bounded by the number of
+    prefixes, not by the orders."""
     pts = geo_per_zip.filter(F.col("geolocation_lat").isNotNull()
                              & F.col("geolocation_lng").isNotNull()
                              & F.col(GEO_ZIP).isNotNull())
@@ -94,7 +96,14 @@ def seller_customer_distance(fact: DataFrame, geo_per_zip: DataFrame) -> DataFra
                     F.col("geolocation_lat").alias("__slat"), F.col("geolocation_lng").alias("__slng"))
     cp = pts.select(F.col(GEO_ZIP).alias("customer_zip_code_prefix"),
                     F.col("geolocation_lat").alias("__clat"), F.col("geolocation_lng").alias("__clng"))
-    located = lines.join(sp, "seller_zip_code_prefix").join(cp, "customer_zip_code_prefix")
+    return (lines.join(sp, "seller_zip_code_prefix", how)
+            .join(cp, "customer_zip_code_prefix", how))
+
+
+def seller_customer_distance(fact: DataFrame, geo_per_zip: DataFrame) -> DataFrame:
+    """Haversine km from seller to customer per fact line, with freight."""
+    lines = fact.filter(F.col("order_item_id").isNotNull())
+    located = _locate_ends(lines, geo_per_zip, "inner")
     dist = haversine_km("__slat", "__slng", "__clat", "__clng")
     out = located.select("order_id", "order_item_id", "seller_id", "customer_id",
                          dist.alias("distance_km"), "freight_value")
@@ -103,6 +112,25 @@ def seller_customer_distance(fact: DataFrame, geo_per_zip: DataFrame) -> DataFra
     return out.withColumn("freight_per_km", per_km)
 
 
+def state_to_state_freight(fact: DataFrame, geo_per_zip: DataFrame) -> DataFrame:
+    """Per seller state and customer state (NULL a group of its own): order
+    lines, their mean freight, the lines whose two zips have a point, and the
+    mean seller-to-customer distance of those, for pricing carrier routes.
+
+    Lines without a point keep their freight in the mean; the grouping on the
+    two states combines map-side, so a route carrying a third of all lines
+    costs one partial row per task."""
+    lines = fact.filter(F.col("order_item_id").isNotNull())
+    located = _locate_ends(lines, geo_per_zip, "left")
+    dist = haversine_km("__slat", "__slng", "__clat", "__clng")
+    return (located.groupBy("seller_state", "customer_state")
+            .agg(F.count(F.lit(1)).alias("n_lines"),
+                 F.avg(F.col("freight_value").cast("double")).alias("avg_freight"),
+                 F.count(dist).alias("n_located"),
+                 F.avg(dist).alias("avg_distance_km"))
+            .orderBy("seller_state", "customer_state"))
+
+
 def zone_points(customers: DataFrame, centroids: DataFrame) -> DataFrame:
     """Customer zips with a centroid, weighted by their customer rows."""
     weights = (customers.filter(F.col("customer_zip_code_prefix").isNotNull())
@@ -203,6 +231,11 @@ def run_seller_customer_distance(spark: SparkSession, root: str) -> DataFrame:
     return seller_customer_distance(t.fact_order_items, t.geoloc_first_per_zip)
 
 
+def run_state_to_state_freight(spark: SparkSession, root: str) -> DataFrame:
+    t = ShopTables(spark, root)
+    return state_to_state_freight(t.fact_order_items, t.geoloc_first_per_zip)
+
+
 def run_delivery_zone_clusters(spark: SparkSession, root: str) -> DataFrame:
     t = ShopTables(spark, root)
     return delivery_zone_clusters(zone_points(t.dim_customers, zip_centroids(t.raw("geoloc"))))
@@ -253,3 +286,24 @@ FROM (SELECT f.order_id, f.order_item_id, f.seller_id, f.customer_id, f.freight_
         AND s.geolocation_lat IS NOT NULL AND s.geolocation_lng IS NOT NULL
         AND c.geolocation_lat IS NOT NULL AND c.geolocation_lng IS NOT NULL)
 """
+
+STATE_TO_STATE_FREIGHT_SQL = with_tables("fact_order_items", "geoloc_first_per_zip") + """
+SELECT seller_state, customer_state, count(*) AS n_lines,
+       avg(CAST(freight_value AS DOUBLE)) AS avg_freight,
+       count(distance_km) AS n_located, avg(distance_km) AS avg_distance_km
+FROM (SELECT f.seller_state, f.customer_state, f.freight_value,
+             2.0 * 6371.0 * asin(sqrt(least(greatest(
+               pow(sin(radians(c.geolocation_lat - s.geolocation_lat) / 2), 2)
+               + cos(radians(s.geolocation_lat)) * cos(radians(c.geolocation_lat))
+                 * pow(sin(radians(c.geolocation_lng - s.geolocation_lng) / 2), 2), 0.0), 1.0)))
+               AS distance_km
+      FROM fact_order_items f
+      LEFT JOIN (SELECT * FROM geoloc_first_per_zip
+                 WHERE geolocation_lat IS NOT NULL AND geolocation_lng IS NOT NULL) s
+        ON s.geolocation_zip_code_prefix = f.seller_zip_code_prefix
+      LEFT JOIN (SELECT * FROM geoloc_first_per_zip
+                 WHERE geolocation_lat IS NOT NULL AND geolocation_lng IS NOT NULL) c
+        ON c.geolocation_zip_code_prefix = f.customer_zip_code_prefix
+      WHERE f.order_item_id IS NOT NULL)
+GROUP BY seller_state, customer_state
+"""
