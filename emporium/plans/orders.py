@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from emporium.functions.dates import whole_days_between, year_month
 from emporium.functions.money import percentage
@@ -133,6 +134,24 @@ def payment_type_monthly(payments: DataFrame, clean_orders: DataFrame) -> DataFr
             .orderBy("year_month", "payment_type"))
 
 
+def payment_installment_mix(payments: DataFrame) -> DataFrame:
+    """Per payment type and number of installments: payments, distinct known
+    orders, total and mean value, and the share of the type's payments.
+
+    One aggregation with map-side partials; the share is a window over the
+    aggregated rows only (one per type and installment count), never over
+    the payments themselves.
+    """
+    mix = (payments.groupBy("payment_type", "payment_installments")
+           .agg(F.count(F.lit(1)).alias("n_payments"),
+                F.count_distinct("order_id").alias("n_orders"),
+                F.coalesce(F.sum("payment_value"), F.lit(0)).cast("decimal(28,2)").alias("total_value"),
+                F.avg("payment_value").cast("double").alias("avg_value")))
+    of_type = F.sum("n_payments").over(Window.partitionBy("payment_type"))
+    return (mix.withColumn("share_pct", F.lit(100.0) * F.col("n_payments") / of_type)
+            .orderBy("payment_type", "payment_installments"))
+
+
 def order_payment_reconciliation(items: DataFrame, payments: DataFrame) -> DataFrame:
     """Per order: line totals against payments. Both sides are aggregated to
     one row per order before the full outer join, so keys are unique there."""
@@ -263,6 +282,11 @@ def run_payment_type_monthly(spark: SparkSession, root: str) -> DataFrame:
     return payment_type_monthly(t.clean_order_pymts, t.clean_orders)
 
 
+def run_payment_installment_mix(spark: SparkSession, root: str) -> DataFrame:
+    t = ShopTables(spark, root)
+    return payment_installment_mix(t.clean_order_pymts)
+
+
 def run_order_payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     t = ShopTables(spark, root)
     return order_payment_reconciliation(t.clean_order_items, t.clean_order_pymts)
@@ -320,6 +344,15 @@ LEFT JOIN (SELECT order_id, min(order_purchase_timestamp) AS first_purchase
 GROUP BY 1, 2
 """
 
+PAYMENT_INSTALLMENT_MIX_SQL = with_tables("clean_order_pymts") + """
+SELECT payment_type, payment_installments, count(*) AS n_payments,
+       count(DISTINCT order_id) AS n_orders, coalesce(sum(payment_value), 0) AS total_value,
+       CAST(avg(payment_value) AS DOUBLE) AS avg_value,
+       100.0 * count(*) / sum(count(*)) OVER (PARTITION BY payment_type) AS share_pct
+FROM clean_order_pymts
+GROUP BY payment_type, payment_installments
+"""
+
 BASKET_SIZE_DISTRIBUTION_SQL = with_tables("clean_order_items") + """
 SELECT n_items, count(*) AS n_orders, n_items * count(*) AS n_lines,
        100.0 * count(*) / sum(count(*)) OVER () AS share_pct
