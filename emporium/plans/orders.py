@@ -87,6 +87,32 @@ def seller_late_delivery_rate(latest: DataFrame, items: DataFrame) -> DataFrame:
             .orderBy(F.col("late_pct").desc(), F.col("n_delivered").desc(), "seller_id"))
 
 
+def seller_repeat_customers(latest: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per seller: distinct customer persons (``customer_unique_id``) who
+    bought at least one of its lines, how many of them did so in two or more
+    orders, and that share, most loyal sellers first.
+
+    Orders count at their latest snapshot; a customer id that maps to several
+    persons counts for each of them. The first grouping is per (seller,
+    person), so a seller with a third of all lines spreads over many keys; the
+    second combines map-side to one partial row per task and seller."""
+    orders = (latest.filter(F.col("order_id").isNotNull() & F.col("customer_id").isNotNull())
+              .select("order_id", "customer_id"))
+    persons = (customers.filter(F.col("customer_id").isNotNull()
+                                & F.col("customer_unique_id").isNotNull())
+               .select("customer_id", "customer_unique_id").distinct())
+    lines = (items.filter(F.col("order_id").isNotNull() & F.col("seller_id").isNotNull())
+             .select("order_id", "seller_id"))
+    bought = lines.join(orders, "order_id").join(persons, "customer_id")
+    per_person = (bought.groupBy("seller_id", "customer_unique_id")
+                  .agg(F.count_distinct("order_id").alias("n_orders")))
+    return (per_person.groupBy("seller_id")
+            .agg(F.count(F.lit(1)).alias("n_customers"),
+                 F.count_if(F.col("n_orders") >= 2).alias("n_repeat_customers"))
+            .withColumn("repeat_pct", percentage("n_repeat_customers", "n_customers"))
+            .orderBy(F.col("repeat_pct").desc(), F.col("n_customers").desc(), "seller_id"))
+
+
 def delivery_anomalies(clean_orders: DataFrame, max_days: int = 90) -> DataFrame:
     """Orders delivered before purchase ('negative') or after more than
     ``max_days`` days ('extreme')."""
@@ -277,6 +303,13 @@ def run_delivery_days_by_state(spark: SparkSession, root: str) -> DataFrame:
     return delivery_days_by_state(t.latest_order_state, t.dim_customers)
 
 
+def run_seller_repeat_customers(spark: SparkSession, root: str) -> DataFrame:
+    t = ShopTables(spark, root)
+    orders = t.raw("shop_orders").select(EXPORT_INDEX, "order_id", "customer_id")
+    return seller_repeat_customers(latest_order_state(orders), t.raw("order_items"),
+                                   t.raw("customers"))
+
+
 def run_payment_type_monthly(spark: SparkSession, root: str) -> DataFrame:
     t = ShopTables(spark, root)
     return payment_type_monthly(t.clean_order_pymts, t.clean_orders)
@@ -333,6 +366,20 @@ JOIN (SELECT order_id, CAST(order_delivered_customer_date AS DATE)
 GROUP BY p.seller_id
 """
 
+SELLER_REPEAT_CUSTOMERS_SQL = with_tables("latest_order_state") + """
+SELECT seller_id, count(*) AS n_customers, count(*) FILTER (WHERE n_orders >= 2) AS n_repeat_customers,
+       100.0 * count(*) FILTER (WHERE n_orders >= 2) / count(*) AS repeat_pct
+FROM (SELECT i.seller_id, c.customer_unique_id, count(DISTINCT i.order_id) AS n_orders
+      FROM order_items i
+      JOIN latest_order_state o ON o.order_id = i.order_id
+      JOIN (SELECT DISTINCT customer_id, customer_unique_id FROM customers
+            WHERE customer_id IS NOT NULL AND customer_unique_id IS NOT NULL) c
+        ON c.customer_id = o.customer_id
+      WHERE i.seller_id IS NOT NULL
+      GROUP BY 1, 2)
+GROUP BY seller_id
+"""
+
 PAYMENT_TYPE_MONTHLY_SQL = with_tables("clean_orders", "clean_order_pymts") + """
 SELECT coalesce(strftime(m.first_purchase, '%Y-%m'), 'NaT') AS year_month, p.payment_type,
        count(*) AS n_payments, coalesce(sum(p.payment_value), 0) AS total_value,
