@@ -7,8 +7,8 @@ and ``checkpoint_dir`` finds the shared folder used to cut lineage.
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -45,32 +45,29 @@ def local_session(app_name: str = "emporium", cores: int | str = "*",
     return spark
 
 
+_LOCAL_FOLDERS: dict[str, str] = {}
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The folder for intermediate tables, shared by all executors.
 
-    On a cluster the setting must name storage every executor can reach.
-    Only when it is unset (a local run) is a fresh folder made under the
-    system temporary directory and registered with the session.
+    It is the one named by ``spark.checkpoint.dir``. A local session without
+    that setting gets one fresh folder on this machine, kept for as long as
+    the session lives; on a cluster a missing setting is an error, since no
+    machine's own disk can be read by the others.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    local = tempfile.mkdtemp(prefix="emporium-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+        return configured.rstrip("/")
+    context = spark.sparkContext
+    if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    key = context.applicationId
+    if key not in _LOCAL_FOLDERS:
+        _LOCAL_FOLDERS[key] = "file://" + tempfile.mkdtemp(prefix="emporium-")
+    return _LOCAL_FOLDERS[key]
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A fresh sub-folder of the checkpoint folder for one job's own outputs."""
-    base = checkpoint_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    if "://" in base:
-        import uuid
-        return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    os.makedirs(base, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+    """A new sub-folder name under the checkpoint folder, for one run's own files."""
+    return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
