@@ -16,9 +16,14 @@ _FOLD = bytes(
     for b in range(256))
 
 
+def folded_bytes(text: str) -> bytes:
+    """The text as UTF-8 with only words and blanks, ASCII letters in lower case."""
+    return text.encode("utf-8", "replace").translate(_FOLD)
+
+
 def folded_words(text: str | None) -> list[bytes]:
-    """The words of a text as UTF-8, ASCII letters in lower case; none for NULL."""
-    return text.encode("utf-8", "replace").translate(_FOLD).split() if text else []
+    """The words of a text; none for NULL."""
+    return folded_bytes(text).split() if text else []
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
