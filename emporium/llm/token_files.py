@@ -16,10 +16,11 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,13 +28,15 @@ from pyspark.sql import types as T
 
 from emporium.llm.shared import file_system
 
-# Words remembered by each Python process; at about 200 bytes each.
-REMEMBERED_WORDS = 600_000
+# Pieces of text whose ids each Python process remembers; 250 MB in all.
+REMEMBERED_PIECES = 1_200_000
+# Texts that are encoded together.
+GROUP_TEXTS = 2_000
 
-# A blank before a visible character always starts a new word of a byte-level
-# tokenizer, so texts can be cut there and each distinct piece encoded once.
-_WORD_START = regex.compile(r"(?= \S)")
-_WIDE_BLANK = regex.compile(r" \s|\0")
+# Places where a byte-level tokenizer always starts a new word: before a blank that a
+# visible character follows, after a run of letters, and between a line break and a
+# letter. Texts are cut there, and each distinct piece is encoded once.
+_CUTS = ((r"( [^\s\x0b\x1c-\x1f\x{85}\pZ])", r"%s\1"), (r"(\pL)([^\pL\x20%s])", r"\1%s\2"), (r"\n(\pL)", "\n%s\\1"))
 
 
 class _Remembered(dict):
@@ -44,18 +47,18 @@ class _Remembered(dict):
         self.ids_of = ids_of
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
+        if len(self) >= REMEMBERED_PIECES:
             self.clear()
         ids = self[piece] = self.ids_of(piece)
         return ids
 
 
 @lru_cache(maxsize=1)
-def text_encoder(tokenizer_file: str) -> tuple[Callable[[str], bytes], np.dtype]:
-    """A function from a text to its ids as bytes, and the type of these ids.
+def text_encoder(tokenizer_file: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    """A function from texts to their ids in one array, and where each text's begin and end.
 
-    The ids are those of the tokenizers library for the whole text without
-    added special tokens; the names of special tokens in a text are plain text.
+    The ids are those of the tokenizers library for each whole text without added
+    special tokens; the names of special tokens in a text are plain text.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
     from tokenizers import Tokenizer, pre_tokenizers
@@ -63,18 +66,45 @@ def text_encoder(tokenizer_file: str) -> tuple[Callable[[str], bytes], np.dtype]
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.encode_special_tokens = True
     kind = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-    whole = lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, kind).tobytes()
     splitter, model = tokenizer.pre_tokenizer, tokenizer.model
-    if tokenizer.normalizer is not None or not isinstance(splitter, pre_tokenizers.ByteLevel):
-        return whole, kind
-    words = _Remembered(lambda word: np.array([t.id for t in model.tokenize(word)], kind).tobytes())
-    pieces = _Remembered(lambda piece: b"".join([words[w] for w, _ in splitter.pre_tokenize_str(piece)]))
 
-    def encode(text: str) -> bytes:
-        cut = _WORD_START.split(text) if _WIDE_BLANK.search(text) else text.replace(" ", "\0 ").split("\0")
-        return b"".join(map(pieces.__getitem__, cut))
-
-    return (whole if splitter.add_prefix_space else encode), kind
+    def joined(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // kind.itemsize
+        return np.frombuffer(b"".join(parts), kind), np.concatenate([[0], sizes.cumsum()])
+
+    def one_by_one(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return joined([np.array(tokenizer.encode(t, add_special_tokens=False).ids, kind).tobytes()
+                       for t in texts.to_pylist()])
+
+    if (tokenizer.normalizer is not None or not isinstance(splitter, pre_tokenizers.ByteLevel)
+            or splitter.add_prefix_space):
+        return one_by_one
+
+    def piece_ids(piece: str) -> bytes:
+        word = piece.removeprefix(" ")
+        # Plain letters stand for themselves in a byte-level vocabulary, and Ġ for the blank.
+        words = ([piece.replace(" ", "Ġ")] if word.isascii() and word.isalpha()
+                 else [w for w, _ in splitter.pre_tokenize_str(piece)])
+        return np.array([t.id for w in words for t in model.tokenize(w)], kind).tobytes()
+
+    pieces = _Remembered(piece_ids)
+
+    def by_piece(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        unused = (chr(c) for c in chain(range(9), range(0xE000, 0xF900)))
+        mark = next(m for m in unused if not pc.any(pc.match_substring(texts, m)).as_py())
+        for place, marked in _CUTS:
+            texts = pc.replace_substring_regex(texts, place.replace("%s", mark), marked.replace("%s", mark))
+        cut = pc.split_pattern(texts, mark)
+        coded = cut.flatten().dictionary_encode()
+        ids, bounds = joined([pieces[p] for p in coded.dictionary.to_pylist()])
+        code = coded.indices.to_numpy()
+        sizes = np.diff(bounds)[code]
+        ends = np.concatenate([[0], sizes.cumsum()])
+        # Each piece's ids, in the order in which the texts have the pieces.
+        flat = ids[np.repeat(bounds[:-1][code] - ends[:-1], sizes) + np.arange(ends[-1])]
+        return flat, ends[cut.offsets.to_numpy() - cut.offsets[0].as_py()]
+
+    return by_piece
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 0,
@@ -97,27 +127,23 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         context = TaskContext.get()
         shard = context.partitionId()
-        encode, kind = text_encoder(tokenizer_file)
-        end = np.array([end_id], kind).tobytes()
+        encode = text_encoder(tokenizer_file)
         system, path = file_system(folder)
         system.create_dir(path, recursive=True)
         draft = f"{path}/_{shard}-{context.taskAttemptId()}"
         sizes: list[np.ndarray] = []
         slot = 0
         with system.open_output_stream(f"{draft}.ids") as out:
-            for batch in batches:
-                lengths = np.zeros(batch.num_rows, np.int64)
-                for i, text in enumerate(batch.column(1)):
-                    ids = encode(text.as_py())
-                    out.write(ids)
-                    out.write(end)
-                    lengths[i] = len(ids) // kind.itemsize + 1
-                sizes.append(lengths)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(np.full(batch.num_rows, shard, np.int32)),
-                     pa.array(np.arange(slot, slot + batch.num_rows)), pa.array(lengths)],
-                    names=schema.names)
-                slot += batch.num_rows
+            for whole in batches:
+                for at in range(0, whole.num_rows, GROUP_TEXTS):
+                    batch = whole.slice(at, GROUP_TEXTS)
+                    ids, bounds = encode(batch.column(1))
+                    out.write(np.insert(ids, bounds[1:], end_id).tobytes())
+                    sizes.append(np.diff(bounds) + 1)
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0), pa.array(np.full(batch.num_rows, shard, np.int32)),
+                         pa.array(np.arange(slot, slot + batch.num_rows)), pa.array(sizes[-1])], names=schema.names)
+                    slot += batch.num_rows
         with system.open_output_stream(f"{draft}.offsets") as out:
             out.write(np.concatenate([[0], *sizes]).cumsum().astype("<u8").tobytes())
         system.move(f"{draft}.ids", f"{path}/ids-{shard:06d}.bin")

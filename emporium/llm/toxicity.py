@@ -28,6 +28,8 @@ SIGNIFICANT = 3.5
 # Words with a score of their own, at most: those that differ most. They go to every task.
 MODEL_WORDS = 100_000
 THRESHOLD = 0.3
+# Labelled documents to learn from, at most.
+LABELLED = 50_000
 
 
 def word_scores(labelled: DataFrame) -> tuple[dict[bytes, float], float]:
@@ -187,9 +189,15 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRE
         F.col("score") < threshold).select("record.*")
 
 
-def with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """text and toxic of the documents that have a label; of several labels the highest counts."""
-    return docs.select("doc_id", "text").join(labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "doc_id").drop("doc_id")
+def with_labels(docs: DataFrame, labels: DataFrame, most: int = LABELLED) -> DataFrame:
+    """text and toxic of up to ``most`` labelled documents, picked by a hash of their doc_id.
+
+    Of several labels of a document the highest counts. As the picked labels are few
+    enough to go to every task, no text is moved to meet its label.
+    """
+    picked = (labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
+    return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").drop("doc_id")
 
 
 def run_toxicity(spark: SparkSession, root: str) -> DataFrame:
