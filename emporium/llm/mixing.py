@@ -72,7 +72,8 @@ def mix_plan(sources: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     through pseudorandom orders of its own, a new one for each time it has given all.
 
     Returns shard, slot (place in the shard), source_no and block. The same sources give
-    the same plan.
+    the same plan. It grows with the sizes of the sources, while Spark takes it for as small
+    as ``sources``: join it with a merge hint, or it is broadcast.
     """
     in_order = Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, -1)
     counted = (sources.filter("source_size > 0")
@@ -123,7 +124,7 @@ def words_taken(docs: DataFrame, weights: Sequence[float] = WEIGHTS) -> DataFram
               - F.greatest("start", F.col("block") * BLOCK_WORDS))
     own = ["doc_id", "size", "source_size", "target"]
     taken = (placed.filter("size > 0").withColumn("block", F.explode(F.sequence(first, last)))
-             .join(uses, ["source_no", "block"], "left")
+             .join(uses.hint("merge"), ["source_no", "block"], "left")
              .groupBy(*own, "source_no", "start").agg(F.sum(inside * F.coalesce("uses", F.lit(0))).alias("taken")))
     return taken.select(*own, "taken").unionByName(
         placed.filter("size = 0").select(*own, F.lit(0).cast("long").alias("taken")))
@@ -155,7 +156,7 @@ def mixed_texts(docs: DataFrame, weights: Sequence[float] = WEIGHTS) -> DataFram
     values = {"text": F.col("text")}
     if "n_chars" in docs.columns:
         values["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return (pieces.join(mix_plan(sources), ["source_no", "block"])
+    return (pieces.join(mix_plan(sources).hint("merge"), ["source_no", "block"])
             .repartition("shard").sortWithinPartitions("shard", "slot", "start")
             .select(*[values.get(c, F.col("record").getField(c)).alias(c) for c in docs.columns]))
 
