@@ -41,7 +41,8 @@ def language_profiles(docs: DataFrame) -> DataFrame:
     """
     labelled = docs.select("lang", "text").filter("lang IS NOT NULL AND text IS NOT NULL")
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"))
-    sample = labelled.join(sizes, "lang").filter(F.pmod(F.xxhash64("text"), "n") < PROFILE_TEXTS).select("lang", "text")
+    # One number for each language, as few as the profiles themselves; texts stay where they are.
+    sample = labelled.join(F.broadcast(sizes), "lang").filter(F.pmod(F.xxhash64("text"), "n") < PROFILE_TEXTS).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
