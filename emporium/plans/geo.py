@@ -125,7 +125,8 @@ def state_to_state_freight(fact: DataFrame, geo_per_zip: DataFrame) -> DataFrame
     dist = haversine_km("__slat", "__slng", "__clat", "__clng")
     return (located.groupBy("seller_state", "customer_state")
             .agg(F.count(F.lit(1)).alias("n_lines"),
-                 F.avg(F.col("freight_value").cast("double")).alias("avg_freight"),
+                 F.try_divide(F.sum("freight_value").cast("double"),
+                              F.count("freight_value")).alias("avg_freight"),
                  F.count(dist).alias("n_located"),
                  F.avg(dist).alias("avg_distance_km"))
             .orderBy("seller_state", "customer_state"))
@@ -160,55 +161,53 @@ def _own_distance(centres: list[tuple[float, float]]) -> Column:
     return F.pow(F.col("lat") - lat_of, 2) + F.pow(F.col("lng") - lng_of, 2)
 
 
-def delivery_zone_clusters(points: DataFrame, k: int = 8, seed: int = 7,
-                           max_rounds: int = 50) -> DataFrame:
-    """Weighted k-means of customer zip centroids into ``k`` zones.
-
-    Spark ML's k-means (k-means|| start, weights) finds the zones; then Lloyd
-    rounds run as DataFrame aggregations until the assignment is stable, so
-    that every centre is the weighted mean of its points and every point sits
-    with its nearest centre. Only the ``k`` centres reach the driver each
-    round; points stay distributed.
-    """
+def _first_centres(points: DataFrame, k: int, seed: int) -> list[tuple[float, float]]:
+    """Centres to start from, by Spark ML's k-means, which may find fewer than ``k``."""
+    if k == 1:
+        return [tuple(points.select("lat", "lng").first())]
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    pts = points.select(GEO_ZIP, "weight", "lat", "lng")
-    n_points = pts.count()
-    k_eff = max(1, min(k, n_points))
-    if n_points == 0:
-        return pts.select(GEO_ZIP, "weight", F.lit(0).alias("zone"),
-                          F.col("lat").alias("center_lat"), F.col("lng").alias("center_lng"))
-    vec = VectorAssembler(inputCols=["lat", "lng"], outputCol="features").transform(pts)
-    model = KMeans(k=k_eff, seed=seed, weightCol="weight", maxIter=100, tol=0.0,
-                   featuresCol="features").fit(vec)
-    centres = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
-    pts = pts.persist()
-    assigned = None
-    for _ in range(max_rounds):
-        assigned = pts.withColumn("zone", _nearest(centres))
-        stats = (assigned.groupBy("zone")
-                 .agg((F.sum(F.col("lat") * F.col("weight")) / F.sum("weight")).alias("clat"),
-                      (F.sum(F.col("lng") * F.col("weight")) / F.sum("weight")).alias("clng"))
-                 .collect())
-        new = list(centres)
+    vectors = VectorAssembler(inputCols=["lat", "lng"], outputCol="features").transform(points)
+    model = KMeans(k=k, seed=seed, weightCol="weight", maxIter=100, tol=0.0).fit(vectors)
+    return [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
+
+
+def delivery_zone_clusters(points: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
+    """Weighted k-means of customer zip centroids into ``k`` zones, or as many
+    as there are distinct positions.
+
+    Spark ML's k-means finds where to start; then every centre moves to the
+    weighted mean of its points, round by round, until no point changes its
+    zone. A zone without points starts anew at the point farthest from its own
+    centre. Only the ``k`` centres reach the driver; points stay distributed.
+    """
+    pts = points.select(GEO_ZIP, "weight", "lat", "lng").persist()
+    n_zones = pts.select("lat", "lng").distinct().limit(k).count()
+    centres = _first_centres(pts, n_zones, seed) if n_zones else [(0.0, 0.0)]
+    members = None
+    while n_zones:
+        zoned = pts.withColumn("zone", _nearest(centres))
+        stats = (zoned.groupBy("zone")
+                 .agg((F.sum(F.col("lat") * F.col("weight")) / F.sum("weight")).alias("lat"),
+                      (F.sum(F.col("lng") * F.col("weight")) / F.sum("weight")).alias("lng"),
+                      F.bit_xor(F.xxhash64(GEO_ZIP)).alias("members"))
+                 .orderBy("zone").collect())
         for r in stats:
-            new[r["zone"]] = (float(r["clat"]), float(r["clng"]))
-        empty = set(range(k_eff)) - {r["zone"] for r in stats}
-        if empty:
-            # Restart an empty zone at the point farthest from its own centre.
-            own = _own_distance(centres)
-            far = assigned.orderBy(own.desc(), F.col(GEO_ZIP)).select("lat", "lng").limit(1).collect()[0]
-            new[min(empty)] = (float(far["lat"]), float(far["lng"]))
-        moved = max(abs(a - c) + abs(b - d) for (a, b), (c, d) in zip(centres, new))
-        centres = new
-        if moved < 1e-12:
+            centres[r["zone"]] = (r["lat"], r["lng"])
+        before, members = members, [(r["zone"], r["members"]) for r in stats]
+        if len(stats) < n_zones:
+            far = zoned.orderBy(_own_distance(centres).desc(), GEO_ZIP).select("lat", "lng").first()
+            empty = min(set(range(n_zones)) - {r["zone"] for r in stats})
+            centres[empty:empty + 1] = [tuple(far)]
+        elif members == before:
             break
-    assigned = pts.withColumn("zone", _nearest(centres))
+    pts.unpersist()
     lat_of = F.element_at(F.array(*[F.lit(c[0]) for c in centres]), F.col("zone") + 1)
     lng_of = F.element_at(F.array(*[F.lit(c[1]) for c in centres]), F.col("zone") + 1)
-    return assigned.select(GEO_ZIP, "weight", F.col("zone").cast("int").alias("zone"),
-                           lat_of.alias("center_lat"), lng_of.alias("center_lng"))
+    return (points.withColumn("zone", _nearest(centres))
+            .select(GEO_ZIP, "weight", F.col("zone").cast("int").alias("zone"),
+                    lat_of.alias("center_lat"), lng_of.alias("center_lng")))
 
 
 # ---------------------------------------------------------------- jobs
@@ -228,12 +227,12 @@ def run_city_name_variants(spark: SparkSession, root: str) -> DataFrame:
 
 def run_seller_customer_distance(spark: SparkSession, root: str) -> DataFrame:
     t = ShopTables(spark, root)
-    return seller_customer_distance(t.fact_order_items, t.geoloc_first_per_zip)
+    return seller_customer_distance(t.fact_order_items_left, t.geoloc_first_per_zip)
 
 
 def run_state_to_state_freight(spark: SparkSession, root: str) -> DataFrame:
     t = ShopTables(spark, root)
-    return state_to_state_freight(t.fact_order_items, t.geoloc_first_per_zip)
+    return state_to_state_freight(t.fact_order_items_left, t.geoloc_first_per_zip)
 
 
 def run_delivery_zone_clusters(spark: SparkSession, root: str) -> DataFrame:
@@ -289,7 +288,7 @@ FROM (SELECT f.order_id, f.order_item_id, f.seller_id, f.customer_id, f.freight_
 
 STATE_TO_STATE_FREIGHT_SQL = with_tables("fact_order_items", "geoloc_first_per_zip") + """
 SELECT seller_state, customer_state, count(*) AS n_lines,
-       avg(CAST(freight_value AS DOUBLE)) AS avg_freight,
+       CAST(sum(freight_value) AS DOUBLE) / count(freight_value) AS avg_freight,
        count(distance_km) AS n_located, avg(distance_km) AS avg_distance_km
 FROM (SELECT f.seller_state, f.customer_state, f.freight_value,
              2.0 * 6371.0 * asin(sqrt(least(greatest(

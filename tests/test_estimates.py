@@ -137,3 +137,15 @@ def test_low_score_model_ranks_held_out_reviews(spark, data_root):
     ranks = out["p_low"].rank(method="average")
     auc = (ranks[out["low"]].sum() - len(low) * (len(low) + 1) / 2) / (len(low) * len(other))
     assert auc >= 0.65
+
+
+@pytest.mark.parametrize("positions", [[(1.0, 1.0)], [(1.0, 1.0), (2.0, 5.0), (9.0, 3.0)]])
+def test_few_positions_make_as_many_zones(spark, positions):
+    rows = [(zip_code, 1 + zip_code % 4, *positions[zip_code % len(positions)]) for zip_code in range(12)]
+    points = spark.createDataFrame(rows, "geolocation_zip_code_prefix int, weight long, lat double, lng double")
+    zones = geo.delivery_zone_clusters(points).collect()
+    assert len(zones) == 12 and {z["zone"] for z in zones} == set(range(len(positions)))
+    for z in zones:
+        at = positions[z["geolocation_zip_code_prefix"] % len(positions)]
+        assert (z["center_lat"], z["center_lng"]) == pytest.approx(at)
+    assert geo.delivery_zone_clusters(points.limit(0)).count() == 0
