@@ -119,7 +119,7 @@ def run_repeat_purchase_rate(spark: SparkSession, root: str) -> DataFrame:
 
 def run_customer_rfm(spark: SparkSession, root: str) -> DataFrame:
     t = ShopTables(spark, root)
-    return customer_rfm(_po(t), t.fact_order_items, t.latest_order_state)
+    return customer_rfm(_po(t), t.fact_order_items_left, t.latest_order_state)
 
 
 def run_cohort_retention(spark: SparkSession, root: str) -> DataFrame:

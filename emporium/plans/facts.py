@@ -17,11 +17,14 @@ bounded number of times in the plan (no doubling per step):
   holds rows that did not come from a line (orders without lines, customers
   without orders, and for products also idle sellers).
 
-Whether each of those NULL keys is present is decided before the plan is built.
+Whether such a NULL key is present is decided before the plan is built, and only
+where the table to join has a NULL key too.
 """
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,34 +54,40 @@ def add_fact_measures(df: DataFrame) -> DataFrame:
     return df.withColumns(cols)
 
 
+def _has_null(df: DataFrame, key: str) -> bool:
+    return not df.filter(F.col(key).isNull()).isEmpty()
+
+
 def fact_order_items(items: DataFrame, orders: DataFrame, customers: DataFrame,
                      sellers: DataFrame, products: DataFrame) -> DataFrame:
     """The order-line fact by full outer joins (see module docstring).
 
-    Whether a NULL key enters the chain at each step is a yes/no fact about
-    the base tables; it is settled up front by three small existence checks
-    (each stops at the first row it finds), so every key set in the plan is a
-    single column of one table and no base table is scanned more than a few
-    times.
+    A NULL key in the chain matters only where the next table has a NULL key of
+    its own to match. That is looked up first, in one column of that table; only
+    then do anti joins settle whether the chain holds one.
     """
     f1 = merge(items, orders, "order_id", how="full", indicator=False,
                left_keys=items.select("order_id"))
 
-    lines_without_order = not anti_join(items, orders, "order_id").isEmpty()
-    customer_keys = _with_null_key(orders.select("customer_id"), "customer_id",
-                                   lines_without_order)
+    customer_keys = _with_null_key(
+        orders.select("customer_id"), "customer_id",
+        _has_null(customers, "customer_id") and not anti_join(items, orders, "order_id").isEmpty())
     f2 = merge(f1, customers, "customer_id", how="full", indicator=False,
                left_keys=customer_keys)
 
-    orders_without_lines = not anti_join(orders, items, "order_id").isEmpty()
-    customers_without_order = not anti_join(customers, customer_keys, "customer_id").isEmpty()
+    @cache
+    def rows_without_line() -> bool:
+        return (not anti_join(orders, items, "order_id").isEmpty()
+                or not anti_join(customers, customer_keys, "customer_id").isEmpty())
+
     seller_keys = _with_null_key(items.select("seller_id"), "seller_id",
-                                 orders_without_lines or customers_without_order)
+                                 _has_null(sellers, "seller_id") and rows_without_line())
     f3 = merge(f2, sellers, "seller_id", how="full", indicator=False, left_keys=seller_keys)
 
-    idle_sellers = not anti_join(sellers, seller_keys, "seller_id").isEmpty()
-    product_keys = _with_null_key(items.select("product_id"), "product_id",
-                                  orders_without_lines or customers_without_order or idle_sellers)
+    product_keys = _with_null_key(
+        items.select("product_id"), "product_id",
+        _has_null(products, "product_id")
+        and (rows_without_line() or not anti_join(sellers, seller_keys, "seller_id").isEmpty()))
     f4 = merge(f3, products, "product_id", how="full", indicator=False, left_keys=product_keys)
     return add_fact_measures(f4)
 

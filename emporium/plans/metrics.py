@@ -208,7 +208,7 @@ def run_monthly_revenue_by_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_seller_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return seller_monthly_revenue(ShopTables(spark, root).fact_order_items)
+    return seller_monthly_revenue(ShopTables(spark, root).fact_order_items_left)
 
 
 def run_category_delivery_days(spark: SparkSession, root: str) -> DataFrame:

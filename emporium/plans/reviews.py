@@ -98,7 +98,7 @@ def run_delay_vs_review_score(spark: SparkSession, root: str) -> DataFrame:
 
 def run_seller_scorecard(spark: SparkSession, root: str) -> DataFrame:
     t = ShopTables(spark, root)
-    return seller_scorecard(t.fact_order_items, t.valid_reviews)
+    return seller_scorecard(t.fact_order_items_left, t.valid_reviews)
 
 
 # Reference SQL (DuckDB dialect, raw tables as views) for the review score shares.

@@ -134,7 +134,8 @@ def run_drop_incomplete_rows(spark: SparkSession, root: str) -> DataFrame:
 def run_missing_value_policy(spark: SparkSession, root: str) -> DataFrame:
     t = ShopTables(spark, root)
     return missing_value_policy_report(
-        {n: dedup_rows(drop_export_index(t.raw(n))) for n in RAW_TABLES if n != "geoloc"})
+        {n: t.geoloc_first_per_zip if n == "geoloc" else dedup_rows(drop_export_index(t.raw(n)))
+         for n in RAW_TABLES})
 
 
 def run_filter_delivered(spark: SparkSession, root: str) -> DataFrame:
@@ -210,14 +211,15 @@ FILL_MISSING_SQL = _FILLED_PRODUCTS
 DROP_INCOMPLETE_ROWS_SQL = (
     'SELECT * FROM (SELECT * EXCLUDE ("index") FROM products) WHERE COLUMNS(*) IS NOT NULL')
 
-MISSING_VALUE_POLICY_SQL = with_tables("dim_products") + "\nUNION ALL\n".join(
+MISSING_VALUE_POLICY_SQL = with_tables("dim_products", "geoloc_first_per_zip") + "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, "
     + ("'fill_then_drop' AS policy, " if t == "products" else "'keep' AS policy, ")
     + f"(SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (\"index\") FROM {t})) AS n_rows_in, "
     + ("(SELECT count(*) FROM dim_products)" if t == "products" else
        f"(SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (\"index\") FROM {t}))")
     + " AS n_rows_out"
-    for t in RAW_TABLES if t != "geoloc")
+    for t in RAW_TABLES if t != "geoloc") + """
+UNION ALL SELECT 'geoloc', 'keep', count(*), count(*) FROM geoloc_first_per_zip"""
 
 FILTER_DELIVERED_SQL = (with_tables("fact_order_items")
                         + "SELECT * FROM fact_order_items WHERE delivery_days IS NOT NULL")
