@@ -1,11 +1,9 @@
 """Load step: publish outputs to CSV folders and SQL tables.
 
-Each output is computed once: it is written as a table first, and the CSV
-folder is written from that table, so the two copies hold the same rows and
-the plan behind the output runs a single time. In the full run the metrics
-are computed from the written fact table, which also cuts their lineage.
-Both sinks are replaced whole on every write; a rerun after a stopped run
-replaces partial output.
+Each output is computed once, into the shared folder. Its key columns are checked
+there, and both copies are written from there, so they hold the same rows; the
+metrics are computed from the stored fact table. Both sinks are replaced whole on
+every write; a rerun after a stopped run replaces partial output.
 """
 
 from __future__ import annotations
@@ -22,9 +20,10 @@ from emporium.plans import audits, metrics
 from emporium.plans.profiles import available_tables, stages_ready
 from emporium.plans.shop import ShopTables
 from emporium.plans.cleaned_tables_sql import with_tables
-from emporium.session import scratch_dir
+from emporium.session import saved, scratch_dir
 from emporium.sources.csv import read_csv_exact, write_csv
-from emporium.sources.sql_tables import read_table, write_table
+from emporium.sources.sql_tables import read_table, sink_compatible, write_table
+from emporium.sources.tables import table_path
 
 # Published outputs, in manifest order.
 MANIFEST: tuple[str, ...] = (
@@ -46,10 +45,15 @@ OUTPUT_KEYS: dict[str, tuple[str, ...]] = {
 @dataclass(frozen=True)
 class PublishTarget:
     """Where outputs go: CSV folders under ``out_dir/csv`` and tables stored
-    under ``out_dir/tables`` (or in a JDBC database when ``jdbc_url`` is set)."""
+    under ``out_dir/tables`` (or in a JDBC database when ``jdbc_url`` is set),
+    named in ``database`` or else in the session's current one."""
     out_dir: str
     jdbc_url: str | None = None
     jdbc_properties: dict | None = None
+    database: str | None = None
+
+    def table_name(self, name: str) -> str:
+        return f"{self.database}.{name}" if self.database else name
 
     def csv_path(self, name: str) -> str:
         return f"{self.out_dir.rstrip('/')}/csv/{name}"
@@ -87,37 +91,37 @@ def check_export_ready(report: DataFrame, keys: Mapping[str, tuple[str, ...]] =
         raise ExportBlocked(f"empty key columns: {blocked}")
 
 
-def publish_one(spark: SparkSession, name: str, df: DataFrame, target: PublishTarget) -> DataFrame:
-    """Write ``df`` as table ``name`` then as CSV from that table; return the
-    table as read back."""
-    write_table(df, name, location=None if target.jdbc_url else target.table_location(name),
-                jdbc_url=target.jdbc_url, jdbc_properties=target.jdbc_properties)
-    written = read_table(spark, name, target.jdbc_url, target.jdbc_properties)
-    write_csv(written, target.csv_path(name))
-    return written
+def publish_one(name: str, df: DataFrame, target: PublishTarget) -> None:
+    """Write ``df``, a stored table, as table and as CSV folder."""
+    write_table(df, target.table_name(name), None if target.jdbc_url else target.table_location(name),
+                target.jdbc_url, target.jdbc_properties)
+    write_csv(df, target.csv_path(name))
+
+
+def read_published(spark: SparkSession, name: str, target: PublishTarget) -> DataFrame:
+    """The table copy of an output."""
+    return read_table(spark, target.table_name(name), target.jdbc_url, target.jdbc_properties)
 
 
 def read_back_counts(spark: SparkSession, names, target: PublishTarget) -> DataFrame:
     """(output_name, sink, n_rows) counted from the written copies."""
     parts = []
     for name in names:
-        table = read_table(spark, name, target.jdbc_url, target.jdbc_properties)
-        csv = read_csv_exact(spark, target.csv_path(name), table.schema)
-        parts.append(csv.agg(F.count(F.lit(1)).alias("n_rows"))
-                     .select(F.lit(name).alias("output_name"), F.lit("csv").alias("sink"), "n_rows"))
-        parts.append(table.agg(F.count(F.lit(1)).alias("n_rows"))
-                     .select(F.lit(name).alias("output_name"), F.lit("table").alias("sink"), "n_rows"))
+        table = read_published(spark, name, target)
+        copies = {"csv": read_csv_exact(spark, target.csv_path(name), table.schema), "table": table}
+        parts += [df.agg(F.count(F.lit(1)).alias("n_rows"))
+                  .select(F.lit(name).alias("output_name"), F.lit(sink).alias("sink"), "n_rows")
+                  for sink, df in copies.items()]
     return _union(parts)
 
 
-def publish_outputs(spark: SparkSession, outputs: Mapping[str, DataFrame],
-                    target: PublishTarget, validate: bool = True) -> DataFrame:
-    """Validate, then publish every output to both sinks; report read-back counts."""
-    if validate:
-        check_export_ready(export_report(outputs))
+def publish_outputs(spark: SparkSession, outputs: Mapping[str, DataFrame], target: PublishTarget) -> None:
+    """Check stored outputs, then publish all of them to both sinks."""
+    check_export_ready(export_report(outputs))
+    if target.database and not target.jdbc_url:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{target.database}`")
     for name, df in outputs.items():
-        publish_one(spark, name, df, target)
-    return read_back_counts(spark, list(outputs), target)
+        publish_one(name, df, target)
 
 
 def manifest_outputs(t: ShopTables, fact: DataFrame | None = None) -> dict[str, DataFrame]:
@@ -142,29 +146,26 @@ def manifest_outputs(t: ShopTables, fact: DataFrame | None = None) -> dict[str,
     }
 
 
+def stored_outputs(t: ShopTables) -> dict[str, DataFrame]:
+    """The manifest outputs, each computed once and stored in types that both sinks take."""
+    fact = saved(sink_compatible(t.fact_order_items), "fact_order_items")
+    return {name: df if df is fact else saved(sink_compatible(df), name)
+            for name, df in manifest_outputs(t, fact).items()}
+
+
 def etl_full_run(spark: SparkSession, root: str, target: PublishTarget) -> DataFrame:
     """Extract, transform and load in one job.
 
-    All nine raw tables must exist. The fact table is published first and the
-    metrics are computed from its written copy; every output is validated
-    before it is written. Returns (output_name, file_name, table_name, n_rows)
-    with rows counted from the written tables.
+    All nine raw tables must exist. Returns (output_name, file_name, table_name,
+    n_rows) with rows counted from the written tables.
     """
     t = ShopTables(spark, root)
     t.all_raw()
-    first = manifest_outputs(t)
-    check_export_ready(export_report({"fact_order_items": first["fact_order_items"]}))
-    fact = publish_one(spark, "fact_order_items", first["fact_order_items"], target)
-    rest = {k: v for k, v in manifest_outputs(t, fact).items() if k != "fact_order_items"}
-    check_export_ready(export_report(rest))
-    for name, df in rest.items():
-        publish_one(spark, name, df, target)
-    parts = [read_table(spark, n, target.jdbc_url, target.jdbc_properties)
-             .agg(F.count(F.lit(1)).alias("n_rows"))
-             .select(F.lit(n).alias("output_name"), F.lit(f"{n}.csv").alias("file_name"),
-                     F.lit(n).alias("table_name"), "n_rows")
-             for n in MANIFEST]
-    return _union(parts)
+    publish_outputs(spark, stored_outputs(t), target)
+    return _union([read_published(spark, n, target).agg(F.count(F.lit(1)).alias("n_rows"))
+                   .select(F.lit(n).alias("output_name"), F.lit(f"{n}.csv").alias("file_name"),
+                           F.lit(n).alias("table_name"), "n_rows")
+                   for n in MANIFEST])
 
 
 def reconcile_exports(spark: SparkSession, names, target: PublishTarget) -> DataFrame:
@@ -172,7 +173,7 @@ def reconcile_exports(spark: SparkSession, names, target: PublishTarget) -> Data
     as multisets (``exceptAll`` both ways)."""
     parts = []
     for name in names:
-        table = read_table(spark, name, target.jdbc_url, target.jdbc_properties)
+        table = read_published(spark, name, target)
         header = spark.read.options(header="true", multiLine="true", escape='"').csv(
             target.csv_path(name)).columns
         csv = read_csv_exact(spark, target.csv_path(name), table.schema)
@@ -204,7 +205,7 @@ def transform_catalog(t: ShopTables) -> DataFrame:
     tables: dict[str, DataFrame] = {name: build() for source, (name, build) in cleaned.items()
                                     if source in present}
     if ready.get("fact", False):
-        fact = t.fact_order_items
+        fact = saved(t.fact_order_items, "fact_order_items")
         tables.update({
             "fact_order_items": fact,
             "orders_customers": audits.orders_customers(t.clean_orders, t.dim_customers),
@@ -227,26 +228,29 @@ def transform_catalog(t: ShopTables) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs
 
-def _target(spark: SparkSession, name: str) -> PublishTarget:
-    return PublishTarget(scratch_dir(spark, name))
+def _rehearsal(spark: SparkSession, name: str) -> PublishTarget:
+    """A target of its own, so that published tables stay as they are."""
+    return PublishTarget(scratch_dir(spark, name), database="rehearsal")
 
 
 def run_etl_full_run(spark: SparkSession, root: str) -> DataFrame:
-    return etl_full_run(spark, root, _target(spark, "etl"))
+    return etl_full_run(spark, root, PublishTarget(scratch_dir(spark, "etl")))
 
 
 def run_publish_outputs(spark: SparkSession, root: str) -> DataFrame:
-    return publish_outputs(spark, manifest_outputs(ShopTables(spark, root)), _target(spark, "publish"))
+    target = _rehearsal(spark, "publish")
+    publish_outputs(spark, stored_outputs(ShopTables(spark, root)), target)
+    return read_back_counts(spark, MANIFEST, target)
 
 
 def run_reconcile_exports(spark: SparkSession, root: str) -> DataFrame:
-    target = _target(spark, "reconcile")
-    publish_outputs(spark, manifest_outputs(ShopTables(spark, root)), target)
+    target = _rehearsal(spark, "reconcile")
+    publish_outputs(spark, stored_outputs(ShopTables(spark, root)), target)
     return reconcile_exports(spark, MANIFEST, target)
 
 
 def run_validate_before_export(spark: SparkSession, root: str) -> DataFrame:
-    return export_report(manifest_outputs(ShopTables(spark, root)))
+    return export_report(stored_outputs(ShopTables(spark, root)))
 
 
 def run_csv_export(spark: SparkSession, root: str) -> DataFrame:
@@ -259,12 +263,16 @@ def run_csv_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_table_export(spark: SparkSession, root: str) -> DataFrame:
-    """reviews_monthly written as a SQL table (replacing any old one) and read back."""
-    t = ShopTables(spark, root)
-    df = metrics.reviews_monthly(t.valid_reviews)
-    location = f"{scratch_dir(spark, 'table-export')}/reviews_monthly"
-    write_table(df, "reviews_monthly", location=location)
-    return read_table(spark, "reviews_monthly")
+    """reviews_monthly written as a SQL table (replacing any old one) and read back.
+
+    Without one of its source tables there is nothing to write, and no rows come back.
+    """
+    if not all(table_path(spark, root, name) for name in ("order_reviews", "shop_orders")):
+        return spark.createDataFrame([], "year_month string, avg_review_score double, review_count bigint")
+    target = _rehearsal(spark, "table-export")
+    df = metrics.reviews_monthly(ShopTables(spark, root).valid_reviews)
+    publish_outputs(spark, {"reviews_monthly": saved(df, "reviews_monthly")}, target)
+    return read_published(spark, "reviews_monthly", target)
 
 
 def run_transform_catalog(spark: SparkSession, root: str) -> DataFrame:

@@ -9,13 +9,14 @@ double columns means "missing" in the exports and is read as NULL.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from emporium.sources.files import exists
+
 EXPORT_INDEX = "index"
 
 _S, _I, _L, _D = T.StringType(), T.IntegerType(), T.LongType(), T.DoubleType()
@@ -94,26 +95,19 @@ def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.withColumns(casts) if casts else df
 
 
-def table_path(root: str, name: str) -> str | None:
-    """Location of a raw table under ``root``; None when no export exists.
-
-    Only local/mounted paths can be probed; for URIs the Parquet path is
-    assumed and a missing table fails when Spark reads it.
-    """
-    base = root.rstrip("/")
-    if "://" in base and not base.startswith("file:"):
-        return f"{base}/{name}.parquet"
-    local = base[len("file:"):] if base.startswith("file:") else base
+def table_path(spark: SparkSession, root: str, name: str) -> str | None:
+    """Location of a raw table under ``root``; None when no export exists."""
     for ext in (".parquet", ".csv", ""):
-        if os.path.exists(os.path.join(local, name + ext)):
-            return f"{base}/{name}{ext}"
+        path = f"{root.rstrip('/')}/{name}{ext}"
+        if exists(spark, path):
+            return path
     return None
 
 
 def read_raw_table(spark: SparkSession, root: str, name: str,
                    keep_index: bool = True) -> DataFrame:
     """Read one raw table; raises FileNotFoundError when it is absent."""
-    path = table_path(root, name)
+    path = table_path(spark, root, name)
     if path is None:
         raise FileNotFoundError(f"raw table {name!r} not found under {root!r}")
     schema = RAW_SCHEMAS.get(name)

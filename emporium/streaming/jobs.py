@@ -21,9 +21,10 @@ from emporium.functions.dates import year_month
 from emporium.operators.cleaning import drop_columns, drop_export_index, parse_date_columns
 from emporium.plans.orders import upsert_order_state
 from emporium.plans.shop import DATE_COLUMNS, REVIEW_COMMENT_COLUMNS
+from emporium.sources.files import is_file
 from emporium.sources.tables import RAW_SCHEMAS, nan_to_null, table_path
 from emporium.streaming.storage import (
-    COMMIT_MARK, batch_path, committed_batches, is_file, latest_before,
+    COMMIT_MARK, batch_path, committed_batches, latest_before,
 )
 
 STATE_COLUMNS = ("order_id", "customer_id", "order_status", "order_purchase_timestamp",
@@ -54,8 +55,8 @@ def read_table_stream(spark: SparkSession, source: str, name: str,
     return nan_to_null(reader.parquet(source))
 
 
-def _source(root: str, name: str) -> str:
-    path = table_path(root, name)
+def _source(spark: SparkSession, root: str, name: str) -> str:
+    path = table_path(spark, root, name)
     if path is None:
         raise FileNotFoundError(f"raw table {name!r} not found under {root!r}")
     return path
@@ -181,17 +182,17 @@ def _paths(spark: SparkSession, name: str) -> StreamPaths:
 
 
 def run_stream_order_state_upsert(spark: SparkSession, root: str) -> DataFrame:
-    return order_state_upsert(spark, _source(root, "shop_orders"), _paths(spark, "order-state"))
+    return order_state_upsert(spark, _source(spark, root, "shop_orders"), _paths(spark, "order-state"))
 
 
 def run_stream_daily_order_counts(spark: SparkSession, root: str) -> DataFrame:
-    return daily_order_counts(spark, _source(root, "shop_orders"), _paths(spark, "daily-orders"))
+    return daily_order_counts(spark, _source(spark, root, "shop_orders"), _paths(spark, "daily-orders"))
 
 
 def run_stream_reviews_monthly(spark: SparkSession, root: str) -> DataFrame:
     from emporium.plans.shop import ShopTables
     orders = ShopTables(spark, root).clean_orders
-    return reviews_monthly_stream(spark, _source(root, "order_reviews"), orders,
+    return reviews_monthly_stream(spark, _source(spark, root, "order_reviews"), orders,
                                   _paths(spark, "reviews-monthly"))
 
 

@@ -4,29 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from emporium.sources.files import file_system
+
 BATCH_PREFIX = "batch="
 COMMIT_MARK = "_SUCCESS"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` names a single file rather than a folder."""
-    fs, p = _fs(spark, path)
-    return fs.exists(p) and fs.getFileStatus(p).isFile()
-
-
 def batch_path(base: str, batch_id: int) -> str:
     return f"{base.rstrip('/')}/{BATCH_PREFIX}{batch_id:012d}"
 
 
 def committed_batches(spark: SparkSession, base: str) -> list[int]:
     """Ids of the batch folders under ``base`` whose write completed."""
-    fs, p = _fs(spark, base)
+    fs, p = file_system(spark, base)
     if not fs.exists(p):
         return []
     ids = []

@@ -17,7 +17,10 @@ from emporium.plans.publish import (
     etl_full_run,
     export_report,
     manifest_outputs,
+    publish_outputs,
+    read_back_counts,
     reconcile_exports,
+    run_table_export,
 )
 from emporium.plans.shop import ShopTables
 from emporium.sources.csv import read_csv_exact, write_csv
@@ -85,3 +88,21 @@ def test_metrics_from_written_fact_equal_metrics_from_plan(spark, sf_small, tmp_
     assert normalized(written.collect()) == normalized(planned.collect())
     assert written.agg(F.sum("revenue_total")).first()[0] == planned.agg(
         F.sum("revenue_total")).first()[0]
+
+
+def test_publishing_again_replaces_both_copies(spark, tmp_path):
+    target = PublishTarget(str(tmp_path / "publish"), database="publish_test")
+    df = spark.createDataFrame(ROWS, SCHEMA)
+    for part in (df, df.limit(3), df.limit(3)):
+        publish_outputs(spark, {"notes": part}, target)
+        want = part.count()
+        assert {(r["sink"], r["n_rows"]) for r in read_back_counts(spark, ["notes"], target).collect()} == {
+            ("csv", want), ("table", want)}
+
+
+def test_table_export_leaves_published_tables_and_skips_absent_input(spark, sf_small, tmp_path):
+    published = spark.createDataFrame([("2020-01", 1.0, 7)], "year_month string, avg_review_score double, review_count long")
+    publish_outputs(spark, {"reviews_monthly": published}, PublishTarget(str(tmp_path / "publish")))
+    assert run_table_export(spark, sf_small).count() > 1
+    assert [tuple(r) for r in read_table(spark, "reviews_monthly").collect()] == [("2020-01", 1.0, 7)]
+    assert run_table_export(spark, f"file://{tmp_path}/nothing").collect() == []

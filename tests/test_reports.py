@@ -32,7 +32,9 @@ def test_extract_sources_fails_when_a_table_is_missing(spark, partial_root):
         profiles.run_extract_sources(spark, partial_root).collect()
 
 
-def test_required_inputs_mark_missing_tables_and_stages_skip(spark, partial_root):
+@pytest.mark.parametrize("scheme", ["", "file://"])
+def test_required_inputs_mark_missing_tables_and_stages_skip(spark, partial_root, scheme):
+    partial_root = scheme + partial_root
     report = profiles.run_required_inputs(spark, partial_root).collect()
     missing = {r["table_name"] for r in report if not r["present"]}
     assert missing == {"order_reviews", "geoloc"}
