@@ -8,7 +8,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm.shared import saved
+from emporium.session import saved
+
 
 WORDS = 5
 CONTAINMENT = 0.8

@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emporium.llm.shared import saved
+from emporium.session import saved
+
 
 # Rows of one bucket that are compared at a time; a fuller bucket is dealt out in
 # pairs of parts of this size.

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emporium.llm.shared import saved, with_running_total
+from emporium.llm.shared import with_running_total
+from emporium.session import saved
 
 # Weights of the sources in the order of their names, repeating.
 WEIGHTS = (1, 2, 3)

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emporium.llm.links import linked_groups
-from emporium.llm.shared import folded_words, saved
+from emporium.llm.shared import folded_words
+from emporium.session import saved
 
 WORDS = 5
 SIMILARITY = 0.8

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emporium.llm.links import linked_groups
-from emporium.llm.shared import saved
+from emporium.session import saved
 
 SIMILARITY = 0.95
 # Share of the pairs exactly at the threshold that meet in a bucket; closer pairs do more often.

@@ -1,4 +1,4 @@
-"""What several of the text operators need: intermediate tables, words, prefix sums."""
+"""What several of the text operators need: words, files, prefix sums."""
 
 from __future__ import annotations
 
@@ -6,8 +6,6 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emporium.session import scratch_dir
-
 # Upper-case ASCII letters become lower case; every other ASCII character that is
 # neither a letter nor a digit becomes a blank; all bytes above 127 stay, so words
 # in any script survive.
@@ -26,17 +24,6 @@ def folded_words(text: str | None) -> list[bytes]:
     return folded_bytes(text).split() if text else []
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared folder and read back.
-
-    Later steps start from the files: they neither compute ``df`` again nor
-    lose it with an executor.
-    """
-    path = scratch_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def file_system(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system of ``uri`` and the path in it; local files are memory-mapped."""
     system, path = fs.FileSystem.from_uri(uri)

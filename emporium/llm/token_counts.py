@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emporium.llm.shared import file_system, saved
+from emporium.llm.shared import file_system
+from emporium.session import saved
 
 BLOCK_IDS = 4_000_000
 

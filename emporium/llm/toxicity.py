@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from emporium.llm.shared import folded_words, saved
+from emporium.llm.shared import folded_words
+from emporium.session import saved
 
 # Weight of the prior, in documents, shared by both labels according to their sizes.
 PRIOR = 2.0
