@@ -50,9 +50,11 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, most: f
                 F.lit(most) * F.col("source_size")).cast("double").alias("target")))
 
 
-def shuffled(index: Column, size: Column, key: Column) -> Column:
+def shuffled(index: Column, size: Column, key: Column, back: bool = False) -> Column:
     """The place of ``index`` in a pseudorandom order of 0 .. size - 1, one for each key.
 
+    With ``back``, the index that has this place: the same swaps in reverse.
+
     Every round pairs the indexes up and swaps a pair or not, by a hash of its larger
     member, so no two indexes ever meet, whatever the size is.
     """
@@ -60,7 +62,19 @@ def shuffled(index: Column, size: Column, key: Column) -> Column:
         partner = F.pmod(F.pmod(F.xxhash64(key, turn), size) - x, size)
         return F.when(F.xxhash64(key, turn, F.greatest(x, partner)).bitwiseAND(1) == 1, partner).otherwise(x)
 
-    return F.aggregate(F.array(*[F.lit(i) for i in range(ROUNDS)]), index.cast("long"), swap)
+    turns = reversed(range(ROUNDS)) if back else range(ROUNDS)
+    return F.aggregate(F.array(*[F.lit(i) for i in turns]), index.cast("long"), swap)
+
+
+def _slot_counts(sources: DataFrame, block_words: int) -> DataFrame:
+    """For each source its blocks, its slots in the mix, the slots before them, and all slots."""
+    in_order = Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, -1)
+    return (sources.filter("source_size > 0")
+            .withColumn("blocks", F.ceil(F.col("source_size") / block_words))
+            .withColumn("slots", F.least(F.round(F.col("target") / block_words).cast("long"), MOST_REPEATS * F.col("blocks")))
+            .withColumn("first", F.coalesce(F.sum("slots").over(in_order), F.lit(0)))
+            .withColumn("all", F.sum("slots").over(Window.partitionBy()))
+            .filter("slots > 0"))
 
 
 def mix_plan(sources: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
@@ -76,13 +90,7 @@ def mix_plan(sources: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     the same plan. It grows with the sizes of the sources, while Spark takes it for as small
     as ``sources``: join it with a merge hint, or it is broadcast.
     """
-    in_order = Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, -1)
-    counted = (sources.filter("source_size > 0")
-               .withColumn("blocks", F.ceil(F.col("source_size") / block_words))
-               .withColumn("slots", F.least(F.round(F.col("target") / block_words).cast("long"), MOST_REPEATS * F.col("blocks")))
-               .withColumn("first", F.coalesce(F.sum("slots").over(in_order), F.lit(0)))
-               .withColumn("all", F.sum("slots").over(Window.partitionBy()))
-               .filter("slots > 0"))
+    counted = _slot_counts(sources, block_words)
     step = 4096
     slots = (counted.withColumn("from", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1, F.lit(step).cast("long"))))
              .repartition("source_no", "from")
@@ -149,16 +157,26 @@ def mixed_texts(docs: DataFrame, weights: Sequence[float] = WEIGHTS) -> DataFram
     blank = r"[\x20\x09-\x0D]"
     pattern = rf"{blank}*+(?:{_WORD}+{blank}*+){{1,{BLOCK_WORDS}}}+"
     stretches = F.regexp_extract_all(F.concat(F.repeat(F.lit("x "), skipped), "text"), F.lit(pattern), F.lit(0))
+    counts = ["blocks", "slots", "first", "all"]
     pieces = (placed.filter("size > 0").withColumn("skipped", skipped)
-              .select("record", "source_no", "start", "skipped", F.posexplode(stretches).alias("n", "text"))
-              .select("record", "source_no", "start", (F.floor(F.col("start") / BLOCK_WORDS) + F.col("n")).alias("block"),
+              .join(_slot_counts(sources, BLOCK_WORDS).select("source_no", *counts), "source_no")
+              .select("record", "source_no", *counts, "start", "skipped", F.posexplode(stretches).alias("n", "text"))
+              .select("record", "source_no", *counts, "start", (F.floor(F.col("start") / BLOCK_WORDS) + F.col("n")).alias("block"),
                       F.when(F.col("n") == 0, F.substring("text", 2 * F.col("skipped") + 1, F.length("text")))
                       .otherwise(F.col("text")).alias("text")))
+    # The plan's orders, followed back from a block to its slots, so that texts need no join with it.
+    last_turn = F.floor((F.col("slots") - 1) / F.col("blocks"))
+    slot = F.col("turn") * F.col("blocks") + shuffled(
+        F.col("block"), F.col("blocks"), F.xxhash64("source_no", "turn"), back=True)
+    dealt = (pieces.withColumn("turn", F.explode(F.sequence(F.lit(0).cast("long"), last_turn)))
+             .withColumn("i", slot).filter("i < slots")
+             .withColumn("place", shuffled(F.col("first") + F.col("i"), F.col("all"), F.lit(-1)))
+             .select("record", "text", "start", F.floor(F.col("place") / SHARD_BLOCKS).alias("shard"),
+                     (F.col("place") % SHARD_BLOCKS).alias("slot")))
     values = {"text": F.col("text")}
     if "n_chars" in docs.columns:
         values["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return (pieces.join(mix_plan(sources).hint("merge"), ["source_no", "block"])
-            .repartition("shard").sortWithinPartitions("shard", "slot", "start")
+    return (dealt.repartition("shard").sortWithinPartitions("shard", "slot", "start")
             .select(*[values.get(c, F.col("record").getField(c)).alias(c) for c in docs.columns]))
 
 
