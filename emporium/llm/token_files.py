@@ -28,8 +28,8 @@ from pyspark.sql import types as T
 
 from emporium.llm.shared import file_system
 
-# Pieces of text whose ids each Python process remembers; 250 MB in all.
-REMEMBERED_PIECES = 1_200_000
+# Pieces of text whose ids each Python process remembers; 85 MB in all.
+REMEMBERED_PIECES = 400_000
 # Texts that are encoded together.
 GROUP_TEXTS = 2_000
 
