@@ -84,7 +84,7 @@ def city_name_variants(customers: DataFrame, sellers: DataFrame, geoloc: DataFra
                     "n_normalized", F.col("__best.name").alias("city_name")))
 
 
-def _locate_ends(lines: DataFrame, geo_per_zip: DataFrame, how: str) -> DataFrame:
+def locate_ends(lines: DataFrame, geo_per_zip: DataFrame, how: str) -> DataFrame:
     """Lines with the seller's and the customer's zip point (``__slat``,
     ``__slng``, ``__clat``, ``__clng``). The point table holds one row per zip
     prefix, so the joins never multiply lines; it is bounded by the number of
@@ -103,7 +103,7 @@ def _locate_ends(lines: DataFrame, geo_per_zip: DataFrame, how: str) -> DataFram
 def seller_customer_distance(fact: DataFrame, geo_per_zip: DataFrame) -> DataFrame:
     """Haversine km from seller to customer per fact line, with freight."""
     lines = fact.filter(F.col("order_item_id").isNotNull())
-    located = _locate_ends(lines, geo_per_zip, "inner")
+    located = locate_ends(lines, geo_per_zip, "inner")
     dist = haversine_km("__slat", "__slng", "__clat", "__clng")
     out = located.select("order_id", "order_item_id", "seller_id", "customer_id",
                          dist.alias("distance_km"), "freight_value")
@@ -121,7 +121,7 @@ def state_to_state_freight(fact: DataFrame, geo_per_zip: DataFrame) -> DataFrame
     two states combines map-side, so a route carrying a third of all lines
     costs one partial row per task."""
     lines = fact.filter(F.col("order_item_id").isNotNull())
-    located = _locate_ends(lines, geo_per_zip, "left")
+    located = locate_ends(lines, geo_per_zip, "left")
     dist = haversine_km("__slat", "__slng", "__clat", "__clng")
     return (located.groupBy("seller_state", "customer_state")
             .agg(F.count(F.lit(1)).alias("n_lines"),

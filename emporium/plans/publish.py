@@ -8,7 +8,7 @@ every write; a rerun after a stopped run replaces partial output.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -32,6 +32,16 @@ MANIFEST: tuple[str, ...] = (
     "orders_customers", "orders_payments",
 )
 
+_FACT_SOURCES = ("order_items", "shop_orders", "customers", "sellers", "products")
+
+# Raw tables that each output is made from.
+OUTPUT_SOURCES: dict[str, tuple[str, ...]] = {
+    "fact_order_items": _FACT_SOURCES, "monthly_revenue": _FACT_SOURCES, "top_categories": _FACT_SOURCES,
+    "delivery_metrics": _FACT_SOURCES, "reviews_monthly": ("order_reviews", "shop_orders"),
+    "dim_customers": ("customers",), "dim_sellers": ("sellers",), "dim_products": ("products",),
+    "orders_customers": ("shop_orders", "customers"), "orders_payments": ("shop_orders", "order_pymts"),
+}
+
 # Columns that identify a row of each output; an export stops when one of
 # them is entirely empty.
 OUTPUT_KEYS: dict[str, tuple[str, ...]] = {
@@ -124,33 +134,55 @@ def publish_outputs(spark: SparkSession, outputs: Mapping[str, DataFrame], targe
         publish_one(name, df, target)
 
 
-def manifest_outputs(t: ShopTables, fact: DataFrame | None = None) -> dict[str, DataFrame]:
-    """The ten manifest outputs as lazily planned DataFrames.
+def manifest_outputs(t: ShopTables, fact: DataFrame | None = None,
+                     names: Collection[str] = MANIFEST) -> dict[str, DataFrame]:
+    """The named manifest outputs as lazily planned DataFrames.
 
     ``fact`` may be a written copy of the fact table, from which the metrics
-    are then computed.
+    are then computed. Only the tables that the named outputs need are read.
     """
-    fact = t.fact_order_items if fact is None else fact
-    cat = metrics.category_revenue(fact)
-    return {
-        "fact_order_items": fact,
-        "monthly_revenue": metrics.monthly_revenue(fact),
-        "top_categories": metrics.top_categories(cat),
-        "delivery_metrics": metrics.delivery_metrics(fact),
-        "reviews_monthly": metrics.reviews_monthly(t.valid_reviews),
-        "dim_customers": t.dim_customers,
-        "dim_sellers": t.dim_sellers,
-        "dim_products": t.dim_products,
-        "orders_customers": audits.orders_customers(t.clean_orders, t.dim_customers),
-        "orders_payments": audits.orders_payments(t.clean_orders, t.clean_order_pymts),
+    def lines() -> DataFrame:
+        return t.fact_order_items if fact is None else fact
+
+    plans = {
+        "fact_order_items": lines,
+        "monthly_revenue": lambda: metrics.monthly_revenue(lines()),
+        "top_categories": lambda: metrics.top_categories(metrics.category_revenue(lines())),
+        "delivery_metrics": lambda: metrics.delivery_metrics(lines()),
+        "reviews_monthly": lambda: metrics.reviews_monthly(t.valid_reviews),
+        "dim_customers": lambda: t.dim_customers,
+        "dim_sellers": lambda: t.dim_sellers,
+        "dim_products": lambda: t.dim_products,
+        "orders_customers": lambda: audits.orders_customers(t.clean_orders, t.dim_customers),
+        "orders_payments": lambda: audits.orders_payments(t.clean_orders, t.clean_order_pymts),
     }
+    return {name: plans[name]() for name in MANIFEST if name in names}
 
 
-def stored_outputs(t: ShopTables) -> dict[str, DataFrame]:
-    """The manifest outputs, each computed once and stored in types that both sinks take."""
-    fact = saved(sink_compatible(t.fact_order_items), "fact_order_items")
+def stored_outputs(t: ShopTables, names: Collection[str] = MANIFEST) -> dict[str, DataFrame]:
+    """The named outputs, each computed once and stored in types that both sinks take."""
+    fact = saved(sink_compatible(t.fact_order_items), "fact_order_items") if "fact_order_items" in names else None
     return {name: df if df is fact else saved(sink_compatible(df), name)
-            for name, df in manifest_outputs(t, fact).items()}
+            for name, df in manifest_outputs(t, fact, names).items()}
+
+
+def publish_delivered(spark: SparkSession, root: str, target: PublishTarget, absent: Collection[str] = ()) -> DataFrame:
+    """Publish the outputs whose source tables were all delivered; leave the others as they are.
+
+    A table counts as missing when it is in ``absent`` or not under ``root``. Returns
+    (output_name, published, n_rows) for all ten outputs; the rows are counted in both
+    copies, which must agree, and are NULL for an output that was skipped.
+    """
+    delivered = available_tables(spark, root).keys() - set(absent)
+    names = [name for name in MANIFEST if delivered.issuperset(OUTPUT_SOURCES[name])]
+    rows = {}
+    if names:
+        publish_outputs(spark, stored_outputs(ShopTables(spark, root), names), target)
+        for r in read_back_counts(spark, names, target).collect():
+            if rows.setdefault(r.output_name, r.n_rows) != r.n_rows:
+                raise RuntimeError(f"the two copies of {r.output_name} differ in their number of rows")
+    return spark.createDataFrame([(name, name in rows, rows.get(name)) for name in MANIFEST],
+                                 "output_name string, published boolean, n_rows long")
 
 
 def etl_full_run(spark: SparkSession, root: str, target: PublishTarget) -> DataFrame:
@@ -243,6 +275,10 @@ def run_publish_outputs(spark: SparkSession, root: str) -> DataFrame:
     return read_back_counts(spark, MANIFEST, target)
 
 
+def run_publish_partial_delivery(spark: SparkSession, root: str, absent: Collection[str] = ("order_reviews",)) -> DataFrame:
+    return publish_delivered(spark, root, _rehearsal(spark, "partial"), absent)
+
+
 def run_reconcile_exports(spark: SparkSession, root: str) -> DataFrame:
     target = _rehearsal(spark, "reconcile")
     publish_outputs(spark, stored_outputs(ShopTables(spark, root)), target)

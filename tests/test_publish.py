@@ -17,6 +17,7 @@ from emporium.plans.publish import (
     etl_full_run,
     export_report,
     manifest_outputs,
+    publish_delivered,
     publish_outputs,
     read_back_counts,
     reconcile_exports,
@@ -106,3 +107,17 @@ def test_table_export_leaves_published_tables_and_skips_absent_input(spark, sf_s
     assert run_table_export(spark, sf_small).count() > 1
     assert [tuple(r) for r in read_table(spark, "reviews_monthly").collect()] == [("2020-01", 1.0, 7)]
     assert run_table_export(spark, f"file://{tmp_path}/nothing").collect() == []
+
+
+def test_partial_delivery_skips_outputs_without_their_tables(spark, sf_small, tmp_path):
+    target = PublishTarget(str(tmp_path / "publish"), database="partial_test")
+    earlier = spark.createDataFrame([("2020-01", 1.0, 7)], "year_month string, avg_review_score double, review_count long")
+    publish_outputs(spark, {"reviews_monthly": earlier}, target)
+    report = {r.output_name: (r.published, r.n_rows) for r in publish_delivered(
+        spark, sf_small, target, absent=("order_reviews", "order_items")).collect()}
+    assert list(report) == list(MANIFEST)
+    assert [n for n, (done, _) in report.items() if done] == [
+        "dim_customers", "dim_sellers", "dim_products", "orders_customers", "orders_payments"]
+    assert report["reviews_monthly"] == (False, None)
+    assert report["dim_sellers"] == (True, ShopTables(spark, sf_small).dim_sellers.count())
+    assert [tuple(r) for r in read_table(spark, "partial_test.reviews_monthly").collect()] == [("2020-01", 1.0, 7)]
