@@ -34,9 +34,10 @@ REMEMBERED_PIECES = 400_000
 GROUP_TEXTS = 2_000
 
 # Places where a byte-level tokenizer always starts a new word: before a blank that a
-# visible character follows, after a run of letters, and between a line break and a
-# letter. Texts are cut there, and each distinct piece is encoded once.
-_CUTS = ((r"( [^\s\x0b\x1c-\x1f\x{85}\pZ])", r"%s\1"), (r"(\pL)([^\pL\x20%s])", r"\1%s\2"), (r"\n(\pL)", "\n%s\\1"))
+# visible character follows, after a run of letters, and on both sides of a line break
+# that a letter follows: of several blanks before a letter, the last is a word of its own.
+# Texts are cut there, and each distinct piece is encoded once.
+_CUTS = ((r"( [^\s\x0b\x1c-\x1f\x{85}\pZ])", r"%s\1"), (r"(\pL)([^\pL\x20%s])", r"\1%s\2"), (r"%s?\n(\pL)", "%s\n%s\\1"))
 
 
 class _Remembered(dict):

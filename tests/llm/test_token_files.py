@@ -16,6 +16,7 @@ TEXTS = [
     "", None, "plain words, and more.", "  two  blanks   three \n\n  mixed\t tabs ", " no-break 　wide  ",
     "a\0b \0 c", "<|endoftext|> is text here", "don't we'll I'M 123 4five", "日本語 と English 混ぜ", " ", "\n",
     "trailing blank ", "é è ü", "x" * 5000, "word " * 3000, "emoji 🙂🙂 👩‍👩‍👧 end", "\x1c \x1d\x85 odd", "plain words, and more.",
+    "a\n\nb", "a\r\n\r\nb", "a \nb", "a\nb\nc", "\nb", "end.\n\n\nNext  \n one\n\n 2\n\n3",
 ]
 
 
