@@ -14,7 +14,9 @@ from emporium.session import saved
 WEIGHTS = (1, 2, 3)
 # How often the mix may take any text.
 MOST_REPEATS = 3
+# Words in a block; fewer where a source's target would not fill TARGET_BLOCKS of them.
 BLOCK_WORDS = 64
+TARGET_BLOCKS = 8
 SHARD_BLOCKS = 16_384
 # Parts of a source whose sizes are summed up on their own.
 SUM_PARTS = 1024
@@ -66,18 +68,33 @@ def shuffled(index: Column, size: Column, key: Column, back: bool = False) -> Co
     return F.aggregate(F.array(*[F.lit(i) for i in turns]), index.cast("long"), swap)
 
 
-def _slot_counts(sources: DataFrame, block_words: int) -> DataFrame:
-    """For each source its blocks, its slots in the mix, the slots before them, and all slots."""
+def block_words(size: Column, target: Column) -> Column:
+    """How many words each block of a source has; the last may have fewer.
+
+    Small sources have smaller blocks, of about the same size, so that whole blocks come
+    near their targets too. A source that gives all it may is met by any, and keeps large ones.
+    """
+    most = F.when(target >= MOST_REPEATS * size, BLOCK_WORDS).otherwise(
+        F.least(F.lit(BLOCK_WORDS), F.ceil(target / TARGET_BLOCKS)))
+    return F.ceil(size / F.ceil(size / most)).cast("int")
+
+
+def _slot_counts(sources: DataFrame) -> DataFrame:
+    """For each source its blocks, its slots in the mix, the slots before them, and all slots.
+
+    Slots are counted by the words that a source's blocks hold on average, and none that has
+    words goes without.
+    """
     in_order = Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, -1)
     return (sources.filter("source_size > 0")
-            .withColumn("blocks", F.ceil(F.col("source_size") / block_words))
-            .withColumn("slots", F.least(F.round(F.col("target") / block_words).cast("long"), MOST_REPEATS * F.col("blocks")))
+            .withColumn("blocks", F.ceil(F.col("source_size") / block_words(F.col("source_size"), F.col("target"))))
+            .withColumn("slots", F.greatest(F.lit(1), F.least(
+                F.round(F.col("target") * F.col("blocks") / F.col("source_size")).cast("long"), MOST_REPEATS * F.col("blocks"))))
             .withColumn("first", F.coalesce(F.sum("slots").over(in_order), F.lit(0)))
-            .withColumn("all", F.sum("slots").over(Window.partitionBy()))
-            .filter("slots > 0"))
+            .withColumn("all", F.sum("slots").over(Window.partitionBy())))
 
 
-def mix_plan(sources: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+def mix_plan(sources: DataFrame) -> DataFrame:
     """Which block of which source stands where in the mix.
 
     ``sources`` comes from :func:`source_targets`. Every source fills as many blocks of
@@ -90,7 +107,7 @@ def mix_plan(sources: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     the same plan. It grows with the sizes of the sources, while Spark takes it for as small
     as ``sources``: join it with a merge hint, or it is broadcast.
     """
-    counted = _slot_counts(sources, block_words)
+    counted = _slot_counts(sources)
     step = 4096
     slots = (counted.withColumn("from", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1, F.lit(step).cast("long"))))
              .repartition("source_no", "from")
@@ -128,9 +145,10 @@ def words_taken(docs: DataFrame, weights: Sequence[float] = WEIGHTS) -> DataFram
     sized = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long").alias("size"))
     placed, sources = packed(saved(sized, "document-sizes"), weights)
     uses = mix_plan(sources).groupBy("source_no", "block").agg(F.count("*").alias("uses"))
-    first, last = F.floor(F.col("start") / BLOCK_WORDS), F.floor((F.col("start") + F.col("size") - 1) / BLOCK_WORDS)
-    inside = (F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * BLOCK_WORDS)
-              - F.greatest("start", F.col("block") * BLOCK_WORDS))
+    width = block_words(F.col("source_size"), F.col("target"))
+    first, last = F.floor(F.col("start") / width), F.floor((F.col("start") + F.col("size") - 1) / width)
+    inside = (F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * width)
+              - F.greatest("start", F.col("block") * width))
     own = ["doc_id", "size", "source_size", "target"]
     taken = (placed.filter("size > 0").withColumn("block", F.explode(F.sequence(first, last)))
              .join(uses.hint("merge"), ["source_no", "block"], "left")
@@ -153,15 +171,16 @@ def mixed_texts(docs: DataFrame, weights: Sequence[float] = WEIGHTS) -> DataFram
     placed, sources = packed(sized, weights)
     # Words before the document in its first block are stood in for, so that every
     # stretch of the pattern ends where a block does.
-    skipped = (F.col("start") % BLOCK_WORDS).cast("int")
+    width = block_words(F.col("source_size"), F.col("target"))
+    skipped = (F.col("start") % width).cast("int")
     blank = r"[\x20\x09-\x0D]"
-    pattern = rf"{blank}*+(?:{_WORD}+{blank}*+){{1,{BLOCK_WORDS}}}+"
-    stretches = F.regexp_extract_all(F.concat(F.repeat(F.lit("x "), skipped), "text"), F.lit(pattern), F.lit(0))
+    pattern = F.concat(F.lit(rf"{blank}*+(?:{_WORD}+{blank}*+){{1,"), width, F.lit("}+"))
+    stretches = F.regexp_extract_all(F.concat(F.repeat(F.lit("x "), skipped), "text"), pattern, F.lit(0))
     counts = ["blocks", "slots", "first", "all"]
-    pieces = (placed.filter("size > 0").withColumn("skipped", skipped)
-              .join(_slot_counts(sources, BLOCK_WORDS).select("source_no", *counts), "source_no")
-              .select("record", "source_no", *counts, "start", "skipped", F.posexplode(stretches).alias("n", "text"))
-              .select("record", "source_no", *counts, "start", (F.floor(F.col("start") / BLOCK_WORDS) + F.col("n")).alias("block"),
+    pieces = (placed.filter("size > 0").withColumn("width", width).withColumn("skipped", skipped)
+              .join(_slot_counts(sources).select("source_no", *counts), "source_no")
+              .select("record", "source_no", *counts, "start", "width", "skipped", F.posexplode(stretches).alias("n", "text"))
+              .select("record", "source_no", *counts, "start", (F.floor(F.col("start") / F.col("width")) + F.col("n")).alias("block"),
                       F.when(F.col("n") == 0, F.substring("text", 2 * F.col("skipped") + 1, F.length("text")))
                       .otherwise(F.col("text")).alias("text")))
     # The plan's orders, followed back from a block to its slots, so that texts need no join with it.

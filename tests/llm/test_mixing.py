@@ -86,3 +86,17 @@ def test_words_taken_and_text(spark):
 def test_no_documents(spark):
     none = spark.createDataFrame([], "doc_id long, text string, source string")
     assert words_taken(none).count() == 0 and mixed_texts(none).count() == 0
+
+
+@pytest.mark.parametrize("sizes", [
+    {"a": 5_000, "b": 10, "c": 70, "d": 10_000, "e": 1, "f": 130}, {"a": 60, "b": 70, "c": 100, "d": 140}, {"a": 300, "b": 90, "c": 65},
+    {str(i): 12 for i in range(30)}])
+def test_small_sources_come_near_their_targets(spark, sizes):
+    rows = [(f"{s}{part}", " ".join(f"{s}.{i}" for i in range(part, n, 2)), s) for s, n in sizes.items() for part in (0, 1)]
+    frame = spark.createDataFrame(rows, "doc_id string, text string, source string")
+    target, taken, words = by_hand(sizes), Counter(), Counter()
+    for r in words_taken(frame).collect():
+        taken[r.doc_id[:-1]] += r.taken
+    for r in mixed_texts(frame).collect():
+        words[r.source] += len(r.text.split())
+    assert words == taken == pytest.approx(target, rel=0.15, abs=0.5)
