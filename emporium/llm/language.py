@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PROFILE_GRAMS = 300
-# Texts of each language that its profile is learned from, about; they are picked by a hash.
+# Different texts of each language that its profile is learned from, about; they are picked by a hash.
 PROFILE_TEXTS = 2_000
 UNKNOWN = "und"
 
@@ -37,12 +37,14 @@ def ranked_grams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 def language_profiles(docs: DataFrame) -> DataFrame:
     """The most frequent n-grams of each language: lang, gram and rank (from 0).
 
-    ``docs`` has text and lang; rows without a lang are not used.
+    ``docs`` has text and lang; rows without a lang are not used, and copies
+    of a text count once.
     """
     labelled = docs.select("lang", "text").filter("lang IS NOT NULL AND text IS NOT NULL")
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"))
-    # One number for each language, as few as the profiles themselves; texts stay where they are.
-    sample = labelled.join(F.broadcast(sizes), "lang").filter(F.pmod(F.xxhash64("text"), "n") < PROFILE_TEXTS).select("lang", "text")
+    sizes = labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n"))
+    # One number for each language, as few as the profiles themselves; only the texts picked are moved.
+    sample = (labelled.join(F.broadcast(sizes), "lang").filter(F.pmod(F.xxhash64("text"), "n") < PROFILE_TEXTS)
+              .select("lang", "text").distinct())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -34,3 +34,13 @@ def test_grams_keep_to_their_words():
     grams, counts = ranked_grams("Ab, a")
     read = {"".join(chr(g >> s & 0x1FFFFF) for s in (42, 21, 0)).strip("\0"): n for g, n in zip(grams.tolist(), counts)}
     assert read == {"a": 2, "b": 1, " a": 2, "ab": 1, "b ": 1, "a ": 1, " ab": 1, "ab ": 1, " a ": 1}
+
+
+def test_copies_of_a_text_count_once(spark):
+    generator = random.Random(2)
+    rows = [(lang, text(generator, lang, 20)) for lang in ("aa", "bb") for _ in range(5)]
+    texts = spark.createDataFrame([*rows, ("cc", text(generator, "cc", 20))], "lang string, text string")
+    copies = texts.crossJoin(spark.range(20_000)).drop("id").unionByName(texts.filter("lang = 'aa'").limit(1))
+    want = {tuple(r) for r in language_profiles(texts).collect()}
+    assert {r[0] for r in want} == {"aa", "bb", "cc"}
+    assert {tuple(r) for r in language_profiles(copies).collect()} == want
