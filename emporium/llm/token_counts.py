@@ -15,11 +15,12 @@ from emporium.session import saved
 BLOCK_IDS = 4_000_000
 
 
-def count_document_tokens(spark: SparkSession, files: str, end_id: int = 0, id_bytes: int = 2,
+def count_document_tokens(spark: SparkSession, files: str, end_id: int, id_bytes: int = 2,
                           block_ids: int = BLOCK_IDS) -> DataFrame:
     """The length of every document in flat files of unsigned integers.
 
-    ``files`` names the files (an address that may hold ``*``). Each is cut into
+    ``files`` names the files (an address that may hold ``*``). ``end_id`` ends each document
+    and must not occur inside any: the files tell no difference. Each file is cut into
     blocks of ``block_ids`` ids, which are searched for ``end_id`` side by side. A
     document that runs over blocks is put together from the last end found in any
     block before, a running maximum over one small row per block.

@@ -32,6 +32,8 @@ from emporium.llm.shared import file_system
 REMEMBERED_PIECES = 400_000
 # Texts that are encoded together.
 GROUP_TEXTS = 2_000
+# The special token by which the tokenizer's own vocabulary ends a document.
+END_OF_TEXT = "<|endoftext|>"
 
 # Places where a byte-level tokenizer always starts a new word: before a blank that a
 # visible character follows, after a run of letters, and on both sides of a line break
@@ -54,18 +56,28 @@ class _Remembered(dict):
         return ids
 
 
-@lru_cache(maxsize=1)
-def text_encoder(tokenizer_file: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+def token_id(tokenizer_file: str, token: str) -> int:
+    """The id of a token of the vocabulary, such as :data:`END_OF_TEXT`."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(tokenizer_file).token_to_id(token)
+
+
+@lru_cache(maxsize=2)
+def text_encoder(tokenizer_file: str, special_names: bool = True) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
     """A function from texts to their ids in one array, and where each text's begin and end.
 
     The ids are those of the tokenizers library for each whole text without added
-    special tokens; the names of special tokens in a text are plain text.
+    special tokens. A text may hold the name of a special token, such as ``<|endoftext|>``:
+    the library's default reads it as that token; without ``special_names`` it is plain text,
+    so that no text can give the token's id.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
     from tokenizers import Tokenizer, pre_tokenizers
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = not special_names
+    names = [t.content for t in tokenizer.get_added_tokens_decoder().values()] if special_names else []
     kind = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
     splitter, model = tokenizer.pre_tokenizer, tokenizer.model
 
@@ -105,14 +117,31 @@ def text_encoder(tokenizer_file: str) -> Callable[[pa.Array], tuple[np.ndarray,
         flat = ids[np.repeat(bounds[:-1][code] - ends[:-1], sizes) + np.arange(ends[-1])]
         return flat, ends[cut.offsets.to_numpy() - cut.offsets[0].as_py()]
 
-    return by_piece
+    def apart(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Texts that name a special token are encoded whole."""
+        named = np.zeros(len(texts), bool)
+        for name in names:
+            named |= pc.match_substring(texts, name).to_numpy(zero_copy_only=False)
+        if not named.any():
+            return by_piece(texts)
+        parts: list[bytes] = [b""] * len(texts)
+        for which, encode in ((named, one_by_one), (~named, by_piece)):
+            if which.any():
+                ids, ends = encode(texts.filter(pa.array(which)))
+                for i, a, b in zip(np.flatnonzero(which), ends, ends[1:]):
+                    parts[i] = ids[a:b].tobytes()
+        return joined(parts)
+
+    return apart
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 0,
-                      ordered: bool = True) -> None:
+                      ordered: bool = True, special_names: bool = True) -> None:
     """Encode ``docs`` (doc_id, text; other columns are not read) into ``folder``.
 
-    Each document is its text's ids, then ``end_id``. With ``ordered``, shards
+    Each document is its text's ids, as :func:`text_encoder` gives them, then ``end_id``. The
+    offsets tell documents apart whatever this id is; files that are to be read without them
+    need one that no text gives, that of :data:`END_OF_TEXT` without ``special_names``. With ``ordered``, shards
     and the documents in them ascend by doc_id (NULL first; equal ids by text);
     without, documents stay where they are read, and nothing is shuffled. A NULL
     text counts as empty. No documents give no shards. ``folder`` is an address
@@ -128,7 +157,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         context = TaskContext.get()
         shard = context.partitionId()
-        encode = text_encoder(tokenizer_file)
+        encode = text_encoder(tokenizer_file, special_names)
         system, path = file_system(folder)
         system.create_dir(path, recursive=True)
         draft = f"{path}/_{shard}-{context.taskAttemptId()}"
