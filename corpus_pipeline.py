@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from emporium.llm.decontamination import remove_leaks
 from emporium.llm.mixing import mixed_texts
 from emporium.llm.near_texts import without_near_texts
-from emporium.llm.token_files import read_token_files, write_token_files
+from emporium.llm.token_files import END_OF_TEXT, read_token_files, token_id, write_token_files
 from emporium.llm.toxicity import learn_toxicity, with_labels, without_toxic
 from emporium.session import saved, scratch_dir
 
@@ -43,7 +43,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The mix as token files, in its order; returns where each stretch is in them."""
     folder = scratch_dir(spark, "corpus-tokens")
-    write_token_files(docs, folder, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), ordered=False)
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    write_token_files(docs, folder, tokenizer, token_id(tokenizer, END_OF_TEXT), ordered=False, special_names=False)
     return read_token_files(spark, folder, with_ids=False)
 
 
