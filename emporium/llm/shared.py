@@ -6,6 +6,8 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from emporium.session import saved
+
 # Upper-case ASCII letters become lower case; every other ASCII character that is
 # neither a letter nor a digit becomes a blank; all bytes above 127 stay, so words
 # in any script survive.
@@ -30,6 +32,15 @@ def file_system(uri: str) -> tuple[fs.FileSystem, str]:
     return (fs.LocalFileSystem(use_mmap=True) if isinstance(system, fs.LocalFileSystem) else system), path
 
 
+def sent_if_small(df: DataFrame, name: str, most_rows: int = 500_000) -> DataFrame:
+    """``df`` stored, and marked to be sent to every task if it has no more rows than this.
+
+    For narrow tables that are to meet wide ones; a larger one meets them in a shuffle.
+    """
+    stored = saved(df, name)
+    return F.broadcast(stored) if stored.count() <= most_rows else stored
+
+
 def with_running_total(df: DataFrame, name: str, value: str, group: list[str], block: Column,
                        order: list[str]) -> DataFrame:
     """Adds ``name``: the sum of ``value`` over the rows before this one in its group.
