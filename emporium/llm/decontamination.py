@@ -25,7 +25,7 @@ from emporium.session import scratch_dir
 
 WINDOW = 10
 # Words of benchmark text in one automaton (about 80 MB). More text makes more
-# automata, which each batch of documents passes one after another.
+# automata, which each batch of documents passes one after another; a Python process keeps a few.
 AUTOMATON_WORDS = 100_000
 PIECE_WORDS = 5_000
 
@@ -121,7 +121,7 @@ class WindowAutomaton:
                     end = self.ending[self.shorter[end]]
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=4)
 def _automaton(folder: str, part: int, window: int) -> WindowAutomaton:
     system, path = file_system(folder)
     rows = ds.dataset(f"{path}/part={part}", filesystem=system, format="parquet").to_table().to_pylist()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -94,6 +95,37 @@ NOTICES: Mapping[str, Sequence[str]] = {
 }
 
 
+# Names that tell a licence when they are all that stands on a line, as its heading does.
+HEADINGS: Mapping[str, str] = {
+    "MIT License": "MIT", "The MIT License": "MIT", "MIT License (MIT)": "MIT", "The MIT License (MIT)": "MIT", "Expat License": "MIT",
+    "Apache License 2.0": "Apache-2.0", "Apache License v2.0": "Apache-2.0",
+    "ISC License": "ISC", "The ISC License": "ISC", "zlib License": "Zlib", "The zlib License": "Zlib", "The Unlicense": "Unlicense",
+    "BSD License": "BSD", "BSD 2-Clause License": "BSD-2-Clause", "Simplified BSD License": "BSD-2-Clause",
+    "BSD 3-Clause License": "BSD-3-Clause", "New BSD License": "BSD-3-Clause", "Modified BSD License": "BSD-3-Clause",
+    "GPLv2": "GPL-2.0", "GPLv3": "GPL-3.0", "LGPLv3": "LGPL-3.0", "AGPLv3": "AGPL-3.0", "CC0": "CC0-1.0", "CC0 1.0 Universal": "CC0-1.0",
+}
+
+
+def _tagged(docs: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Licences named by an SPDX identifier, alone or in an expression, or by a heading of a few words."""
+    spdx = r"SPDX-Licen[cs]e-Identifier:\s*"
+    one = r"\(*[\w.+-]*[\w+]\)*"
+    headings = "|".join(re.escape(h).replace("License", "Licen[cs]e").replace("Unlicense", "Unlicen[cs]e") for h in sorted(HEADINGS, key=len, reverse=True))
+    tag = rf"(?im){spdx}{one}(?:\s+(?:OR|AND|WITH)\s+{one})*|^[^\w\n]*(?:{headings})[^\w\n]*$"
+    known = {**{n.lower(): n for n in names}, **{h.lower(): n for h, n in HEADINGS.items() if n in names}}
+    listed = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
+    plain = F.regexp_replace(F.lower(F.regexp_replace("tag", rf"(?i){spdx}", "")), "licence", "license")
+    name = F.regexp_replace(F.col("name"), r"^[^\w]+|[^\w+)]+$", "")
+    found = (docs.filter(F.col("text").rlike(tag))
+             .select("doc_id", "text", F.explode(F.regexp_extract_all("text", F.lit(tag), F.lit(0))).alias("tag"))
+             .withColumn("name", F.explode(F.split(plain, r"\s+(?:or|and|with)\s+")))
+             .withColumn("license", F.coalesce(F.get(F.map_values(F.map_filter(listed, lambda k, _: k == name)), F.lit(0)), F.get(F.map_values(
+                 F.map_filter(listed, lambda k, _: k == F.regexp_replace(name, r"(?:-only|-or-later|\+|\)+)+$", ""))), F.lit(0)))))
+    before = F.substring("text", F.lit(1), F.instr(F.col("text"), F.col("tag")) - 1)
+    return found.filter("license IS NOT NULL").select(
+        "doc_id", "license", (F.regexp_count(before, F.lit(r"[\p{L}\p{N}]+")) + 1).alias("first_word"), F.lit(1.0).alias("containment"))
+
+
 def _shingles(text: Column) -> Column:
     """Hashes of all runs of five words; of all words, if there are fewer."""
     words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
@@ -124,7 +156,8 @@ def find_licenses(docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICE
     """Finds the licences that documents name.
 
     ``docs`` has doc_id and text. A notice is found where a stretch of the text, at
-    most four times as long, has at least 80 % of its five-word n-grams. The text is
+    most four times as long, has at least 80 % of its five-word n-grams. Shorter ones must
+    match exactly: an SPDX identifier, or a heading that is all there is on its line. The text is
     cut into overlapping windows for each size of notice; MinHash bands retrieve the
     notices that a window may hold, and the n-grams themselves decide.
 
@@ -168,7 +201,7 @@ def find_licenses(docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICE
                 .select("doc_id", "license", "first_word", (F.size(F.array_intersect("notice", "window"))
                         / F.size(F.array_distinct("notice"))).alias("containment")))
         found = part if found is None else found.unionByName(part)
-    return (found.filter(F.col("containment") >= CONTAINMENT)
+    return (found.filter(F.col("containment") >= CONTAINMENT).unionByName(_tagged(docs, list(notices)))
             .groupBy("doc_id", "license").agg(F.min("first_word").alias("first_word"),
                                               F.max("containment").alias("containment")))
 

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emporium.llm.shared import sent_if_small
 from emporium.session import saved
 
 
@@ -36,6 +37,46 @@ def shared_buckets(nodes: DataFrame) -> DataFrame:
             .groupBy("node").agg(F.collect_set(F.struct("bucket", "n")).alias("wanted")))
 
 
+def _dealt(nodes: DataFrame, *columns: str) -> DataFrame:
+    """The nodes of each bucket, sorted together in cells of at most about two parts' rows.
+
+    ``nodes`` has node, wanted (from :func:`shared_buckets`) and ``columns``. Returns bucket,
+    low and high (the parts of the bucket that meet in the cell), part, node, n (nodes in
+    the bucket) and the columns.
+    """
+    return (nodes.select("node", *columns, F.explode("wanted").alias("at"))
+            .withColumn("parts", F.ceil(F.col("at.n") / PART_ROWS))
+            .withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .select(F.col("at.bucket").alias("bucket"), F.least("part", "other").alias("low"),
+                    F.greatest("part", "other").alias("high"), "part", "node", F.col("at.n").alias("n"), *columns)
+            .repartition("bucket", "low", "high")
+            .sortWithinPartitions("bucket", "low", "high", "node"))
+
+
+def likely_buckets(nodes: DataFrame, may_link: Similar) -> DataFrame:
+    """For each node the buckets in which it may have a link.
+
+    ``nodes`` has node, wanted and sketch. ``may_link`` gets the sketches of a cell and
+    returns the positions of the pairs that have to be compared exactly. Returns node and
+    wanted, as :func:`shared_buckets` does.
+    """
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell in _runs(batches, 3):
+            first, second = may_link(cell.column("sketch").to_pylist())
+            part = cell.column("part").to_numpy()
+            if cell.column("low")[0] != cell.column("high")[0]:
+                across = part[first] != part[second]
+                first, second = first[across], second[across]
+            paired = np.unique(np.concatenate([first, second]))
+            if len(paired):
+                found = cell.select(["node", "bucket", "n"]).take(pa.array(paired)).combine_chunks()
+                yield from found.to_batches()
+
+    return (_dealt(nodes, "sketch").mapInArrow(compare, "node long, bucket long, n long")
+            .groupBy("node").agg(F.collect_set(F.struct("bucket", "n")).alias("wanted")))
+
+
 def links_in_buckets(nodes: DataFrame, similar: Similar) -> DataFrame:
     """Compares the nodes of each bucket with each other.
 
@@ -46,15 +87,8 @@ def links_in_buckets(nodes: DataFrame, similar: Similar) -> DataFrame:
     pair that meets in several buckets counts in the first) and root (the smallest
     node it is joined to by the bucket's links).
     """
-    dealt = (nodes.select("node", "copies", "item", F.transform("buckets", lambda b: F.when(
-                 F.array_contains(F.col("wanted.bucket"), b), b).otherwise(0)).alias("buckets"), F.explode("wanted").alias("at"))
-             .withColumn("parts", F.ceil(F.col("at.n") / PART_ROWS))
-             .withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .select(F.col("at.bucket").alias("bucket"), F.least("part", "other").alias("low"),
-                     F.greatest("part", "other").alias("high"), "part", "node", "copies", "buckets", "item")
-             .repartition("bucket", "low", "high")
-             .sortWithinPartitions("bucket", "low", "high", "node"))
+    own_wanted = F.transform("buckets", lambda b: F.when(F.array_contains(F.col("wanted.bucket"), b), b).otherwise(0))
+    dealt = _dealt(nodes.withColumn("buckets", own_wanted), "copies", "buckets", "item")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in _runs(batches, 3):
@@ -142,7 +176,7 @@ def joined_groups(links: DataFrame) -> DataFrame:
         mark = now
 
 
-def linked_groups(signed: DataFrame, similar: Similar, item: Column, id_name: str) -> DataFrame:
+def linked_groups(signed: DataFrame, similar: Similar, item: Column, id_name: str, may_link: Similar | None = None) -> DataFrame:
     """Groups the rows of ``signed`` by the links that ``similar`` finds between them.
 
     ``signed`` is a stored table of record (a struct with the id), row (a number of
@@ -157,16 +191,19 @@ def linked_groups(signed: DataFrame, similar: Similar, item: Column, id_name: st
     order = F.struct(own_id.isNull().alias("none"), own_id.alias("id"), "row")
     contents = saved(signed.filter("copy IS NOT NULL").groupBy("copy").agg(
         F.min("row").alias("node"), F.count("*").alias("copies"), F.min(order).alias("first")), "contents")
-    nodes = (signed.select(F.col("row").alias("node"), "buckets", item.alias("item"))
-             .join(contents.select("node", "copies"), "node"))
+    columns = ["buckets", item.alias("item"), *["sketch"] * bool(may_link)]
+    nodes = signed.select(F.col("row").alias("node"), *columns).join(contents.select("node", "copies"), "node")
     wanted = shared_buckets(nodes.select("node", "buckets"))
+    if may_link:
+        wanted = sent_if_small(likely_buckets(nodes.select("node", "sketch").join(wanted, "node"), may_link), "likely-buckets")
     found = saved(links_in_buckets(nodes.join(wanted, "node"), similar), "found-links")
     groups = (contents.join(joined_groups(found), "node", "left")
               .join(found.groupBy("node").agg(F.sum("n_links").alias("others")), "node", "left")
               .withColumn("component", F.coalesce("component", "node")))
-    keepers = groups.groupBy("component").agg(F.min("first").alias("keeper"))
-    placed = groups.join(keepers, "component").select(
-        "copy", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "keeper")
+    # Only groups of several texts need a common one; stored first, so that a large group is split over tasks.
+    keepers = groups.filter("others IS NOT NULL").groupBy("component").agg(F.min("first").alias("keeper"))
+    placed = groups.join(sent_if_small(keepers, "group-keepers"), "component", "left").select(
+        "copy", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("keeper", "first").alias("keeper"))
     return signed.select("record", "row", "copy").join(placed, "copy", "left").select(
         "record", F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.when(F.col("keeper").isNull(), own_id).otherwise(F.col("keeper.id")).alias("group_id"),

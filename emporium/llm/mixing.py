@@ -18,6 +18,8 @@ MOST_REPEATS = 3
 BLOCK_WORDS = 64
 TARGET_BLOCKS = 8
 SHARD_BLOCKS = 16_384
+# Places of the mix that one task works out.
+TASK_SLOTS = 50_000
 # Parts of a source whose sizes are summed up on their own.
 SUM_PARTS = 1024
 ROUNDS = 12
@@ -108,9 +110,10 @@ def mix_plan(sources: DataFrame) -> DataFrame:
     as ``sources``: join it with a merge hint, or it is broadcast.
     """
     counted = _slot_counts(sources)
+    tasks = -(-(counted.agg(F.sum("slots")).first()[0] or 1) // TASK_SLOTS)
     step = 4096
     slots = (counted.withColumn("from", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1, F.lit(step).cast("long"))))
-             .repartition("source_no", "from")
+             .repartition(tasks, "source_no", "from")
              .withColumn("i", F.explode(F.sequence("from", F.least(F.col("from") + step, F.col("slots")) - 1))))
     place = shuffled(F.col("first") + F.col("i"), F.col("all"), F.lit(-1))
     turn = F.floor(F.col("i") / F.col("blocks"))

@@ -1,9 +1,10 @@
 """Groups of near-duplicate embeddings by cosine similarity.
 
-Vectors are turned by a random rotation and stored as the signs of their components
-with a correction factor: how well the signs alone describe the vector. From these an
-unbiased estimate of a pair's cosine follows, with a bound on its error; only pairs that
-may lie above the threshold are worked out exactly.
+Vectors are turned by a random rotation and stored as short codes: the signs of their
+components, with a correction factor that tells how well the signs alone describe the
+vector. Codes meet in buckets. From two of them an unbiased estimate of the cosine follows,
+with a bound on its error; only where it may lie above the threshold do the vectors
+themselves meet and are worked out exactly.
 """
 
 from __future__ import annotations
@@ -63,24 +64,53 @@ def unit_vector(values: list | None) -> np.ndarray | None:
     return np.ldexp(vector, -int(np.frexp(most)[1]))
 
 
-def similar_vectors(items: list[bytes], similarity: float = SIMILARITY) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the pairs with at least this cosine.
+def vector_code(vector: np.ndarray) -> bytes:
+    """A short code of a vector: a correction factor, a step, and the rotated vector in steps, one byte for each number.
+
+    The signs of these bytes are the binary code: the corner of a cube that points most nearly
+    the same way. The factor is the cosine between the two.
+    """
+    turned = vector @ rotation(len(vector)) / np.linalg.norm(vector)
+    factor = np.abs(turned).sum() / math.sqrt(len(vector))
+    step = np.abs(turned).max() / 127.5
+    # Halfway marks, so that no byte loses its sign.
+    steps = np.where(turned >= 0, np.minimum(turned // step, 127), np.maximum(turned // step, -128)).astype(np.int8)
+    return np.array([factor, step], "<f4").tobytes() + steps.tobytes()
+
 
-    An item is a correction factor, then the vector; its signs are those after rotation.
+def likely_pairs(codes: list[bytes], similarity: float = SIMILARITY) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the pairs whose cosine may reach ``similarity``, by their codes.
+
+    The product of one vector's signs with the other vector, divided by the correction
+    factor, is an unbiased estimate of their cosine; the factor also bounds its error.
     """
-    stored = np.frombuffer(b"".join(items), np.float64).reshape(len(items), -1)
-    factor, vectors = stored[:, 0], stored[:, 1:]
-    size, length = vectors.shape[1], np.linalg.norm(vectors, axis=1)
-    turned = vectors @ rotation(size) / length[:, None]
-    signs = np.where(turned >= 0, 1.0, -1.0) / math.sqrt(size)
-    estimate = signs @ turned.T / factor[:, None]
-    error = CONFIDENCE * np.sqrt(np.maximum(1 - factor ** 2, 0)) / factor / math.sqrt(max(size - 1, 1)) + 1e-9
-    may_link = estimate + error[:, None] >= similarity
-    first, second = np.nonzero(np.triu(may_link | may_link.T, 1))
-    near = np.zeros(len(first), bool)
-    for at in range(0, len(first), 10_000):
-        a, b = first[at:at + 10_000], second[at:at + 10_000]
-        near[at:at + 10_000] = (vectors[a] * vectors[b]).sum(axis=1) / (length[a] * length[b]) >= similarity
+    stored = np.frombuffer(b"".join(codes), np.uint8).reshape(len(codes), -1)
+    factor, step = stored[:, :8].copy().view("<f4").astype(np.float64).T
+    steps = stored[:, 8:].view(np.int8)
+    size = steps.shape[1]
+    scale = (1 / (factor * math.sqrt(size))).astype(np.float32)[:, None]
+    estimate = np.where(steps >= 0, scale, -scale) @ ((steps + np.float32(0.5)) * step.astype(np.float32)[:, None]).T
+    # What chance, the steps and single precision may take away.
+    error = CONFIDENCE * np.sqrt(np.maximum(1 - factor ** 2, 0)) / factor / math.sqrt(max(size - 1, 1))
+    error += math.sqrt(size) / 2 * step.max() / factor + 1e-4
+    first, second = np.divmod(np.flatnonzero(estimate >= (similarity - error).astype(np.float32)[:, None]), len(codes))
+    # Either vector's signs may speak for a pair.
+    pairs = np.unique(np.minimum(first, second) * len(codes) + np.maximum(first, second))
+    first, second = np.divmod(pairs, len(codes))
+    return first[first != second], second[first != second]
+
+
+def similar_vectors(items: list[bytes], similarity: float = SIMILARITY) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the pairs with at least this cosine, in double precision."""
+    vectors = np.frombuffer(b"".join(items), np.float64).reshape(len(items), -1)
+    length = np.linalg.norm(vectors, axis=1)
+    # The product of all pairs may round differently than that of one; those near the limit are worked out again.
+    cosine = vectors @ vectors.T / np.outer(length, length)
+    first, second = np.nonzero(np.triu(cosine >= similarity - 1e-9, 1))
+    near = cosine[first, second] >= similarity + 1e-9
+    for at in np.array_split(np.flatnonzero(~near), max(1, len(near) // 10_000)):
+        a, b = first[at], second[at]
+        near[at] = (vectors[a] * vectors[b]).sum(axis=1) / (length[a] * length[b]) >= similarity
     return first[near], second[near]
 
 
@@ -98,29 +128,30 @@ def group_near_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> Da
     bits, tables = bucket_plan(vectors.count(), similarity)
     rows = vectors.select(F.struct("*").alias("record"), F.monotonically_increasing_id().alias("row"))
     schema = T.StructType([*rows.schema.fields, T.StructField("copy", T.BinaryType()),
-                           T.StructField("buckets", T.ArrayType(T.LongType())), T.StructField("item", T.BinaryType())])
+                           T.StructField("buckets", T.ArrayType(T.LongType())), T.StructField("item", T.BinaryType()),
+                           T.StructField("sketch", T.BinaryType())])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            copies, buckets, items = [], [], []
+            copies, buckets, items, sketches = [], [], [], []
             for values in batch.column(0).field("embedding").to_pylist():
                 vector = unit_vector(values)
                 if vector is None:
-                    copies.append(None), buckets.append(None), items.append(None)
+                    copies.append(None), buckets.append(None), items.append(None), sketches.append(None)
                     continue
-                turned = vector @ rotation(len(vector)) / np.linalg.norm(vector)
-                factor = np.abs(turned).sum() / math.sqrt(len(vector))
                 side = np.packbits((vector @ directions(len(vector), tables * bits) >= 0).reshape(tables, bits), axis=1)
                 buckets.append([xxhash.xxh3_64_intdigest(side[t].tobytes(), seed=t * 100_003 + len(vector)) - (1 << 63) or 1
                                 for t in range(tables)])
-                items.append(np.concatenate([[factor], vector]).tobytes())
+                items.append(vector.tobytes())
+                sketches.append(vector_code(vector))
                 copies.append(xxhash.xxh3_128_digest(vector.tobytes()))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(copies, pa.binary()), pa.array(buckets, pa.list_(pa.int64())),
-                 pa.array(items, pa.binary())], names=schema.names)
+                 pa.array(items, pa.binary()), pa.array(sketches, pa.binary())], names=schema.names)
 
     signed = saved(rows.mapInArrow(sign, schema), "signed-vectors")
-    return linked_groups(signed, lambda items: similar_vectors(items, similarity), F.col("item"), "vec_id")
+    return linked_groups(signed, lambda items: similar_vectors(items, similarity), F.col("item"), "vec_id",
+                         lambda codes: likely_pairs(codes, similarity))
 
 
 def run_near_vectors(spark: SparkSession, root: str) -> DataFrame:

@@ -26,8 +26,6 @@ from emporium.session import saved
 PRIOR = 2.0
 # Standard errors by which a word must differ between the labels to have its own score.
 SIGNIFICANT = 3.5
-# Words with a score of their own, at most: those that differ most. They go to every task.
-MODEL_WORDS = 100_000
 THRESHOLD = 0.3
 # Labelled documents to learn from, at most.
 LABELLED = 50_000
@@ -36,7 +34,9 @@ LABELLED = 50_000
 def word_scores(labelled: DataFrame) -> tuple[dict[bytes, float], float]:
     """Log-odds of words between toxic and other documents, and that of any other word.
 
-    ``labelled`` has text and toxic (0 or 1). A document counts a word once.
+    ``labelled`` has text and toxic (0 or 1). A document counts a word once. Words whose
+    use differs clearly have a score of their own. They go to every task; the labelled
+    documents, of which :func:`with_labels` takes a bounded number, bound them.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -58,7 +58,7 @@ def word_scores(labelled: DataFrame) -> tuple[dict[bytes, float], float]:
     a, b = F.col("toxic") + PRIOR * share, F.col("clean") + PRIOR * (1 - share)
     odds = F.log(a / (toxic + PRIOR * share - a + 1)) - F.log(b / (clean + PRIOR * (1 - share) - b + 1))
     rows = (counted.withColumn("odds", odds).withColumn("z", F.abs(odds) / F.sqrt(1 / a + 1 / b))
-            .filter(F.col("z") >= SIGNIFICANT).orderBy(F.desc("z"), "word").limit(MODEL_WORDS).collect())
+            .filter(F.col("z") >= SIGNIFICANT).collect())
     rest = log((1 - sum(r.toxic for r in rows) / toxic + 1e-6) / (1 - sum(r.clean for r in rows) / clean + 1e-6))
     return {bytes(r.word): r.odds for r in rows}, min(rest, -1e-3)
 
@@ -68,9 +68,10 @@ def passages(words: list[bytes], scores: dict[bytes, float], rest: float) -> lis
 
     One pass: each word with a positive score opens a stretch, which takes in earlier
     ones for as long as that makes the sum larger. Words between scored ones are
-    taken together.
+    taken together. Each stretch knows the last one before it that starts at a lower sum,
+    so no stretch is passed over twice.
     """
-    found: list[tuple[int, int, float, float]] = []  # with the sums before and after it
+    found: list[tuple[int, int, float, float, int]] = []  # with the sums before and after it, and that earlier one
     total, at = 0.0, 0
     for i in [i for i, w in enumerate(words) if w in scores]:
         total += rest * (i - at)
@@ -83,13 +84,13 @@ def passages(words: list[bytes], scores: dict[bytes, float], rest: float) -> lis
         while True:
             k = len(found) - 1
             while k >= 0 and found[k][2] >= low:
-                k -= 1
+                k = found[k][4]
             if k < 0 or found[k][3] >= total:
                 break
             first, low = found[k][0], found[k][2]
             del found[k:]
-        found.append((first, i + 1, low, total))
-    return [(first, last, high - low) for first, last, low, high in found]
+        found.append((first, i + 1, low, total, k))
+    return [(first, last, high - low) for first, last, low, high, _ in found]
 
 
 @dataclass(frozen=True)

@@ -19,11 +19,11 @@ def test_held_out_texts(spark):
     rows = [(i, text(generator, lang, generator.choice([8, 50, 3000 if i < 9 else 90])), lang)
             for i, lang in enumerate(["aa", "bb", "cc"] * 60)]
     learned = spark.createDataFrame([*rows[:90], (900, "no lang", None), (901, None, "dd")], "doc_id long, text string, lang string")
-    odd = [(-1, None, "aa"), (-2, "", "aa"), (-3, "12 + 3!\n_", "aa")]
+    odd = [(-1, None, "aa"), (-2, "", "aa"), (-3, "12 + 3!\n_", "aa"), (-4, "½ ² ① Ⅷ", "aa")]
     asked = spark.createDataFrame([(*r, 3) for r in [*rows[90:], *odd]], "doc_id long, text string, lang string, score int")
     profiles = language_profiles(learned)
     got = identify_language(asked, profiles).collect()
-    assert len(got) == 93 and all(0 <= r.score <= 1 for r in got)
+    assert len(got) == 94 and all(0 <= r.score <= 1 for r in got)
     assert sum(r.lang == r.lang_pred for r in got if r.doc_id >= 0) >= 88
     assert {(r.lang_pred, r.score) for r in got if r.doc_id < 0} == {("und", 0.0)}
     assert {r.lang_pred for r in identify_language(asked, profiles.limit(0)).collect()} == {"und"}

@@ -71,3 +71,18 @@ def test_usual_wordings(spark):
     for r in find_licenses(frame).collect():
         got[r.doc_id].add(r.license)
     assert got == {i: names for i, (_, names) in enumerate(want)}
+
+
+def test_short_names_must_stand_as_such(spark):
+    want = [
+        ("# SPDX-License-Identifier: MIT", {"MIT"}), ("/* SPDX-License-Identifier: GPL-2.0-or-later */", {"GPL-2.0"}),
+        ("SPDX-License-Identifier: (MIT OR Apache-2.0)", {"MIT", "Apache-2.0"}), ("SPDX-License-Identifier: GPL-3.0+", {"GPL-3.0"}),
+        ("SPDX-License-Identifier: Own-Terms", set()), ("MIT License\n\nCopyright", {"MIT"}), ("## The MIT License (MIT)\n", {"MIT"}),
+        ("text\n  ISC licence  \ntext", {"ISC"}), ("// BSD 3-Clause License", {"BSD-3-Clause"}), ("GPLv3", {"GPL-3.0"}),
+        ("We like the MIT License a lot", set()), ("MIT", set()), ("MIT Licenses", set())]
+    frame = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(want)], "doc_id long, text string")
+    got = {i: set() for i in range(len(want))}
+    for r in find_licenses(frame).collect():
+        got[r.doc_id].add(r.license)
+        assert r.first_word <= 6
+    assert got == {i: names for i, (_, names) in enumerate(want)}

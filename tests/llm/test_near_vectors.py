@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from emporium.llm import links
-from emporium.llm.near_vectors import bucket_plan, group_near_vectors
+from emporium.llm.near_vectors import bucket_plan, group_near_vectors, likely_pairs, rotation, vector_code
 
 
 def by_hand(vectors):
@@ -51,3 +51,27 @@ def test_no_vectors(spark):
 def test_more_rows_take_more_bits_and_tables():
     plans = [bucket_plan(n, 0.95) for n in (0, 1_000, 1_000_000, 10 ** 10)]
     assert plans == sorted(plans) and plans[0][1] >= 1
+
+
+def test_codes_miss_no_similar_pair_and_rule_out_others():
+    generator = np.random.default_rng(3)
+    base = generator.standard_normal((300, 256))
+    vectors = np.concatenate([base, base[:150] + 0.3 * generator.standard_normal((150, 256))])
+    codes = [vector_code(v) for v in vectors]
+    assert len(codes[0]) == 8 + 256
+    may_link = set(zip(*(x.tolist() for x in likely_pairs(codes))))
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    near = set(zip(*(x.tolist() for x in np.nonzero(np.triu(unit @ unit.T >= 0.95, 1)))))
+    assert near and near <= may_link and len(may_link) < 1000
+
+
+def test_estimates_are_unbiased():
+    """Over many vectors of one cosine, signs times vector over the correction factor gives it on average."""
+    generator = np.random.default_rng(4)
+    estimates = []
+    for _ in range(3000):
+        a, b = np.linalg.qr(generator.standard_normal((64, 2)))[0].T
+        turned = np.stack([a, 0.8 * a + 0.6 * b]) @ rotation(64)
+        signs = np.sign(turned[0]) / 8
+        estimates.append(signs @ turned[1] / (signs @ turned[0]))
+    assert abs(np.mean(estimates) - 0.8) < 0.005

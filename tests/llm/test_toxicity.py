@@ -29,6 +29,14 @@ def test_passages_are_all_maximal_stretches():
         assert [p[2] for p in got] == pytest.approx([p[2] for p in want])
 
 
+def test_long_texts_take_one_pass():
+    """Ever lower starts and no merges: going back over all earlier stretches would take minutes."""
+    words = [b"bad", b"good", b"good"] * 200_000
+    assert len(passages(words, {b"bad": 1.0, b"good": -1.0}, -1.0)) == 200_000
+    words = [b"bad", b"good"] * 200_000
+    assert len(passages(words, {b"bad": 1.0, b"good": -1.0}, -1.0)) == 200_000
+
+
 def made_up(n):
     """Random texts; one in six has some of the words that stand for insults."""
     generator = random.Random(n)
