@@ -8,6 +8,7 @@ therefore have little left to count.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import partial, reduce
 
@@ -15,16 +16,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from emporium.llm.shared import sent_if_small
 from emporium.session import saved, scratch_dir
 
 LEAST = 100
 LONGEST = 5
 MOST = 2000
-SHARDS = 3
+SHARDS = 2
 # Share of a phrase's occurrences that lie in one longer phrase, in percent, from which it is part of that.
 ABSORBED = 100
 # Text that is cut into words at a time.
@@ -83,16 +85,14 @@ def _alike(codes: np.ndarray, at: np.ndarray, length: int, n_words: int) -> np.n
     return number
 
 
-def _count_step(blocks: DataFrame, since: np.ndarray, step: int, shards: int, longest: int) -> DataFrame:
-    """Counts the phrases that are due in this step: lang, length, phrase, slot and n.
+def _count_step(blocks: DataFrame, sent: Broadcast, step: int, shards: int, longest: int) -> DataFrame:
+    """Counts the phrases that are due in this step: lang, phrase, slot (NULL for the longest) and n.
 
-    ``since`` tells from which step on the phrases of each slot are known to be frequent. A
+    ``sent`` holds, compressed, from which step on the phrases of each slot are known to be frequent. A
     phrase is counted from the step on in which both of its parts are, for a full cycle.
     """
-    sent = blocks.sparkSession.sparkContext.broadcast(since)
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        since = sent.value
+        since = np.frombuffer(zlib.decompress(sent.value), np.uint8)
         shift = np.uint64(64 - SLOT_BITS)
         for batch in batches:
             for lang, words, codes in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
@@ -111,23 +111,28 @@ def _count_step(blocks: DataFrame, since: np.ndarray, step: int, shards: int, lo
                         at = at[first]
                         phrase = [known.take(pa.array(codes[at + i])) for i in range(length)]
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array([lang] * len(at), pa.string()), pa.array(np.full(len(at), length, np.int32)),
-                             pc.binary_join_element_wise(*phrase, b" ").cast(pa.string()),
-                             pa.array((mixed[at] >> shift).astype(np.int32)), pa.array(n.astype(np.int64))],
-                            names=["lang", "length", "phrase", "slot", "n"])
+                            [pa.array([lang] * len(at), pa.string()), pc.binary_join_element_wise(*phrase, b" ").cast(pa.string()),
+                             pa.array((mixed[at] >> shift).astype(np.int32), mask=np.full(len(at), length == longest)),
+                             pa.array(n.astype(np.int64))], names=["lang", "phrase", "slot", "n"])
                     active = np.maximum(since[mixed >> shift], start)
                     if len(active) < 2:
                         break
 
     return (blocks.filter(F.col("shard") == step % shards).select("lang", "words", "codes")
-            .mapInArrow(count, "lang string, length int, phrase string, slot int, n long")
-            .groupBy("lang", "length", "phrase", "slot").agg(F.sum("n").alias("n")))
+            .mapInArrow(count, "lang string, phrase string, slot int, n long")
+            .groupBy("lang", "phrase", "slot").agg(F.sum("n").alias("n")))
+
 
+def _frequent_slots(steps: list[DataFrame], least: int) -> np.ndarray:
+    """The slots of the phrases that are frequent over these steps, as one truth value for each.
 
-def _frequent_slots(counts: DataFrame, least: int) -> np.ndarray:
-    """The slots of frequent phrases, as one truth value for each; bitmaps of 4 KB reach the driver."""
+    Such a phrase has at least its fair share of occurrences in one of the steps, so only
+    phrases that do are summed up. Bitmaps of 4 KB reach the driver.
+    """
     slot = F.col("slot") + 1
-    rows = (counts.groupBy("lang", "phrase", "slot").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+    counts = reduce(DataFrame.unionByName, steps).filter("slot IS NOT NULL")
+    likely = sent_if_small(counts.filter(F.col("n") * len(steps) >= least).select("lang", "phrase").distinct(), "likely-phrases")
+    rows = (counts.join(likely, ["lang", "phrase"], "left_semi").groupBy("lang", "phrase", "slot").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
             .groupBy(F.bitmap_bucket_number(slot).alias("bucket"))
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect())
     found = np.zeros(1 << SLOT_BITS, bool)
@@ -151,15 +156,16 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
     steps: list[DataFrame] = []
     latest = 0  # the last step in which phrases joined in
     while len(steps) < latest + shards:
-        steps.append(saved(_count_step(blocks, since, len(steps), shards, longest), "phrase-counts"))
+        sent = docs.sparkSession.sparkContext.broadcast(zlib.compress(since.tobytes(), 1))
+        steps.append(saved(_count_step(blocks, sent, len(steps), shards, longest), "phrase-counts"))
+        sent.destroy()
         # A phrase that still gains occurrences has all of them in the steps of one cycle.
-        recent = reduce(DataFrame.unionByName, steps[-shards:]).filter(F.col("length") < longest)
-        joining = _frequent_slots(recent, least) & (since == _NEVER)
+        joining = _frequent_slots(steps[-shards:], least) & (since == _NEVER)
         if joining.any():
             latest = len(steps)
             since[joining] = latest
-    return saved(reduce(DataFrame.unionByName, steps).groupBy("lang", "length", "phrase").agg(F.sum("n").alias("n"))
-                 .filter(F.col("n") >= least), "frequent-phrases")
+    return saved(reduce(DataFrame.unionByName, steps).groupBy("lang", "phrase").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+                 .select("lang", F.size(F.split("phrase", " ")).alias("length"), "phrase", "n"), "frequent-phrases")
 
 
 def find_collocations(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, most: int = MOST,

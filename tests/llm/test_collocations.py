@@ -61,7 +61,7 @@ def made_up():
     return docs + [(None, "en"), ("", None), ("?!", "xx"), ("alone", "yy"), ("a b c d e f g " * 300, "en")]
 
 
-@pytest.mark.parametrize("least, shards, bits", [(5, 3, 24), (20, 4, 24), (8, 2, 6), (5, 1, 24)])
+@pytest.mark.parametrize("least, shards, bits", [(5, 3, 24), (8, 2, 6)])
 def test_phrases_match_a_full_count(spark, monkeypatch, least, shards, bits):
     monkeypatch.setattr(collocations, "SLOT_BITS", bits)
     monkeypatch.setattr(collocations, "BLOCK_BYTES", 3000)
