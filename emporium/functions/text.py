@@ -33,6 +33,16 @@ def _nfkd_without_marks(values: pd.Series) -> pd.Series:
     return values.map(lambda v: None if v is None else _strip_marks(v))
 
 
+@pandas_udf(StringType())
+def _composed_lower(values: pd.Series) -> pd.Series:
+    return values.map(lambda v: None if v is None else unicodedata.normalize("NFC", unicodedata.normalize("NFC", v).lower()))
+
+
+def words_of(c: Column | str) -> Column:
+    """The words of a text: runs of letters with their accents, in lower case and composed form."""
+    return F.regexp_extract_all(_composed_lower(F.col(c) if isinstance(c, str) else c), F.lit(r"\p{L}[\p{L}\p{M}]*"), F.lit(0))
+
+
 def normalize_text(c: Column | str) -> Column:
     """NFKD, combining marks removed, lower case, blanks trimmed, inner runs of
     white space made one space. NULL stays NULL."""

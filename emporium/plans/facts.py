@@ -23,14 +23,15 @@ where the table to join has a NULL key too.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.functions.dates import whole_days_between, year_month
+from emporium.functions.dates import NULL_MONTH, whole_days_between, year_month
 from emporium.functions.money import line_total
-from emporium.operators.joins import anti_join, merge
+from emporium.operators.joins import anti_join, merge, semi_join
 from emporium.plans.cleaned_tables_sql import with_tables
 
 FACT_DERIVED = ("item_total", "year_month", "delivery_days")
@@ -102,6 +103,20 @@ def fact_order_items_left(items: DataFrame, orders: DataFrame, customers: DataFr
     return add_fact_measures(f)
 
 
+def fact_of_months(items: DataFrame, orders: DataFrame, customers: DataFrame, sellers: DataFrame, products: DataFrame,
+                   months: Collection[str]) -> DataFrame:
+    """The rows of :func:`fact_order_items_left` with these purchase months.
+
+    Only the orders of these months, and their lines, are joined with anything. Lines without
+    an order belong to ``NaT``.
+    """
+    chosen = orders.filter(year_month("order_purchase_timestamp").isin(*months))
+    lines = semi_join(items, chosen, "order_id")
+    if NULL_MONTH in months:
+        lines = lines.unionByName(anti_join(items, orders, "order_id"))
+    return fact_order_items_left(lines, chosen, customers, sellers, products)
+
+
 def fact_customers_geoloc(customers: DataFrame, geoloc_per_zip: DataFrame) -> DataFrame:
     """Each customer with the location of its zip prefix (both zip columns
     kept), tagged ``both`` or ``left_only``. The location side has one row per

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporium.functions.geo import haversine_km
-from emporium.operators.cleaning import parse_date_columns
+from emporium.functions.dates import whole_days_between
+from emporium.operators.cleaning import keep_last_per_key, parse_date_columns
+from emporium.operators.nearest import with_nearest
 from emporium.plans.cleaned_tables_sql import with_tables
 from emporium.plans.geo import locate_ends
 from emporium.plans.orders import normalized_status
@@ -22,18 +22,26 @@ LEVEL_DAYS = 84
 SHARE_DAYS = 364
 
 
-def order_backlog_daily(latest: DataFrame) -> DataFrame:
-    """Orders purchased, delivered and still open, for each day from the first purchase to the last.
+def awaited_orders(latest: DataFrame) -> DataFrame:
+    """Orders that were or will be delivered; those without a delivery time are open.
 
     Canceled and unavailable orders are left out, as are those that say they are
-    delivered but not when, or were delivered before their purchase. An order without
-    a delivery time stays open. The running total reads one row for each day.
+    delivered but not when, or were delivered before their purchase.
     """
     bought, delivered = F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date")
     status = F.coalesce(normalized_status(), F.lit(""))
-    kept = latest.filter(bought.isNotNull() & ~status.isin("canceled", "unavailable")
+    return latest.filter(bought.isNotNull() & ~status.isin("canceled", "unavailable")
                          & ~((status == "delivered") & delivered.isNull())
                          & F.coalesce(delivered >= bought, F.lit(True)))
+
+
+def order_backlog_daily(latest: DataFrame) -> DataFrame:
+    """Orders purchased, delivered and still open, for each day from the first purchase to the last.
+
+    Which orders count is told at :func:`awaited_orders`. The running total reads one row for each day.
+    """
+    bought, delivered = F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date")
+    kept = awaited_orders(latest)
     events = kept.select(F.inline(F.array(
         F.struct(F.to_date(bought).alias("day"), F.lit(1).alias("bought"), F.lit(0).alias("delivered")),
         F.struct(F.to_date(delivered).alias("day"), F.lit(0).alias("bought"), F.lit(1).alias("delivered")))))
@@ -46,6 +54,31 @@ def order_backlog_daily(latest: DataFrame) -> DataFrame:
             .withColumn("n_open", F.sum(F.col("n_purchased") - F.col("n_delivered")).over(so_far)))
 
 
+def undelivered_share_by_state(latest: DataFrame, customers: DataFrame) -> DataFrame:
+    """The share of orders still on their way after each number of days, per customer state.
+
+    A Kaplan-Meier estimate over :func:`awaited_orders`: an open order counts for the days it
+    has been on its way so far. The state is that of the customer's last row in ``customers``
+    (raw, with its export row number). Orders are counted per state and day first, so running
+    products read few rows however many orders a state has.
+    """
+    orders = saved(awaited_orders(latest).select("customer_id", "order_purchase_timestamp", "order_delivered_customer_date"),
+                   "awaited-orders")
+    bought, delivered = F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date")
+    now = F.lit(orders.agg(F.greatest(F.max(bought), F.max(delivered))).first()[0]).cast("timestamp_ntz")
+    states = (keep_last_per_key(customers.filter("customer_id IS NOT NULL"), "customer_id", EXPORT_INDEX)
+              .select("customer_id", "customer_state"))
+    daily = (orders.join(states, "customer_id", "left")
+             .groupBy("customer_state", whole_days_between(bought, F.coalesce(delivered, now)).alias("days"))
+             .agg(F.count("*").alias("n"), F.count(delivered).alias("n_delivered")))
+    by_day = Window.partitionBy("customer_state").orderBy("days")
+    at_risk = F.sum("n").over(by_day.rowsBetween(0, Window.unboundedFollowing))
+    return (daily.withColumn("n_at_risk", at_risk).filter("n_delivered > 0")
+            .withColumn("undelivered_share", F.product(1 - F.col("n_delivered") / F.col("n_at_risk")).over(
+                by_day.rowsBetween(Window.unboundedPreceding, 0)))
+            .select("customer_state", "days", "n_at_risk", "n_delivered", "undelivered_share"))
+
+
 def late_delivery_causes(latest: DataFrame, items: DataFrame) -> DataFrame:
     """Late orders, and whether the seller or the carrier lost the time.
 
@@ -87,22 +120,6 @@ def category_demand_forecast(fact: DataFrame) -> DataFrame:
             .select("product_category", (F.col("own") * F.lit(level / max(year, 1))).alias("forecast_lines"), "actual_lines"))
 
 
-def _on_sphere(lat: pd.Series, lng: pd.Series) -> np.ndarray:
-    a, b = np.radians(lat.to_numpy()), np.radians(lng.to_numpy())
-    return np.stack([np.cos(a) * np.cos(b), np.cos(a) * np.sin(b), np.sin(a)])
-
-
-def _nearest_sellers(buyers: pd.DataFrame, sellers: pd.DataFrame) -> pd.DataFrame:
-    """``buyers`` with the nearest position among ``sellers``: all are compared, a few hundred buyers at a time."""
-    to, places = _on_sphere(sellers["slat"], sellers["slng"]), []
-    points = _on_sphere(buyers["clat"], buyers["clng"])
-    for at in range(0, len(buyers), 256):
-        apart = sum((p[at:at + 256, None] - t) ** 2 for p, t in zip(points, to))
-        places.append(apart.argmin(axis=1))
-    nearest = sellers.iloc[np.concatenate(places)] if places else sellers.iloc[:0]
-    return buyers.assign(slat=nearest["slat"].to_numpy(), slng=nearest["slng"].to_numpy())
-
-
 def local_sourcing_gap(fact: DataFrame, geo_per_zip: DataFrame) -> DataFrame:
     """Per category, the mean way from seller to buyer, and from the nearest seller of that category.
 
@@ -114,15 +131,15 @@ def local_sourcing_gap(fact: DataFrame, geo_per_zip: DataFrame) -> DataFrame:
                                  F.col("__clng").alias("clng"), F.col("__slat").alias("slat"), F.col("__slng").alias("slng"))
                  .agg(F.count("*").alias("n")), "category-ways")
     way = haversine_km("slat", "slng", "clat", "clng")
-    buyers = ways.groupBy("product_category", "clat", "clng").agg(F.sum("n").alias("n"))
-    sellers = ways.select("product_category", "slat", "slng").distinct()
-    nearest = (buyers.groupBy("product_category").cogroup(sellers.groupBy("product_category"))
-               .applyInPandas(_nearest_sellers, "product_category string, clat double, clng double, n long, slat double, slng double"))
+    buyers = ways.groupBy("product_category", F.col("clat").alias("lat"), F.col("clng").alias("lng")).agg(F.sum("n").alias("n"))
+    sellers = ways.select("product_category", F.col("slat").alias("to_lat"), F.col("slng").alias("to_lng")).distinct()
+    nearest = (with_nearest(buyers, sellers, "product_category")
+               .groupBy("product_category", "lat", "lng", "n").agg(F.min(haversine_km("to_lat", "to_lng", "lat", "lng")).alias("way")))
 
-    def mean_way(df: DataFrame, name: str) -> DataFrame:
+    def mean_way(df: DataFrame, way: Column, name: str) -> DataFrame:
         return df.groupBy("product_category").agg(F.sum("n").alias("n_lines"), (F.sum(way * F.col("n")) / F.sum("n")).alias(name))
 
-    return (mean_way(ways, "avg_distance_km").join(mean_way(nearest, "avg_nearest_km").drop("n_lines"), "product_category")
+    return (mean_way(ways, way, "avg_distance_km").join(mean_way(nearest, F.col("way"), "avg_nearest_km").drop("n_lines"), "product_category")
             .select("product_category", "n_lines", "avg_distance_km", "avg_nearest_km"))
 
 
@@ -145,6 +162,11 @@ def run_category_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     return category_demand_forecast(ShopTables(spark, root).fact_order_items_left)
 
 
+def run_undelivered_share_by_state(spark: SparkSession, root: str) -> DataFrame:
+    t = ShopTables(spark, root)
+    return undelivered_share_by_state(t.latest_order_state, t.raw("customers").select(EXPORT_INDEX, "customer_id", "customer_state"))
+
+
 def run_local_sourcing_gap(spark: SparkSession, root: str) -> DataFrame:
     t = ShopTables(spark, root)
     return local_sourcing_gap(t.fact_order_items_left, t.geoloc_first_per_zip)
@@ -165,6 +187,27 @@ SELECT day, (SELECT count(*) FROM kept WHERE bought = day) AS n_purchased,
 FROM days
 """
 
+UNDELIVERED_SHARE_BY_STATE_SQL = with_tables("latest_order_state") + r""",
+kept AS (SELECT customer_id, order_purchase_timestamp AS bought, order_delivered_customer_date AS delivered
+         FROM (SELECT *, coalesce(lower(regexp_replace(order_status, '^\s+|\s+$', '', 'g')), '') AS status
+               FROM latest_order_state)
+         WHERE order_purchase_timestamp IS NOT NULL AND status NOT IN ('canceled', 'unavailable')
+           AND NOT (status = 'delivered' AND order_delivered_customer_date IS NULL)
+           AND coalesce(order_delivered_customer_date >= order_purchase_timestamp, TRUE)),
+aged AS (SELECT (SELECT arg_max({'s': c.customer_state}, c."index").s FROM customers c WHERE c.customer_id = k.customer_id) AS customer_state,
+                date_diff('second', bought, coalesce(delivered, (SELECT greatest(max(bought), max(delivered)) FROM kept))) // 86400 AS days,
+                delivered IS NOT NULL AS done FROM kept k),
+steps AS (SELECT d.customer_state, d.days,
+                 (SELECT count(*) FROM aged a WHERE a.customer_state IS NOT DISTINCT FROM d.customer_state AND a.days >= d.days) AS n_at_risk,
+                 (SELECT count(*) FROM aged a WHERE a.customer_state IS NOT DISTINCT FROM d.customer_state AND a.days = d.days
+                                                    AND a.done) AS n_delivered
+          FROM (SELECT DISTINCT customer_state, days FROM aged WHERE done) d)
+SELECT customer_state, days, n_at_risk, n_delivered,
+       (SELECT product(1.0::DOUBLE - p.n_delivered / p.n_at_risk) FROM steps p
+        WHERE p.customer_state IS NOT DISTINCT FROM s.customer_state AND p.days <= s.days) AS undelivered_share
+FROM steps s
+"""
+
 LATE_DELIVERY_CAUSES_SQL = with_tables("latest_order_state", "clean_order_items") + """
 SELECT order_id, date_diff('day', order_estimated_delivery_date, order_delivered_customer_date) AS days_late,
        shipping_limit,

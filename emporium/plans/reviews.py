@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from emporium.functions.dates import hours_between, whole_days_between, year_month
 from emporium.functions.money import percentage
-from emporium.plans.shop import ShopTables
+from emporium.functions.text import words_of
+from emporium.operators.cleaning import dedup_rows, drop_export_index, parse_date_columns
+from emporium.plans.shop import DATE_COLUMNS, ShopTables
 from emporium.plans.cleaned_tables_sql import parsed, with_tables
 
 REVENUE = "decimal(29,2)"
@@ -83,6 +85,25 @@ def review_text_stats(reviews_with_comments: DataFrame) -> DataFrame:
             .orderBy("review_score"))
 
 
+def complaint_words(reviews_with_comments: DataFrame) -> DataFrame:
+    """How many low and other reviews hold each word, and the share of low ones among them.
+
+    Input is the review table with repeats removed but comments kept. A review is low with a
+    score of at most 2; one without a score doesn't count. It counts once for each word of
+    its title and message, in whatever case or Unicode form.
+    """
+    low = F.col("review_score") <= 2
+    words = F.array_distinct(F.concat(*[F.coalesce(words_of(c), F.array().cast("array<string>"))
+                                        for c in ("review_comment_title", "review_comment_message")]))
+    return (reviews_with_comments.filter("review_score IS NOT NULL").select("review_score", F.explode(words).alias("word"))
+            .groupBy("word").agg(F.count_if(low).alias("n_low"), F.count_if(~low).alias("n_other"))
+            .withColumn("low_pct", percentage("n_low", F.col("n_low") + F.col("n_other"))))
+
+
+def run_complaint_words(spark: SparkSession, root: str) -> DataFrame:
+    return complaint_words(_with_comments(spark, root))
+
+
 def run_review_score_distribution(spark: SparkSession, root: str) -> DataFrame:
     return review_score_distribution(ShopTables(spark, root).valid_reviews)
 
@@ -144,12 +165,14 @@ LEFT JOIN (SELECT so.seller_id, avg(v.review_score) AS avg_review_score
 """
 
 
-def run_review_text_stats(spark: SparkSession, root: str) -> DataFrame:
-    from emporium.operators.cleaning import dedup_rows, drop_export_index, parse_date_columns
-    from emporium.plans.shop import DATE_COLUMNS
+def _with_comments(spark: SparkSession, root: str) -> DataFrame:
+    """The reviews with repeats removed and their comments kept."""
     raw = ShopTables(spark, root).raw("order_reviews")
-    return review_text_stats(dedup_rows(parse_date_columns(drop_export_index(raw),
-                                                           DATE_COLUMNS["order_reviews"])))
+    return dedup_rows(parse_date_columns(drop_export_index(raw), DATE_COLUMNS["order_reviews"]))
+
+
+def run_review_text_stats(spark: SparkSession, root: str) -> DataFrame:
+    return review_text_stats(_with_comments(spark, root))
 
 
 REVIEW_TEXT_STATS_SQL = """
@@ -164,3 +187,15 @@ SELECT review_score, count(*) AS n_reviews, count(review_comment_title) AS n_wit
        100.0 * count(review_comment_message) / count(*) AS message_pct
 FROM reviews GROUP BY review_score
 """
+
+COMPLAINT_WORDS_SQL = """
+WITH reviews AS (SELECT DISTINCT review_id, order_id, review_score, review_comment_title AS title, review_comment_message AS message, """ + parsed(
+    "review_creation_date") + " AS c, " + parsed("review_answer_timestamp") + r""" AS a FROM order_reviews),
+words AS (SELECT review_score, unnest(list_distinct(list_concat(
+              regexp_extract_all(nfc_normalize(lower(nfc_normalize(coalesce(title, '')))), '\p{L}[\p{L}\p{M}]*'),
+              regexp_extract_all(nfc_normalize(lower(nfc_normalize(coalesce(message, '')))), '\p{L}[\p{L}\p{M}]*')))) AS word
+          FROM reviews WHERE review_score IS NOT NULL)
+SELECT word, count(*) FILTER (WHERE review_score <= 2) AS n_low, count(*) FILTER (WHERE review_score > 2) AS n_other,
+       100.0 * count(*) FILTER (WHERE review_score <= 2) / count(*) AS low_pct
+FROM words GROUP BY word
+"""

@@ -47,9 +47,17 @@ def read_table(spark: SparkSession, name: str, jdbc_url: str | None = None,
     return spark.table(name)
 
 
+def count_query(name: str) -> str:
+    """A derived table with the number of rows of ``name``, for a database to count itself."""
+    return f"(SELECT COUNT(*) AS n_rows FROM {name}) counted"
+
+
 def count_table(spark: SparkSession, name: str, jdbc_url: str | None = None,
                 jdbc_properties: dict | None = None) -> DataFrame:
-    """One row (table_name, n_rows) counted by reading the table back."""
-    return (read_table(spark, name, jdbc_url, jdbc_properties)
+    """One row (table_name, n_rows); a database counts its own table, and only the count is read."""
+    if jdbc_url:
+        counted = read_table(spark, count_query(name), jdbc_url, jdbc_properties)
+        return counted.select(F.lit(name).alias("table_name"), F.col(counted.columns[0]).cast("bigint").alias("n_rows"))
+    return (read_table(spark, name)
             .agg(F.count(F.lit(1)).alias("n_rows"))
             .select(F.lit(name).alias("table_name"), "n_rows"))

@@ -1,8 +1,9 @@
 """The streaming jobs.
 
 * ``order_state_upsert``: current state of every order (last snapshot by
-  export row number) kept as versioned Parquet folders; each micro-batch
-  merges into the previous version.
+  export row number). Each micro-batch stores the last snapshots among its own
+  rows; a reader takes the last of all. Now and then one batch stores the
+  whole state, so that readers start from there.
 * ``daily_order_counts``: per-batch partial counts by (purchase day, order);
   the result aggregates the partials, so late rows still count in their day.
 * ``reviews_monthly``: review rows deduplicated across batches by the
@@ -12,13 +13,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.functions.dates import year_month
-from emporium.operators.cleaning import drop_columns, drop_export_index, parse_date_columns
+from emporium.operators.cleaning import drop_columns, drop_export_index, keep_last_per_key, parse_date_columns
 from emporium.plans.orders import upsert_order_state
 from emporium.plans.shop import DATE_COLUMNS, REVIEW_COMMENT_COLUMNS
 from emporium.sources.files import is_file
@@ -32,6 +34,10 @@ STATE_COLUMNS = ("order_id", "customer_id", "order_status", "order_purchase_time
                  "order_delivered_customer_date", "order_estimated_delivery_date", "source_index")
 
 
+# Every so many micro-batches one stores the whole state.
+WHOLE_EVERY = 50
+
+
 @dataclass(frozen=True)
 class StreamPaths:
     """Folders of one streaming job: its output and its checkpoint."""
@@ -79,25 +85,36 @@ def order_state_upsert(spark: SparkSession, source: str, paths: StreamPaths,
     """Stream order snapshots into the current-state table; return it."""
     stream = read_table_stream(spark, source, "shop_orders", max_files_per_trigger)
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        prev = latest_before(spark, paths.output, batch_id)
-        current = spark.read.parquet(prev) if prev else None
-        merged = upsert_order_state(current, batch).select(*STATE_COLUMNS)
-        merged.write.mode("overwrite").parquet(batch_path(paths.output, batch_id))
-
-    _run(stream.writeStream.foreachBatch(merge_batch), paths.checkpoint)
+    _run(stream.writeStream.foreachBatch(store_snapshots(spark, paths.output)), paths.checkpoint)
     return current_order_state(spark, paths.output)
 
 
-def current_order_state(spark: SparkSession, output: str) -> DataFrame:
-    ids = committed_batches(spark, output)
+def store_snapshots(spark: SparkSession, output: str) -> Callable[[DataFrame, int], None]:
+    """What a micro-batch of order snapshots does: store the last one of each order.
+
+    The work follows the batch. A batch that runs again replaces its own folder by the same rows.
+    """
+    def store(batch: DataFrame, batch_id: int) -> None:
+        last = upsert_order_state(None, batch).select(*STATE_COLUMNS)
+        if (batch_id + 1) % WHOLE_EVERY == 0:
+            last = keep_last_per_key(current_order_state(spark, output, batch_id).unionByName(last), "order_id", "source_index")
+        last.write.mode("overwrite").parquet(batch_path(output, batch_id))
+
+    return store
+
+
+def current_order_state(spark: SparkSession, output: str, before: int | None = None) -> DataFrame:
+    """The current state of every order, after all micro-batches or those ``before`` one."""
+    ids = [i for i in committed_batches(spark, output) if before is None or i < before]
+    whole = max((i for i in ids if (i + 1) % WHOLE_EVERY == 0), default=0)
     if not ids:
         return spark.createDataFrame([], (
             "order_id string, customer_id string, order_status string, "
             "order_purchase_timestamp timestamp_ntz, order_approved_at timestamp_ntz, "
             "order_delivered_carrier_date timestamp_ntz, order_delivered_customer_date timestamp_ntz, "
             "order_estimated_delivery_date timestamp_ntz, source_index bigint"))
-    return spark.read.parquet(batch_path(output, ids[-1]))
+    stored = spark.read.parquet(*[batch_path(output, i) for i in ids if i >= whole])
+    return keep_last_per_key(stored, "order_id", "source_index").select(*STATE_COLUMNS)
 
 
 # ------------------------------------------------------------ daily counts

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from emporium.plans.deliveries import refresh_fact_months, store_fact_months
-from emporium.plans.facts import fact_order_items_left
+from emporium.plans.facts import fact_of_months, fact_order_items_left
 from emporium.plans.fulfilment import category_demand_forecast
 from emporium.plans.shop import ShopTables, clean_orders
 from frames import normalized
@@ -23,7 +24,8 @@ def test_refreshed_fact_equals_one_built_from_all_orders(spark, folder, request,
     store_fact_months(fact_order_items_left(t.clean_order_items, first, t.dim_customers, t.dim_sellers, t.dim_products), stored)
     whole = t.fact_order_items_left
     for again in (False, True):
-        report = refresh_fact_months(whole, orders.filter(F.col("index") >= start), stored).collect()
+        tables = t.clean_order_items, t.clean_orders, t.dim_customers, t.dim_sellers, t.dim_products
+        report = refresh_fact_months(partial(fact_of_months, *tables), orders.filter(F.col("index") >= start), stored).collect()
         kept = spark.read.schema(whole.schema).parquet(stored).select(*whole.columns)
         assert normalized(kept.collect()) == normalized(whole.collect())
         assert sum(r.rows_after for r in report) == whole.count()
@@ -34,7 +36,7 @@ def test_month_that_loses_its_last_line_is_emptied(spark, tmp_path):
     schema = "order_id string, item_total decimal(19,2), year_month string"
     store_fact_months(spark.createDataFrame([("a", None, "NaT")], schema), str(tmp_path / "fact"))
     new = spark.createDataFrame([("2023-05-01",)], "order_purchase_timestamp string")
-    report = refresh_fact_months(spark.createDataFrame([("a", None, "2023-05")], schema), new, str(tmp_path / "fact"))
+    report = refresh_fact_months(lambda months: spark.createDataFrame([("a", None, "2023-05")], schema), new, str(tmp_path / "fact"))
     assert {(r.year_month, r.rows_before, r.rows_after, r.revenue_after) for r in report.collect()} == {
         ("NaT", 1, 0, 0), ("2023-05", 0, 1, 0)}
 

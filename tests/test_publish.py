@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ from emporium.plans.publish import (
 )
 from emporium.plans.shop import ShopTables
 from emporium.sources.csv import read_csv_exact, write_csv
-from emporium.sources.sql_tables import count_table, read_table, write_table
+from emporium.sources.sql_tables import count_query, count_table, read_table, sink_compatible, write_table
 from frames import normalized
 
 SCHEMA = "id int, message string, at timestamp_ntz, value decimal(18,2), ratio double"
@@ -121,3 +122,22 @@ def test_partial_delivery_skips_outputs_without_their_tables(spark, sf_small, tm
     assert report["reviews_monthly"] == (False, None)
     assert report["dim_sellers"] == (True, ShopTables(spark, sf_small).dim_sellers.count())
     assert [tuple(r) for r in read_table(spark, "partial_test.reviews_monthly").collect()] == [("2020-01", 1.0, 7)]
+
+
+def test_a_database_gets_types_it_can_store_and_counts_its_own_rows(spark, monkeypatch):
+    """No database is needed: what would be sent to it is looked at instead."""
+    df = spark.sql("SELECT 1 AS id, TIMESTAMP_NTZ'2024-01-02 03:04:05' AS at, INTERVAL '1' DAY AS wait, 1.50BD AS price")
+    assert [f.dataType.simpleString() for f in sink_compatible(df, jdbc=True).schema.fields] == ["int", "timestamp", "string", "decimal(3,2)"]
+    assert sink_compatible(df).schema["at"].dataType == df.schema["at"].dataType
+    con = duckdb.connect()
+    con.execute("CREATE TABLE orders AS SELECT * FROM range(7)")
+    assert con.execute(f"SELECT * FROM {count_query('orders')}").fetchall() == [(7,)]
+    asked = []
+
+    def read(spark_, query, url, properties):
+        asked.append((query, url))
+        return spark.sql("SELECT CAST(7 AS DECIMAL(20,0)) AS N_ROWS")
+
+    monkeypatch.setattr("emporium.sources.sql_tables.read_table", read)
+    counted = count_table(spark, "orders", "jdbc:some:database")
+    assert [tuple(r) for r in counted.collect()] == [("orders", 7)] and asked == [(count_query("orders"), "jdbc:some:database")]
