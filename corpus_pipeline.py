@@ -3,6 +3,10 @@
 Toxic documents go, one document of each group of near duplicates stays, benchmark
 passages are cut out, sources are mixed to their target weights, and the mix is written as
 token files. Each stage reads what the one before has stored.
+
+All stages but the last keep the columns of the documents, further ones among them. Repeated
+rows are documents of their own until the near duplicates go. Tables without rows, and labels
+or a benchmark without any, are fine.
 """
 
 from __future__ import annotations
@@ -16,27 +20,28 @@ from emporium.llm.mixing import mixed_texts
 from emporium.llm.near_texts import without_near_texts
 from emporium.llm.token_files import END_OF_TEXT, read_token_files, token_id, write_token_files
 from emporium.llm.toxicity import learn_toxicity, with_labels, without_toxic
-from emporium.session import saved, scratch_dir
+from emporium.session import scratch_dir
+from emporium.sources.files import file_system
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that a model learned from ``labels`` does not find toxic."""
+    """Documents that a model learned from ``labels`` does not find toxic; texts without words stay."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     return without_toxic(docs, learn_toxicity(with_labels(docs, labels)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates; texts without words have none, and stay."""
     return without_near_texts(docs)
 
 
 def cut_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages of ``benchmark``."""
+    """Documents without passages of ``benchmark``; those that are mostly such passages go."""
     return remove_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Stretches of the documents, with each source as often as its weight asks for."""
+    """Stretches of the documents, with each source as often as its weight asks for; texts without words give none."""
     return mixed_texts(docs)
 
 
@@ -58,8 +63,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents under ``sf_dir``; returns what the last one does."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    """All stages over the documents under ``sf_dir``; returns what the last one does.
+
+    What a stage has stored is removed once the next one is done with it.
+    """
+    docs, stored = spark.read.parquet(f"{sf_dir}/documents.parquet"), None
     for name, stage in STAGES:
-        docs = saved(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        result, folder = stage(spark, docs, sf_dir), scratch_dir(spark, name.replace(" ", "-"))
+        result.write.parquet(folder)
+        docs = spark.read.schema(result.schema).parquet(folder)
+        if stored:
+            files, path = file_system(spark, stored)
+            files.delete(path, True)
+        stored = folder
     return docs
