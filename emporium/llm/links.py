@@ -29,12 +29,27 @@ def shared_buckets(nodes: DataFrame) -> DataFrame:
     Returns node and wanted (an array of buckets); nodes without any are left out.
     """
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
-    kept = (members.groupBy("bucket")
+    return wanted_by_node(members.join(different_buckets(bucket_sizes(members)), "bucket"))
+
+
+def bucket_sizes(members: DataFrame) -> DataFrame:
+    """The buckets of several nodes: bucket, n (its nodes) and who (equal for the very same nodes).
+
+    ``members`` has node and bucket.
+    """
+    return (members.groupBy("bucket")
             .agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("who"))
-            .filter("n > 1")
-            .groupBy("n", "who").agg(F.min("bucket").alias("bucket")))
-    return (members.join(kept.select("bucket", "n"), "bucket")
-            .groupBy("node").agg(F.collect_set(F.struct("bucket", "n")).alias("wanted")))
+            .filter("n > 1"))
+
+
+def different_buckets(sizes: DataFrame) -> DataFrame:
+    """bucket and n of one bucket for each set of nodes, from :func:`bucket_sizes`."""
+    return sizes.groupBy("n", "who").agg(F.min("bucket").alias("bucket")).select("bucket", "n")
+
+
+def wanted_by_node(members: DataFrame) -> DataFrame:
+    """node and wanted, all buckets of a node with their sizes, from rows of node, bucket and n."""
+    return members.groupBy("node").agg(F.collect_set(F.struct("bucket", "n")).alias("wanted"))
 
 
 def _dealt(nodes: DataFrame, *columns: str) -> DataFrame:
@@ -176,12 +191,14 @@ def joined_groups(links: DataFrame) -> DataFrame:
         mark = now
 
 
-def linked_groups(signed: DataFrame, similar: Similar, item: Column, id_name: str, may_link: Similar | None = None) -> DataFrame:
+def linked_groups(signed: DataFrame, similar: Similar, item: Column, id_name: str, may_link: Similar | None = None,
+                  choose: Callable[[DataFrame], DataFrame] = shared_buckets) -> DataFrame:
     """Groups the rows of ``signed`` by the links that ``similar`` finds between them.
 
     ``signed`` is a stored table of record (a struct with the id), row (a number of
     its own for each row), copy (equal for equal contents, NULL for rows that link
-    with nothing) and buckets. Equal contents are compared once, as one node.
+    with nothing) and buckets. Equal contents are compared once, as one node, in the
+    buckets that ``choose`` picks for it.
 
     Returns record, n_links (other rows linked directly), group_id (the smallest id
     in the group, NULL only if none of its rows has one) and kept (true for one row
@@ -193,7 +210,7 @@ def linked_groups(signed: DataFrame, similar: Similar, item: Column, id_name: st
         F.min("row").alias("node"), F.count("*").alias("copies"), F.min(order).alias("first")), "contents")
     columns = ["buckets", item.alias("item"), *["sketch"] * bool(may_link)]
     nodes = signed.select(F.col("row").alias("node"), *columns).join(contents.select("node", "copies"), "node")
-    wanted = shared_buckets(nodes.select("node", "buckets"))
+    wanted = choose(nodes.select("node", "buckets"))
     if may_link:
         wanted = sent_if_small(likely_buckets(nodes.select("node", "sketch").join(wanted, "node"), may_link), "likely-buckets")
     found = saved(links_in_buckets(nodes.join(wanted, "node"), similar), "found-links")

@@ -1,13 +1,17 @@
 """Groups of near-duplicate texts: a join of documents on the Jaccard similarity of word n-grams.
 
-Each document gets several signatures of MinHash values. A signature is a path in a
-prefix tree; documents that share a long enough prefix in any tree are compared by
-their exact sets of n-grams.
+An LSH forest finds the pairs: each document gets several signatures of MinHash values,
+and each signature is a path in a prefix tree of its own. Documents below one node of a tree
+are compared by their exact sets of n-grams. The shorter the prefixes, the fewer trees find
+the wanted share of the pairs, but the more unrelated documents meet. So each document's
+prefixes are as short as its company allows: long ones only where many share the short ones.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from emporium.llm.links import linked_groups
+from emporium.llm.links import bucket_sizes, different_buckets, linked_groups, wanted_by_node
 from emporium.llm.shared import folded_words
 from emporium.session import saved
 
@@ -24,7 +28,10 @@ WORDS = 5
 SIMILARITY = 0.8
 TREES = 16
 DEPTH = 8
-RECALL = 0.995
+# Share of the pairs exactly at the wanted similarity that meet below a node; closer pairs do more often.
+RECALL = 0.998
+# Texts below a node from which on longer prefixes are worth their trees.
+CROWD = 16
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -41,6 +48,13 @@ def prefix_length(similarity: float, trees: int = TREES, depth: int = DEPTH, rec
     return length
 
 
+def forest_steps(similarity: float, recall: float = RECALL) -> list[tuple[int, int]]:
+    """Lengths of prefixes, from short to long, each with the trees it needs to find ``recall`` of the pairs."""
+    longest = prefix_length(similarity, recall=recall)
+    return [(length, math.ceil(math.log(1 - recall) / math.log(1 - similarity ** length)) if similarity < 1 else 1)
+            for length in sorted({min(2, longest), (longest + 2) // 2, longest})]
+
+
 def _shingles(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all n-grams of non-empty word lists, and where each list's begin.
 
@@ -60,18 +74,46 @@ def _shingles(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     return mixed[inside[:len(mixed)]], np.concatenate([[0], (sizes - WORDS + 1).cumsum()[:-1]])
 
 
-def _paths(texts: list[list[bytes]], length: int) -> np.ndarray:
-    """One number per document and tree for the prefix of its path."""
+def _paths(texts: list[list[bytes]], steps: list[tuple[int, int]]) -> np.ndarray:
+    """The nodes of each document: for each step, one number for each of its trees."""
     shingles, starts = _shingles(texts)
     factors = np.random.default_rng(1).integers(0, 1 << 63, (TREES, DEPTH), np.uint64) * np.uint64(2) + np.uint64(1)
-    paths = np.empty((len(texts), TREES), np.uint64)
-    for tree in range(TREES):
+    nodes = {}
+    for tree in range(max(trees for _, trees in steps)):
         path = np.full(len(texts), tree + 1, np.uint64)
-        for factor in factors[tree, :length]:
-            path = (path ^ np.minimum.reduceat(shingles * factor, starts)) * _ODD
+        for length in range(1, 1 + max(length for length, trees in steps if trees > tree)):
+            path = (path ^ np.minimum.reduceat(shingles * factors[tree, length - 1], starts)) * _ODD
             path ^= path >> np.uint64(31)
-        paths[:, tree] = path
-    return paths.view(np.int64)
+            nodes[length, tree] = path
+    return np.stack([nodes[length, tree] for length, trees in steps for tree in range(trees)], axis=1).view(np.int64)
+
+
+def forest_nodes(documents: DataFrame, steps: list[tuple[int, int]]) -> DataFrame:
+    """For each document the nodes of the trees below which it has to be compared with others.
+
+    ``documents`` has node (the document's number) and buckets (its tree nodes, as ``steps``
+    lists them). A prefix may be shortened for as long as no more than ``CROWD`` texts share it.
+    The groups only grow on the way, so the shortest prefixes are looked at first, and
+    only documents with a crowded one among them go on to longer ones. The longest
+    still find the wanted share of the pairs, and are taken however many share them.
+
+    Two documents meet at the step where the first of them stops: all its groups there are
+    compared. Returns node and wanted, as :func:`emporium.llm.links.shared_buckets` does.
+    """
+    found, first = [], 1
+    for step, (_, trees) in enumerate(steps, 1):
+        members = documents.select("node", F.explode(F.slice("buckets", first, trees)).alias("bucket"))
+        first += trees
+        if step == len(steps):
+            found.append(members.join(different_buckets(bucket_sizes(members)), "bucket"))
+            break
+        sizes = saved(bucket_sizes(members), "tree-nodes")
+        found.append(members.join(different_buckets(sizes.filter(F.col("n") <= CROWD)), "bucket"))
+        crowded = members.join(sizes.filter(F.col("n") > CROWD).select("bucket"), "bucket").select("node").distinct()
+        documents = saved(documents.join(crowded, "node", "left_semi"), "crowded-texts")
+        if documents.isEmpty():
+            break
+    return wanted_by_node(reduce(DataFrame.unionByName, found))
 
 
 def similar_texts(texts: list[str], similarity: float = SIMILARITY) -> tuple[np.ndarray, np.ndarray]:
@@ -112,7 +154,7 @@ def group_near_texts(docs: DataFrame, similarity: float = SIMILARITY) -> DataFra
     if no document in it has one) and kept (true for one document of each group:
     that of the smallest doc_id).
     """
-    length = prefix_length(similarity)
+    steps = forest_steps(similarity)
     rows = docs.select(F.struct("*").alias("record"), F.monotonically_increasing_id().alias("row"))
     schema = T.StructType([*rows.schema.fields, T.StructField("copy", T.BinaryType()),
                            T.StructField("buckets", T.ArrayType(T.LongType()))])
@@ -125,7 +167,7 @@ def group_near_texts(docs: DataFrame, similarity: float = SIMILARITY) -> DataFra
                 full = [i for i, w in enumerate(words) if w]
                 buckets: list[np.ndarray | None] = [None] * len(words)
                 if full:
-                    for i, paths in zip(full, _paths([words[i] for i in full], length)):
+                    for i, paths in zip(full, _paths([words[i] for i in full], steps)):
                         buckets[i] = paths
                 copies = [xxhash.xxh3_128_digest(b" ".join(w)) if w else None for w in words]
                 yield pa.RecordBatch.from_arrays(
@@ -133,7 +175,8 @@ def group_near_texts(docs: DataFrame, similarity: float = SIMILARITY) -> DataFra
                     names=schema.names)
 
     signed = saved(rows.mapInArrow(sign, schema), "signed-texts")
-    return linked_groups(signed, lambda texts: similar_texts(texts, similarity), F.col("record.text"), "doc_id")
+    return linked_groups(signed, lambda texts: similar_texts(texts, similarity), F.col("record.text"), "doc_id",
+                         choose=lambda documents: forest_nodes(documents, steps))
 
 
 def without_near_texts(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
