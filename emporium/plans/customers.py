@@ -8,6 +8,8 @@ current order state reached through any of the person's customer ids.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,12 +100,20 @@ def customers_by_state(customers: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 def approx_distinct_persons_monthly(po: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Approximate distinct buying persons per purchase month (HyperLogLog++,
-    relative standard deviation ``rsd``); orders are counted exactly."""
+    """Approximate distinct buying persons per purchase month (HyperLogLog,
+    relative standard deviation at most ``rsd``); orders are counted exactly.
+
+    Each order is brought together first and counted with its first person. A distinct
+    count beside the estimate would keep a sketch of many kilobytes for every order.
+    """
+    sketch_size = math.ceil(2 * math.log2(1.04 / rsd))
     bought = po.filter(F.col("order_purchase_timestamp").isNotNull())
-    return (bought.groupBy(year_month("order_purchase_timestamp", null_label=None).alias("year_month"))
-            .agg(F.approx_count_distinct("customer_unique_id", rsd).alias("n_persons_approx"),
-                 F.count_distinct("order_id").alias("n_orders"))
+    orders = (bought.groupBy(year_month("order_purchase_timestamp", null_label=None).alias("year_month"), "order_id")
+              .agg(F.collect_set("customer_unique_id").alias("persons")))
+    return (orders.select("year_month", F.posexplode("persons").alias("place", "person"))
+            .groupBy("year_month")
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("person", sketch_size)).alias("n_persons_approx"),
+                 F.count_if(F.col("place") == 0).alias("n_orders"))
             .orderBy("year_month"))
 
 

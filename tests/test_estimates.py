@@ -39,6 +39,17 @@ def test_approx_distinct_persons_within_two_percent(spark, sf_mid):
         assert row["n_persons_approx"] <= orders * 1.02
 
 
+def test_persons_are_estimated_with_one_sketch_a_month_not_one_an_order(spark):
+    """An order of two persons counts once; no grouping by order holds a sketch."""
+    po = spark.sql("""SELECT concat('p', id % 40) AS customer_unique_id, concat('o', id DIV 2) AS order_id,
+                             TIMESTAMP_NTZ'2024-01-05 00:00:00' AS order_purchase_timestamp FROM range(100)""")
+    monthly = customers.approx_distinct_persons_monthly(po)
+    assert [tuple(r) for r in monthly.collect()] == [("2024-01", 40, 50)]
+    plan = monthly._jdf.queryExecution().executedPlan().toString()
+    sketches = [line for line in plan.splitlines() if ("hll" in line or "approx_count_distinct" in line) and "keys=" in line]
+    assert sketches and not [line for line in sketches if "order_id" in line.split("functions=")[0]]
+
+
 def test_approx_delivery_percentiles_rank_error_within_one_percent(spark, sf_mid):
     got = {r["year_month"]: r for r in sketches.run_approx_delivery_percentiles(spark, sf_mid).collect()}
     rows = duck_connection(sf_mid).execute(with_tables("fact_order_items") + """
