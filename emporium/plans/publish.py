@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from emporium.operators.profiling import column_profile
 from emporium.plans import audits, metrics
+from emporium.plans.facts import fact_order_items
 from emporium.plans.profiles import available_tables, stages_ready
 from emporium.plans.shop import ShopTables
 from emporium.plans.cleaned_tables_sql import with_tables
@@ -42,6 +43,10 @@ OUTPUT_SOURCES: dict[str, tuple[str, ...]] = {
     "orders_customers": ("shop_orders", "customers"), "orders_payments": ("shop_orders", "order_pymts"),
 }
 
+# Cleaned tables that more than one output is made from, by their raw table.
+SHARED_TABLES = {"shop_orders": "clean_orders", "customers": "dim_customers", "sellers": "dim_sellers",
+                 "products": "dim_products"}
+
 # Columns that identify a row of each output; an export stops when one of
 # them is entirely empty.
 OUTPUT_KEYS: dict[str, tuple[str, ...]] = {
@@ -160,10 +165,22 @@ def manifest_outputs(t: ShopTables, fact: DataFrame | None = None,
 
 
 def stored_outputs(t: ShopTables, names: Collection[str] = MANIFEST) -> dict[str, DataFrame]:
-    """The named outputs, each computed once and stored in types that both sinks take."""
-    fact = saved(sink_compatible(t.fact_order_items), "fact_order_items") if "fact_order_items" in names else None
-    return {name: df if df is fact else saved(sink_compatible(df), name)
-            for name, df in manifest_outputs(t, fact, names).items()}
+    """The named outputs, each computed once and stored in types that both sinks take.
+
+    The cleaned tables that several outputs need are stored before, and the fact starts
+    from the stored audit of orders and customers.
+    """
+    sources = {source for name in names for source in OUTPUT_SOURCES[name]}
+    t.store(*[table for source, table in SHARED_TABLES.items() if source in sources])
+    done = {name: getattr(t, name) for name in SHARED_TABLES.values() if name in names}
+    if "orders_customers" in names:
+        done["orders_customers"] = saved(audits.orders_customers(t.clean_orders, t.dim_customers), "orders_customers")
+    if "fact_order_items" in names:
+        fact = fact_order_items(t.clean_order_items, t.clean_orders, t.dim_customers, t.dim_sellers, t.dim_products,
+                                done.get("orders_customers"))
+        done["fact_order_items"] = saved(sink_compatible(fact), "fact_order_items")
+    return {name: done[name] if name in done else saved(sink_compatible(df), name)
+            for name, df in manifest_outputs(t, done.get("fact_order_items"), names).items()}
 
 
 def publish_delivered(spark: SparkSession, root: str, target: PublishTarget, absent: Collection[str] = ()) -> DataFrame:

@@ -23,6 +23,7 @@ from emporium.plans.publish import (
     read_back_counts,
     reconcile_exports,
     run_table_export,
+    stored_outputs,
 )
 from emporium.plans.shop import ShopTables
 from emporium.sources.csv import read_csv_exact, write_csv
@@ -102,6 +103,13 @@ def test_publishing_again_replaces_both_copies(spark, tmp_path):
             ("csv", want), ("table", want)}
 
 
+def test_outputs_start_from_cleaned_tables_computed_once(spark, sf_small):
+    t = ShopTables(spark, sf_small)
+    stored_outputs(t, ("orders_customers", "orders_payments"))
+    for table in (t.clean_orders, t.dim_customers):
+        assert "Aggregate" not in table._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_table_export_leaves_published_tables_and_skips_absent_input(spark, sf_small, tmp_path):
     published = spark.createDataFrame([("2020-01", 1.0, 7)], "year_month string, avg_review_score double, review_count long")
     publish_outputs(spark, {"reviews_monthly": published}, PublishTarget(str(tmp_path / "publish")))
