@@ -33,7 +33,7 @@ def write_table(df: DataFrame, name: str, location: str | None = None,
         sink_compatible(df, jdbc=True).write.jdbc(
             jdbc_url, name, mode="overwrite", properties=jdbc_properties or {})
         return
-    writer = sink_compatible(df).write.mode("overwrite").format("parquet")
+    writer = sink_compatible(df).write.mode("overwrite").format("parquet").option("compression", "zstd")
     if location:
         writer = writer.option("path", location)
     writer.saveAsTable(name)
