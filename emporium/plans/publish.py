@@ -12,7 +12,7 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.operators.profiling import column_profile
@@ -217,20 +217,30 @@ def etl_full_run(spark: SparkSession, root: str, target: PublishTarget) -> DataF
                    for n in MANIFEST])
 
 
+def _digest(df: DataFrame) -> Column:
+    """16 bytes that are equal for equal rows."""
+    return F.unhex(F.md5(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), {"ignoreNullFields": "false"})))
+
+
 def reconcile_exports(spark: SparkSession, names, target: PublishTarget) -> DataFrame:
     """Compare the CSV and table copies of each output: header order and rows
-    as multisets (``exceptAll`` both ways)."""
+    as multisets.
+
+    Only a digest of each row is shuffled, once for both directions.
+    """
     parts = []
     for name in names:
         table = read_published(spark, name, target)
         header = spark.read.options(header="true", multiLine="true", escape='"').csv(
             target.csv_path(name)).columns
         csv = read_csv_exact(spark, target.csv_path(name), table.schema)
-        csv_only = csv.exceptAll(table).agg(F.count(F.lit(1))).scalar()
-        table_only = table.exceptAll(csv).agg(F.count(F.lit(1))).scalar()
-        parts.append(spark.range(1).select(
-            F.lit(name).alias("output_name"), F.lit(header == table.columns).alias("header_match"),
-            csv_only.alias("csv_only"), table_only.alias("table_only")))
+        surplus = (csv.select(_digest(csv).alias("row"), F.lit(1).alias("n"))
+                   .unionByName(table.select(_digest(table).alias("row"), F.lit(-1).alias("n")))
+                   .groupBy("row").agg(F.sum("n").alias("n")))
+        parts.append(surplus.agg(F.coalesce(F.sum(F.greatest("n", F.lit(0))), F.lit(0)).alias("csv_only"),
+                                 F.coalesce(F.sum(F.greatest(-F.col("n"), F.lit(0))), F.lit(0)).alias("table_only"))
+                     .select(F.lit(name).alias("output_name"), F.lit(header == table.columns).alias("header_match"),
+                             F.col("csv_only").cast("bigint"), F.col("table_only").cast("bigint")))
     return _union(parts)
 
 

@@ -103,6 +103,17 @@ def test_publishing_again_replaces_both_copies(spark, tmp_path):
             ("csv", want), ("table", want)}
 
 
+def test_reconciliation_counts_surplus_rows_and_shuffles_only_digests(spark, tmp_path):
+    target = PublishTarget(str(tmp_path / "publish"), database="reconcile_test")
+    df = spark.createDataFrame(ROWS, SCHEMA)
+    publish_outputs(spark, {"notes": df}, target)
+    write_csv(df.filter("id > 2").union(df.filter("id = 6")), target.csv_path("notes"))
+    report = reconcile_exports(spark, ["notes"], target)
+    assert [tuple(r) for r in report.collect()] == [("notes", True, 1, 2)]
+    plan = report._jdf.queryExecution().toString()
+    assert "hashpartitioning(row" in plan and "hashpartitioning(id" not in plan
+
+
 def test_outputs_start_from_cleaned_tables_computed_once(spark, sf_small):
     t = ShopTables(spark, sf_small)
     stored_outputs(t, ("orders_customers", "orders_payments"))
