@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -150,6 +151,38 @@ def test_semi_and_anti_join_match_null_and_never_duplicate(spark):
     assert anti_join(df, other, "k").collect() == [("b",)]
 
 
+@pytest.fixture
+def large_tables(spark):
+    """Small tables are joined as if they were too large to be sent to every task."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def run_plan(df):
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan[:plan.index("Initial Plan")]
+
+
+@pytest.mark.parametrize("indicator", [True, False])
+def test_full_merge_shuffles_the_right_table_once(spark, sf_small, large_tables, indicator):
+    orders, customers = (spark.read.parquet(f"{sf_small}/{t}.parquet").drop("index") for t in ("shop_orders", "customers"))
+    plan = run_plan(merge(orders, customers, "customer_id", indicator=indicator))
+    assert plan.count("ReusedExchange") == 1
+    assert plan.count("- Exchange hashpartitioning") == 3  # orders, customers and the distinct keys of orders
+
+
+def test_joins_tell_empty_text_from_null_and_take_keys_of_other_types(spark):
+    for kind, values in (("string", ("", "a")), ("int", (0, 1)), ("date", (dt.date(1970, 1, 1), dt.date(2020, 1, 1)))):
+        left = spark.createDataFrame([(values[0],), (values[1],)], f"k {kind}")
+        right = spark.createDataFrame([(None, 1), (values[1], 2)], f"k {kind}, v int")
+        assert {(r.k, r.v, r._merge) for r in merge(left, right, "k").collect()} == {
+            (values[0], None, "left_only"), (values[1], 2, "both"), (None, 1, "right_only")}
+        assert [r.k for r in semi_join(left, right, "k").collect()] == [values[1]]
+        assert [r.v for r in anti_join(right, left, "k").collect()] == [1]
+
+
 def test_merge_suffixes_clashing_columns(spark):
     left = spark.createDataFrame([("a", 1)], "k string, v int")
     right = spark.createDataFrame([("a", 2)], "k string, v int")
