@@ -173,6 +173,12 @@ def test_full_merge_shuffles_the_right_table_once(spark, sf_small, large_tables,
     assert plan.count("- Exchange hashpartitioning") == 3  # orders, customers and the distinct keys of orders
 
 
+def test_semi_and_anti_join_shuffle_distinct_keys_once(spark, sf_small, large_tables):
+    orders, items = (spark.read.parquet(f"{sf_small}/{t}.parquet") for t in ("shop_orders", "order_items"))
+    for join in (semi_join, anti_join):
+        assert run_plan(join(items, orders, "order_id")).count("- Exchange hashpartitioning") == 2
+
+
 def test_joins_tell_empty_text_from_null_and_take_keys_of_other_types(spark):
     for kind, values in (("string", ("", "a")), ("int", (0, 1)), ("date", (dt.date(1970, 1, 1), dt.date(2020, 1, 1)))):
         left = spark.createDataFrame([(values[0],), (values[1],)], f"k {kind}")
