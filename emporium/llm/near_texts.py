@@ -10,6 +10,7 @@ prefixes are as short as its company allows: long ones only where many share the
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
 from functools import reduce
 
@@ -116,9 +117,20 @@ def forest_nodes(documents: DataFrame, steps: list[tuple[int, int]]) -> DataFram
     return wanted_by_node(reduce(DataFrame.unionByName, found))
 
 
+@F.arrow_udf(T.BinaryType())
+def packed_words(texts: pa.Array) -> pa.Array:
+    """The words of each text, compressed: what is left to shuffle of a text that is to be compared."""
+    return pa.array([zlib.compress(b" ".join(folded_words(t)), 4) for t in texts.to_pylist()], pa.binary())
+
+
 def similar_texts(texts: list[str], similarity: float = SIMILARITY) -> tuple[np.ndarray, np.ndarray]:
     """Positions of the pairs whose sets of n-grams have at least this Jaccard similarity."""
-    shingles, starts = _shingles([folded_words(t) for t in texts])
+    return _similar([folded_words(t) for t in texts], similarity)
+
+
+def _similar(texts: list[list[bytes]], similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`similar_texts` for texts cut into words."""
+    shingles, starts = _shingles(texts)
     owner = np.repeat(np.arange(len(texts)), np.diff([*starts, len(shingles)]))
     order = np.lexsort((shingles, owner))
     shingles, owner = shingles[order], owner[order]
@@ -175,7 +187,8 @@ def group_near_texts(docs: DataFrame, similarity: float = SIMILARITY) -> DataFra
                     names=schema.names)
 
     signed = saved(rows.mapInArrow(sign, schema), "signed-texts")
-    return linked_groups(signed, lambda texts: similar_texts(texts, similarity), F.col("record.text"), "doc_id",
+    return linked_groups(signed, lambda packed: _similar([zlib.decompress(p).split() for p in packed], similarity),
+                         packed_words("record.text"), "doc_id",
                          choose=lambda documents: forest_nodes(documents, steps))
 
 

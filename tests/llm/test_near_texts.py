@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import random
+import zlib
 
 import pytest
 
 from emporium.llm import links
-from emporium.llm.near_texts import group_near_texts, prefix_length, similar_texts, without_near_texts
+from emporium.llm.near_texts import group_near_texts, packed_words, prefix_length, similar_texts, without_near_texts
 from emporium.llm.shared import folded_words
 
 
@@ -63,6 +64,18 @@ def test_similar_texts_is_exact():
                    if i < j and len(a & b) >= 0.8 * len(a | b)}
 
 
+def test_only_compressed_words_are_shuffled_for_the_comparison(spark, monkeypatch):
+    docs, seen = made_up(5), []
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    for text, packed in frame.filter("text IS NOT NULL").select("text", packed_words("text")).collect():
+        assert zlib.decompress(packed).split() == folded_words(text)
+        assert len(text) < 200 or len(packed) < 0.8 * len(text)
+    compare = links.links_in_buckets
+    monkeypatch.setattr(links, "links_in_buckets", lambda nodes, similar: seen.append(nodes.schema["item"].dataType.typeName()) or compare(nodes, similar))
+    group_near_texts(frame)
+    assert seen == ["binary"]
+
+
 def test_repeated_and_missing_ids(spark):
     text = "a text of more than five words here"
     rows = [(None, text), (4, text), (4, text), (None, "alone with some other words in it"), (9, None)]
