@@ -20,7 +20,6 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emporium.llm.shared import sent_if_small
 from emporium.session import saved, scratch_dir
 
 LEAST = 100
@@ -34,6 +33,9 @@ BLOCK_BYTES = 8_000_000
 # Frequent phrases are looked up by a hash of this many bits, one byte for each value. Should
 # two share a value, more is counted than need be, but nothing is missed.
 SLOT_BITS = 24
+# Before counts are summed up, most phrases that cannot be frequent are told by a hash of this many
+# bits, one bit for each value. The table of bits is sent to every task; its size is fixed.
+MARK_BITS = 25
 
 _NEVER = 255
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -123,16 +125,28 @@ def _count_step(blocks: DataFrame, sent: Broadcast, step: int, shards: int, long
             .groupBy("lang", "phrase", "slot").agg(F.sum("n").alias("n")))
 
 
+def _likely_counts(steps: list[DataFrame], least: int, shards: int) -> DataFrame:
+    """The counts of these steps without most phrases that occur less than ``least`` times over all of them.
+
+    A phrase is counted in no more than ``shards`` steps, so a frequent one has its fair share of
+    occurrences in one of them. The phrases that do are marked, and counts that meet no mark are left out.
+    """
+    counts = reduce(DataFrame.unionByName, steps)
+    place = F.xxhash64("lang", "phrase")
+    cell, bit = F.shiftrightunsigned(place, 64 - MARK_BITS + 6), place.bitwiseAND(F.lit(63)).cast("int")
+    marks = (counts.filter(F.col("n") * shards >= least).groupBy(cell.alias("cell"))
+             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("marks")))
+    return counts.withColumn("cell", cell).join(F.broadcast(marks), "cell").filter(F.getbit("marks", bit) == 1).select(counts.columns)
+
+
 def _frequent_slots(steps: list[DataFrame], least: int) -> np.ndarray:
     """The slots of the phrases that are frequent over these steps, as one truth value for each.
 
-    Such a phrase has at least its fair share of occurrences in one of the steps, so only
-    phrases that do are summed up. Bitmaps of 4 KB reach the driver.
+    Bitmaps of 4 KB reach the driver.
     """
     slot = F.col("slot") + 1
-    counts = reduce(DataFrame.unionByName, steps).filter("slot IS NOT NULL")
-    likely = sent_if_small(counts.filter(F.col("n") * len(steps) >= least).select("lang", "phrase").distinct(), "likely-phrases")
-    rows = (counts.join(likely, ["lang", "phrase"], "left_semi").groupBy("lang", "phrase", "slot").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+    rows = (_likely_counts([s.filter("slot IS NOT NULL") for s in steps], least, len(steps))
+            .groupBy("lang", "phrase", "slot").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
             .groupBy(F.bitmap_bucket_number(slot).alias("bucket"))
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect())
     found = np.zeros(1 << SLOT_BITS, bool)
@@ -164,7 +178,7 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
         if joining.any():
             latest = len(steps)
             since[joining] = latest
-    return saved(reduce(DataFrame.unionByName, steps).groupBy("lang", "phrase").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+    return saved(_likely_counts(steps, least, shards).groupBy("lang", "phrase").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
                  .select("lang", F.size(F.split("phrase", " ")).alias("length"), "phrase", "n"), "frequent-phrases")
 
 

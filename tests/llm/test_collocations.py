@@ -79,5 +79,13 @@ def test_ranking_matches_a_full_count(spark, least, most):
     assert sorted(map(tuple, got)) == sorted(by_hand(docs, least, most=most)[1])
 
 
+def test_rare_phrases_are_left_out_before_counts_are_summed_up(spark):
+    rare = spark.range(20_000).selectExpr("'en' lang", "concat('rare ', id) phrase", "CAST(id % 4 AS BIGINT) n")
+    steps = [rare.union(spark.createDataFrame([("en", "often", 4), ("fr", "once more", n)], rare.schema)) for n in (1, 9)]
+    left = collocations._likely_counts(steps, 10, 2)
+    assert left.columns == rare.columns and left.count() < 200
+    assert sorted(tuple(r) for r in left.filter("phrase NOT LIKE 'rare%'").collect()) == [("fr", "once more", 1), ("fr", "once more", 9)]
+
+
 def test_no_documents(spark):
     assert find_collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
