@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emporium.llm.shared import sent_if_small
+from emporium.llm.shared import likely_matches, sent_if_small
 from emporium.session import saved
 
 
@@ -208,12 +208,15 @@ def linked_groups(signed: DataFrame, similar: Similar, item: Column, id_name: st
     order = F.struct(own_id.isNull().alias("none"), own_id.alias("id"), "row")
     contents = saved(signed.filter("copy IS NOT NULL").groupBy("copy").agg(
         F.min("row").alias("node"), F.count("*").alias("copies"), F.min(order).alias("first")), "contents")
-    columns = ["buckets", item.alias("item"), *["sketch"] * bool(may_link)]
-    nodes = signed.select(F.col("row").alias("node"), *columns).join(contents.select("node", "copies"), "node")
+    numbered = signed.withColumn("node", F.col("row"))
+    nodes = numbered.select("node", "buckets", *["sketch"] * bool(may_link)).join(contents.select("node", "copies"), "node")
     wanted = choose(nodes.select("node", "buckets"))
     if may_link:
-        wanted = sent_if_small(likely_buckets(nodes.select("node", "sketch").join(wanted, "node"), may_link), "likely-buckets")
-    found = saved(links_in_buckets(nodes.join(wanted, "node"), similar), "found-links")
+        wanted = likely_buckets(nodes.select("node", "sketch").join(wanted, "node"), may_link)
+    wanted = saved(wanted, "wanted-buckets")
+    # Most contents meet no other one; theirs need not be shuffled.
+    met = likely_matches(numbered, wanted, "node").select("node", "buckets", item.alias("item"))
+    found = saved(links_in_buckets(met.join(wanted.join(contents.select("node", "copies"), "node"), "node"), similar), "found-links")
     groups = (contents.join(joined_groups(found), "node", "left")
               .join(found.groupBy("node").agg(F.sum("n_links").alias("others")), "node", "left")
               .withColumn("component", F.coalesce("component", "node")))

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from emporium.session import saved
 
+# Rows without a match are told by a hash of this many bits, one bit for each value.
+MARK_BITS = 25
+
 # Upper-case ASCII letters become lower case; every other ASCII character that is
 # neither a letter nor a digit becomes a blank; all bytes above 127 stay, so words
 # in any script survive.
@@ -41,6 +44,21 @@ def sent_if_small(df: DataFrame, name: str, most_rows: int = 500_000) -> DataFra
     return F.broadcast(stored) if stored.count() <= most_rows else stored
 
 
+def likely_matches(df: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
+    """The rows of ``df`` whose keys occur in ``others``, and few of the rest, without a shuffle of ``df``.
+
+    For wide rows of which a later join keeps a small part. The keys in ``others`` are marked
+    in a table of bits, which is sent to every task. Its size is fixed: with very many keys more of
+    the other rows stay, but no match is lost. Keys must not be NULL.
+    """
+    place = F.xxhash64(*keys)
+    cell, bit = F.shiftrightunsigned(place, 64 - MARK_BITS + 6), place.bitwiseAND(F.lit(63)).cast("int")
+    marks = (others.groupBy(cell.alias("_cell"))
+             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_marks")))
+    return (df.withColumn("_cell", cell).join(F.broadcast(marks), "_cell")
+            .filter(F.getbit("_marks", bit) == 1).select(df.columns))
+
+
 def with_running_total(df: DataFrame, name: str, value: str, group: list[str], block: Column,
                        order: list[str]) -> DataFrame:
     """Adds ``name``: the sum of ``value`` over the rows before this one in its group.

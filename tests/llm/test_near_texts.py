@@ -9,7 +9,7 @@ import pytest
 
 from emporium.llm import links
 from emporium.llm.near_texts import group_near_texts, packed_words, prefix_length, similar_texts, without_near_texts
-from emporium.llm.shared import folded_words
+from emporium.llm.shared import folded_words, likely_matches
 
 
 def grams(text):
@@ -88,3 +88,10 @@ def test_repeated_and_missing_ids(spark):
 
 def test_prefixes_shorten_until_the_recall_is_met():
     assert [prefix_length(s) for s in (0.5, 0.8, 0.95)] == [1, 5, 8]
+
+
+def test_most_rows_without_a_match_are_left_out_before_a_join(spark):
+    rows = spark.range(20_000).selectExpr("id node", "concat('text ', id) text")
+    left = likely_matches(rows, rows.filter("node % 1000 = 0"), "node")
+    assert left.columns == rows.columns and left.count() < 40
+    assert left.filter("node % 1000 = 0").count() == 20
