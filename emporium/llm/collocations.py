@@ -1,9 +1,8 @@
 """Phrases whose words keep company more often than their frequencies explain.
 
-The words of all documents are cut into shards, which are read in a cycle. Phrases of all
-lengths are counted side by side: a longer one joins in as soon as both phrases that it
-extends have proved frequent, and leaves when it has seen every shard once. Late steps
-therefore have little left to count.
+Phrases are counted from short to long, and a longer one only where both phrases that it
+extends have proved frequent. Most of them are still rare, so they are first counted by
+hashes, packed into few bytes. Only phrases whose hash is frequent are then counted as text.
 """
 
 from __future__ import annotations
@@ -20,6 +19,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from emporium.llm.shared import likely_matches
 from emporium.session import saved, scratch_dir
 
 LEAST = 100
@@ -30,14 +30,14 @@ SHARDS = 2
 ABSORBED = 100
 # Text that is cut into words at a time.
 BLOCK_BYTES = 8_000_000
-# Frequent phrases are looked up by a hash of this many bits, one byte for each value. Should
+# Frequent phrases are looked up by a hash of this many bits, one bit for each value. Should
 # two share a value, more is counted than need be, but nothing is missed.
-SLOT_BITS = 24
-# Before counts are summed up, most phrases that cannot be frequent are told by a hash of this many
-# bits, one bit for each value. The table of bits is sent to every task; its size is fixed.
-MARK_BITS = 25
+SLOT_BITS = 27
+# Phrases of one task whose hashes are counted together.
+OPEN_PLACES = 4_000_000
+# Different phrases of one task whose texts are summed up together.
+OPEN_PHRASES = 1_000_000
 
-_NEVER = 255
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 # Upper-case ASCII letters become lower case, and what ends a piece a byte that no UTF-8 text has.
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else 0xFF if b in b".,;:!?\n\x0b\x0c\r" else b for b in range(256))
@@ -71,7 +71,7 @@ def _coded_words(docs: DataFrame, shards: int) -> DataFrame:
                     shard += 1
 
     path = scratch_dir(docs.sparkSession, "coded-words")
-    rows.mapInArrow(code, "lang string, shard int, words array<binary>, codes binary").write.partitionBy("shard").parquet(path)
+    rows.mapInArrow(code, "lang string, shard int, words array<binary>, codes binary").write.partitionBy("shard").parquet(path, compression="zstd")
     return docs.sparkSession.read.schema("lang string, words array<binary>, codes binary, shard int").parquet(path)
 
 
@@ -87,73 +87,135 @@ def _alike(codes: np.ndarray, at: np.ndarray, length: int, n_words: int) -> np.n
     return number
 
 
-def _count_step(blocks: DataFrame, sent: Broadcast, step: int, shards: int, longest: int) -> DataFrame:
-    """Counts the phrases that are due in this step: lang, phrase, slot (NULL for the longest) and n.
+def _marked(slots: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether the slot of each hash is marked in ``slots``, eight to a byte."""
+    slot = hashes >> np.uint64(62 - len(slots).bit_length())
+    return (slots[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).view(bool)
 
-    ``sent`` holds, compressed, from which step on the phrases of each slot are known to be frequent. A
-    phrase is counted from the step on in which both of its parts are, for a full cycle.
+
+def _hashed_phrases(batches: Iterator[pa.RecordBatch], sent: Broadcast,
+                    longest: int) -> Iterator[tuple[str, pa.Array, np.ndarray, int, np.ndarray, np.ndarray, np.ndarray]]:
+    """The phrases of each block that are worth counting, by length, from the shortest to the longest.
+
+    Yields lang, the block's list of words, its codes, the length, the places from which on both parts
+    of a phrase (without its last and without its first word) may be frequent, the hashes of the phrases
+    there, and the slots that ``sent`` holds.
+    """
+    frequent = np.frombuffer(zlib.decompress(sent.value), np.uint8)
+    for batch in batches:
+        for lang, words, codes in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+            known, codes = words.values, np.frombuffer(codes.as_py(), "<i4")
+            seed = xxhash.xxh32_intdigest(lang)
+            own = np.fromiter(map(partial(xxhash.xxh3_64_intdigest, seed=seed), known.to_pylist()), np.uint64, len(known))
+            at = np.flatnonzero(codes >= 0)
+            mixed = own[codes[at]]
+            for length in range(1, longest + 1):
+                if length > 1:
+                    kept = _marked(frequent, mixed)
+                    at, mixed = at[kept], mixed[kept]
+                    follows = np.flatnonzero(at[1:] == at[:-1] + 1)
+                    at = at[follows]
+                    mixed = (mixed[follows] ^ own[codes[at + length - 1]] * _MIX) * _MIX + np.uint64(length)
+                yield lang, known, codes, length, at, mixed, frequent
+
+
+def _sent_slots(blocks: DataFrame, frequent: np.ndarray) -> Broadcast:
+    return blocks.sparkSession.sparkContext.broadcast(zlib.compress(frequent.tobytes(), 1))
+
+
+def _frequent_slots(blocks: DataFrame, frequent: np.ndarray, length: int, least: int, part_bits: int) -> np.ndarray:
+    """The slots of the phrases of this length that occur ``least`` times or more.
+
+    ``frequent`` has those of all shorter ones. Phrases are counted by hashes of 32 bits more than
+    ``part_bits``: the first bits tell the part in which the counts of a hash are summed up.
     """
+    sent = _sent_slots(blocks, frequent)
+
+    def dealt(hashes: list[np.ndarray]) -> pa.RecordBatch:
+        found, n = np.unique(np.concatenate(hashes), return_counts=True)
+        cuts = np.searchsorted(found >> np.uint64(32), np.arange((1 << part_bits) + 1, dtype=np.uint64))
+        filled = np.flatnonzero(np.diff(cuts))
+        found, n = found.astype("<u4"), n.astype("<u4")
+        return pa.RecordBatch.from_arrays(
+            [pa.array(filled, pa.int64()), *[pa.array([values[cuts[i]:cuts[i + 1]].tobytes() for i in filled], pa.binary())
+                                             for values in (found, n)]], names=["part", "hashes", "counts"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        since = np.frombuffer(zlib.decompress(sent.value), np.uint8)
-        shift = np.uint64(64 - SLOT_BITS)
-        for batch in batches:
-            for lang, words, codes in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
-                known, codes = words.values, np.frombuffer(codes.as_py(), "<i4")
-                seed = xxhash.xxh32_intdigest(lang)
-                own = np.fromiter(map(partial(xxhash.xxh3_64_intdigest, seed=seed), known.to_pylist()), np.uint64, len(known))[codes]
-                mixed = own
-                start = np.where(codes < 0, _NEVER, 0).astype(np.uint8)
-                for length in range(1, longest + 1):
-                    if length > 1:
-                        start = np.maximum(active[:-1], active[1:])
-                        mixed = (mixed[:-1] ^ own[length - 1:] * _MIX) * _MIX + np.uint64(length)
-                    at = np.flatnonzero((start <= step) & (start.astype(np.int16) + shards > step))
-                    if len(at):
-                        _, first, n = np.unique(_alike(codes, at, length, len(known)), return_index=True, return_counts=True)
-                        at = at[first]
-                        phrase = [known.take(pa.array(codes[at + i])) for i in range(length)]
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array([lang] * len(at), pa.string()), pc.binary_join_element_wise(*phrase, b" ").cast(pa.string()),
-                             pa.array((mixed[at] >> shift).astype(np.int32), mask=np.full(len(at), length == longest)),
-                             pa.array(n.astype(np.int64))], names=["lang", "phrase", "slot", "n"])
-                    active = np.maximum(since[mixed >> shift], start)
-                    if len(active) < 2:
-                        break
-
-    return (blocks.filter(F.col("shard") == step % shards).select("lang", "words", "codes")
-            .mapInArrow(count, "lang string, phrase string, slot int, n long")
-            .groupBy("lang", "phrase", "slot").agg(F.sum("n").alias("n")))
+        hashes: list[np.ndarray] = []
+        for _, _, _, now, _, mixed, _ in _hashed_phrases(batches, sent, length):
+            if now == length:
+                hashes.append(mixed >> np.uint64(32 - part_bits))
+                if sum(map(len, hashes)) >= OPEN_PLACES:
+                    yield dealt(hashes)
+                    hashes = []
+        if hashes:
+            yield dealt(hashes)
+
+    def sum_up(part: pa.Table) -> pa.Table:
+        hashes, n = (np.frombuffer(b"".join(part.column(c).to_pylist()), "<u4") for c in ("hashes", "counts"))
+        found, at = np.unique(hashes, return_inverse=True)
+        found = found[np.bincount(at, n) >= least].astype(np.int64) + (part.column("part")[0].as_py() << 32)
+        return pa.table({"slots": pa.array([np.unique(found >> (32 + part_bits - SLOT_BITS)).astype("<i4").tobytes()], pa.binary())})
+
+    rows = (blocks.select("lang", "words", "codes").mapInArrow(count, "part long, hashes binary, counts binary")
+            .groupBy("part").applyInArrow(sum_up, "slots binary").collect())
+    sent.destroy()
+    found = np.zeros(1 << SLOT_BITS - 3, np.uint8)
+    for r in rows:
+        slots = np.frombuffer(r.slots, "<i4")
+        np.bitwise_or.at(found, slots >> 3, (1 << (slots & 7)).astype(np.uint8))
+    return found
 
 
-def _likely_counts(steps: list[DataFrame], least: int, shards: int) -> DataFrame:
-    """The counts of these steps without most phrases that occur less than ``least`` times over all of them.
+def _phrase_counts(blocks: DataFrame, sent: Broadcast, longest: int, part_bits: int) -> DataFrame:
+    """lang, phrase and n of all phrases in the slots that ``sent`` holds: the frequent ones, and few others.
 
-    A phrase is counted in no more than ``shards`` steps, so a frequent one has its fair share of
-    occurrences in one of them. The phrases that do are marked, and counts that meet no mark are left out.
+    Each task sums up the phrases of its blocks and deals them out to the parts as lists.
     """
-    counts = reduce(DataFrame.unionByName, steps)
-    place = F.xxhash64("lang", "phrase")
-    cell, bit = F.shiftrightunsigned(place, 64 - MARK_BITS + 6), place.bitwiseAND(F.lit(63)).cast("int")
-    marks = (counts.filter(F.col("n") * shards >= least).groupBy(cell.alias("cell"))
-             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("marks")))
-    return counts.withColumn("cell", cell).join(F.broadcast(marks), "cell").filter(F.getbit("marks", bit) == 1).select(counts.columns)
+    def dealt(found: list[pa.Table]) -> pa.RecordBatch:
+        summed = pa.concat_tables(found).group_by(["part", "lang", "phrase"]).aggregate([("n", "sum")]).sort_by("part")
+        part = summed.column("part").to_numpy()
+        starts = np.flatnonzero(np.diff(part, prepend=-1))
+        offsets = pa.array(np.append(starts, len(part)), pa.int32())
+        lists = [pa.ListArray.from_arrays(offsets, summed.column(c).combine_chunks()) for c in ("lang", "phrase", "n_sum")]
+        return pa.RecordBatch.from_arrays([pa.array(part[starts]), *lists], names=["part", "lang", "phrase", "n"])
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: list[pa.Table] = []
+        for lang, known, codes, length, at, mixed, frequent in _hashed_phrases(batches, sent, longest):
+            kept = _marked(frequent, mixed)
+            at, mixed = at[kept], mixed[kept]
+            if len(at):
+                _, first, n = np.unique(_alike(codes, at, length, len(known)), return_index=True, return_counts=True)
+                at = at[first]
+                phrase = [known.take(pa.array(codes[at + i])) for i in range(length)]
+                found.append(pa.table({
+                    "part": (mixed[first] >> np.uint64(64 - part_bits)).astype(np.int64), "lang": pa.array([lang] * len(at), pa.string()),
+                    "phrase": pc.binary_join_element_wise(*phrase, b" ").cast(pa.string()), "n": n.astype(np.int64)}))
+                if sum(t.num_rows for t in found) >= OPEN_PHRASES:
+                    yield dealt(found)
+                    found = []
+        if found:
+            yield dealt(found)
+
+    def sum_up(part: pa.Table) -> pa.Table:
+        flat = pa.table({c: pc.list_flatten(part.column(c)) for c in ("lang", "phrase", "n")})
+        summed = flat.group_by(["lang", "phrase"]).aggregate([("n", "sum")])
+        return summed.select(["lang", "phrase", "n_sum"]).rename_columns(["lang", "phrase", "n"])
+
+    return (blocks.select("lang", "words", "codes")
+            .mapInArrow(count, "part long, lang array<string>, phrase array<string>, n array<long>")
+            .groupBy("part").applyInArrow(sum_up, "lang string, phrase string, n long"))
 
-def _frequent_slots(steps: list[DataFrame], least: int) -> np.ndarray:
-    """The slots of the phrases that are frequent over these steps, as one truth value for each.
 
-    Bitmaps of 4 KB reach the driver.
+def _likely_counts(steps: list[DataFrame], least: int, shards: int) -> DataFrame:
+    """The counts of these steps without most phrases that occur less than ``least`` times over all of them.
+
+    A phrase is counted in no more than ``shards`` steps, so a frequent one has its fair share of
+    occurrences in one of them. Counts of phrases that never have it are left out.
     """
-    slot = F.col("slot") + 1
-    rows = (_likely_counts([s.filter("slot IS NOT NULL") for s in steps], least, len(steps))
-            .groupBy("lang", "phrase", "slot").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
-            .groupBy(F.bitmap_bucket_number(slot).alias("bucket"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect())
-    found = np.zeros(1 << SLOT_BITS, bool)
-    for r in rows:
-        part = found[(r.bucket - 1) * 8 * len(r.bits):]
-        part[:8 * len(r.bits)] = np.unpackbits(np.frombuffer(r.bits, np.uint8), bitorder="little")[:len(part)]
-    return found
+    counts = reduce(DataFrame.unionByName, steps)
+    return likely_matches(counts, counts.filter(F.col("n") * shards >= least), "lang", "phrase")
 
 
 def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, shards: int = SHARDS) -> DataFrame:
@@ -166,18 +228,17 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
     Returns lang, length, phrase (its words with a blank between) and n; a stored table.
     """
     blocks = _coded_words(docs, shards)
-    since = np.full(1 << SLOT_BITS, _NEVER, np.uint8)
-    steps: list[DataFrame] = []
-    latest = 0  # the last step in which phrases joined in
-    while len(steps) < latest + shards:
-        sent = docs.sparkSession.sparkContext.broadcast(zlib.compress(since.tobytes(), 1))
-        steps.append(saved(_count_step(blocks, sent, len(steps), shards, longest), "phrase-counts"))
-        sent.destroy()
-        # A phrase that still gains occurrences has all of them in the steps of one cycle.
-        joining = _frequent_slots(steps[-shards:], least) & (since == _NEVER)
-        if joining.any():
-            latest = len(steps)
-            since[joining] = latest
+    part_bits = max(5, (blocks.count() // 4).bit_length())
+    frequent = np.zeros(1 << SLOT_BITS - 3, np.uint8)
+    for length in range(1, longest + 1):
+        found = _frequent_slots(blocks, frequent, length, least, part_bits)
+        if not found.any():
+            break
+        frequent |= found
+    sent = _sent_slots(blocks, frequent)
+    steps = [saved(_phrase_counts(blocks.filter(F.col("shard") == shard), sent, longest, part_bits), "phrase-counts")
+             for shard in range(shards)]
+    sent.destroy()
     return saved(_likely_counts(steps, least, shards).groupBy("lang", "phrase").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
                  .select("lang", F.size(F.split("phrase", " ")).alias("length"), "phrase", "n"), "frequent-phrases")
 

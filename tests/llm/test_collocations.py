@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from emporium.llm import collocations
@@ -87,5 +88,16 @@ def test_rare_phrases_are_left_out_before_counts_are_summed_up(spark):
     assert sorted(tuple(r) for r in left.filter("phrase NOT LIKE 'rare%'").collect()) == [("fr", "once more", 1), ("fr", "once more", 9)]
 
 
+def test_rare_phrases_are_told_before_they_are_counted_as_text(spark):
+    docs = spark.range(3000).selectExpr("concat('both often met x', id, ' apart') text", "'en' lang")
+    blocks = collocations._coded_words(docs, 1)
+    slots = np.zeros(1 << collocations.SLOT_BITS - 3, np.uint8)
+    for length in (1, 2, 3):
+        slots |= collocations._frequent_slots(blocks, slots, length, 100, 5)
+    counts = collocations._phrase_counts(blocks, collocations._sent_slots(blocks, slots), 3, 5)
+    assert {r.phrase: r.n for r in counts.collect()} == dict.fromkeys(
+        ["both", "often", "met", "apart", "both often", "often met", "both often met"], 3000)
+
+
 def test_no_documents(spark):
     assert find_collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
