@@ -206,16 +206,18 @@ def linked_groups(signed: DataFrame, similar: Similar, item: Column, id_name: st
     """
     own_id = F.col("record").getField(id_name)
     order = F.struct(own_id.isNull().alias("none"), own_id.alias("id"), "row")
+    # What the choice of buckets needs is stored with the contents, so it is shuffled once.
+    signs = ["buckets", *["sketch"] * bool(may_link)]
     contents = saved(signed.filter("copy IS NOT NULL").groupBy("copy").agg(
-        F.min("row").alias("node"), F.count("*").alias("copies"), F.min(order).alias("first")), "contents")
-    numbered = signed.withColumn("node", F.col("row"))
-    nodes = numbered.select("node", "buckets", *["sketch"] * bool(may_link)).join(contents.select("node", "copies"), "node")
-    wanted = choose(nodes.select("node", "buckets"))
+        F.min("row").alias("node"), F.count("*").alias("copies"), F.min(order).alias("first"),
+        *[F.min_by(c, "row").alias(c) for c in signs]), "contents")
+    wanted = choose(contents.select("node", "buckets"))
     if may_link:
-        wanted = likely_buckets(nodes.select("node", "sketch").join(wanted, "node"), may_link)
+        wanted = likely_buckets(contents.select("node", "sketch").join(wanted, "node"), may_link)
     wanted = saved(wanted, "wanted-buckets")
     # Most contents meet no other one; theirs need not be shuffled.
-    met = likely_matches(numbered, wanted, "node").select("node", "buckets", item.alias("item"))
+    met = (likely_matches(signed.withColumn("node", F.col("row")), wanted, "node")
+           .select("node", "buckets", item.alias("item")))
     found = saved(links_in_buckets(met.join(wanted.join(contents.select("node", "copies"), "node"), "node"), similar), "found-links")
     groups = (contents.join(joined_groups(found), "node", "left")
               .join(found.groupBy("node").agg(F.sum("n_links").alias("others")), "node", "left")

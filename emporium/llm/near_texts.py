@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emporium.llm.links import bucket_sizes, different_buckets, linked_groups, wanted_by_node
-from emporium.llm.shared import folded_words
+from emporium.llm.shared import folded_words, likely_matches
 from emporium.session import saved
 
 WORDS = 5
@@ -109,9 +109,12 @@ def forest_nodes(documents: DataFrame, steps: list[tuple[int, int]]) -> DataFram
             found.append(members.join(different_buckets(bucket_sizes(members)), "bucket"))
             break
         sizes = saved(bucket_sizes(members), "tree-nodes")
+        # Most documents are alone below their nodes; those rows need not be shuffled.
+        members = likely_matches(members, sizes, "bucket")
         found.append(members.join(different_buckets(sizes.filter(F.col("n") <= CROWD)), "bucket"))
-        crowded = members.join(sizes.filter(F.col("n") > CROWD).select("bucket"), "bucket").select("node").distinct()
-        documents = saved(documents.join(crowded, "node", "left_semi"), "crowded-texts")
+        crowded = saved(members.join(sizes.filter(F.col("n") > CROWD).select("bucket"), "bucket")
+                        .select("node").distinct(), "crowded-nodes")
+        documents = saved(likely_matches(documents, crowded, "node").join(crowded, "node", "left_semi"), "crowded-texts")
         if documents.isEmpty():
             break
     return wanted_by_node(reduce(DataFrame.unionByName, found))

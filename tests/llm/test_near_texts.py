@@ -7,7 +7,7 @@ import zlib
 
 import pytest
 
-from emporium.llm import links
+from emporium.llm import links, near_texts
 from emporium.llm.near_texts import group_near_texts, packed_words, prefix_length, similar_texts, without_near_texts
 from emporium.llm.shared import folded_words, likely_matches
 
@@ -76,6 +76,15 @@ def test_only_compressed_words_are_shuffled_for_the_comparison(spark, monkeypatc
     assert seen == ["binary"]
 
 
+def test_trees_are_searched_in_a_stored_table(spark, monkeypatch):
+    """Every step reads the tree nodes again; none of them may have to join, and shuffle, them first."""
+    plans, search = [], near_texts.forest_nodes
+    monkeypatch.setattr(near_texts, "forest_nodes", lambda documents, steps: plans.append(
+        documents._jdf.queryExecution().optimizedPlan().toString()) or search(documents, steps))
+    group_near_texts(spark.createDataFrame(made_up(5), "doc_id long, text string"))
+    assert len(plans) == 1 and "Join" not in plans[0] and "Aggregate" not in plans[0]
+
+
 def test_repeated_and_missing_ids(spark):
     text = "a text of more than five words here"
     rows = [(None, text), (4, text), (4, text), (None, "alone with some other words in it"), (9, None)]
